@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
-from loglens.plans import reports, tables
-from loglens.sources.tables import read_crawl_log, read_watchlist_csv, table_path
+from loglens.plans import archives, messages, reports, requests, tables, timeline
+from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
 from loglens.sources.watchlist import parse_watchlist
 from loglens.storage import state_dir
 
@@ -119,3 +119,175 @@ def documented_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_report(
         spark, _lines(spark, data_dir), lambda u: reports.documented_report_parts(u, wl), "documented_report"
     )
+
+
+# ----------------------------------------------------------------- request analytics
+
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_facts(_lines(spark, data_dir))
+
+
+def request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _facts(spark, data_dir)
+
+
+def access_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.access_key_report(_facts(spark, data_dir))
+
+
+def client_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.client_request_summary(_facts(spark, data_dir))
+
+
+def status_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.status_code_breakdown(_facts(spark, data_dir))
+
+
+def endpoint_kind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.endpoint_kind_stats(_facts(spark, data_dir))
+
+
+def top_failing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.top_failing_urls(_facts(spark, data_dir))
+
+
+def url_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.url_recovery(_facts(spark, data_dir))
+
+
+def repo_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.repo_request_stats(_facts(spark, data_dir))
+
+
+def top_repos_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.top_repos_per_client(_facts(spark, data_dir))
+
+
+def client_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.client_daily_rank(_facts(spark, data_dir))
+
+
+def ip_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.ip_failure_counts(_facts(spark, data_dir))
+
+
+def key_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.key_client_pairs(_facts(spark, data_dir))
+
+
+def failure_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.failure_rate_by_hour(_facts(spark, data_dir))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.failure_streaks(_facts(spark, data_dir))
+
+
+def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.latency_outliers(_facts(spark, data_dir))
+
+
+def approx_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.approx_distinct_repos(_lines(spark, data_dir))
+
+
+def approx_distinct_clients_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.approx_distinct_clients_per_repo(_facts(spark, data_dir))
+
+
+def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.approx_latency_quantiles(_facts(spark, data_dir))
+
+
+def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.approx_top_repos(_facts(spark, data_dir))
+
+
+# ----------------------------------------------------------------- volume over time
+
+def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.hourly_timeline(_lines(spark, data_dir))
+
+
+def daily_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.daily_level_trend(_lines(spark, data_dir))
+
+
+def hour_stage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.hour_stage_pivot(_lines(spark, data_dir))
+
+
+def hourly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.hourly_volume_trend(_lines(spark, data_dir))
+
+
+def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.volume_anomalies(_lines(spark, data_dir))
+
+
+def level_stage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.level_stage_rollup(_lines(spark, data_dir))
+
+
+def client_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.client_last_status(_lines(spark, data_dir))
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.client_sessions(_lines(spark, data_dir))
+
+
+def log_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.log_file_stats(_lines(spark, data_dir))
+
+
+def shipping_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.shipping_delay_stats(_lines(spark, data_dir))
+
+
+# ----------------------------------------------------------------- messages and line quality
+
+def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.message_templates(_lines(spark, data_dir))
+
+
+def sleep_time_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.sleep_time_per_client(_lines(spark, data_dir))
+
+
+def transaction_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.transaction_time_stats(_lines(spark, data_dir))
+
+
+def event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.event_outcomes(_lines(spark, data_dir))
+
+
+def retriever_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.retriever_failures(_lines(spark, data_dir))
+
+
+def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.owner_activity(_lines(spark, data_dir))
+
+
+def sample_lines_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.sample_lines_by_level(_lines(spark, data_dir))
+
+
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.quarantine_and_load(spark, _lines(spark, data_dir))
+
+
+# ----------------------------------------------------------------- archives
+
+def ingest_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.ingest_log_archives(spark, read_log_archive(spark, data_dir))
+
+
+def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.archive_validation(read_log_archive(spark, data_dir))
+
+
+def history_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return archives.history_daily_counts(_lines(spark, data_dir), read_log_archive(spark, data_dir))

@@ -22,17 +22,25 @@ LOG_TABLE_COLUMNS = (
 
 
 def parse_log_lines(crawl_log: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the parsed envelope to every line.
+    """Add the parsed envelope to every shipped line.
 
     Output keeps every input column but ``line_col`` and adds: raw (text without
-    one trailing carriage return), fields and n_fields (standard tokenization),
-    level, ts_text, client_id, stage, msg (fields 0-4), ts (UTC instant),
-    access_key, api_repo, repo_mention, and message (the text after the first
-    '.rb: ').  Catalyst prunes the columns a query does not use.
+    one trailing carriage return) and the columns of ``parse_raw``.  Catalyst
+    prunes the columns a query does not use.
     """
     keep = [c for c in crawl_log.columns if c != line_col]
-    base = crawl_log.select(*keep, strip_one_cr(F.col(line_col)).alias("raw"))
-    tok = base.withColumn("fields", tokenize(F.col("raw")))
+    return parse_raw(crawl_log.select(*keep, strip_one_cr(F.col(line_col)).alias("raw")))
+
+
+def parse_raw(df: DataFrame) -> DataFrame:
+    """Parse the line text in column ``raw``.
+
+    Adds fields and n_fields (standard tokenization), level, ts_text,
+    client_id, stage, msg (fields 0-4, NULL when missing), ts (UTC instant),
+    access_key, api_repo, repo_mention, and message (the text after the first
+    '.rb: ').
+    """
+    tok = df.withColumn("fields", tokenize(F.col("raw")))
     named = tok.select(
         "*",
         F.size("fields").alias("n_fields"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.lines import distinct_lines
 from loglens.plans import questions as q
+from loglens.storage import save_table
 
 log = logging.getLogger(__name__)
 
@@ -63,8 +64,7 @@ def collect_parts(spark: SparkSession, parts: Sequence[Part]) -> tuple[DataFrame
 
 def write_report(report: DataFrame, table: str) -> DataFrame:
     """Replace catalog table ``table`` with the report and read it back."""
-    report.write.mode("overwrite").saveAsTable(table)
-    return report.sparkSession.table(table)
+    return save_table(report, table)
 
 
 # Columns the log questions read; pruning to them keeps the shared set narrow.

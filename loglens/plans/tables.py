@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators.lines import distinct_lines
+from loglens.plans.messages import malformed_reason
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
 from loglens.sources.watchlist import WATCHLIST_COLUMNS, parse_watchlist
+from loglens.storage import cut_lineage, save_table
 
 LOG_TABLE = "loggers"
 WATCHLIST_TABLE = "interesting"
@@ -22,15 +24,6 @@ def log_table_rows(crawl_log: DataFrame) -> DataFrame:
     return distinct_lines(parse_log_lines(crawl_log).select(*LOG_TABLE_COLUMNS))
 
 
-def save_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace catalog table ``table`` by ``df``; a rerun never appends."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
-    return df.sparkSession.table(table)
-
-
 def load_log_table(spark: SparkSession, crawl_log: DataFrame, table: str = LOG_TABLE) -> DataFrame:
     """Parse, drop redelivered copies and (re)write the typed log table."""
     return save_table(log_table_rows(crawl_log), table)
@@ -71,3 +64,21 @@ def load_watchlist_table(spark: SparkSession, watchlist_csv: DataFrame, csv_path
     stored = read_compressed_csv(spark, csv_path, ["export_file", "row_no", *WATCHLIST_COLUMNS])
     typed = stored.withColumn("row_no", F.col("row_no").cast("bigint"))
     return save_table(typed, table)
+
+
+QUARANTINE_TABLE = "quarantine"
+
+
+def quarantine_and_load(spark: SparkSession, lines: DataFrame, quarantine_table: str = QUARANTINE_TABLE,
+                        log_table: str = LOG_TABLE) -> DataFrame:
+    """Split lines by the envelope checks: malformed lines go to the quarantine
+    table with their reason, well-formed ones to the typed log table.
+
+    The checked lines are materialized once in the shared checkpoint folder so
+    both writes read the same rows without parsing the input twice.
+    """
+    checked = cut_lineage(distinct_lines(malformed_reason(lines).select(*LOG_TABLE_COLUMNS, "reason")))
+    bad = checked.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "raw", "reason")
+    good = checked.filter(F.col("reason").isNull()).select(*LOG_TABLE_COLUMNS)
+    save_table(good, log_table)
+    return save_table(bad, quarantine_table)

@@ -40,3 +40,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """Folder of a catalog table under the session's warehouse."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + table
+
+
+def save_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace catalog table ``table`` by ``df``; a rerun never appends.
+
+    The table keeps its data in its warehouse folder, named explicitly so that
+    a rerun from a new session replaces the files of an earlier run.
+    """
+    spark = df.sparkSession
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, table))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(table)
+    return spark.table(table)
