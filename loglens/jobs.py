@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
-from loglens.plans import archives, messages, reports, requests, tables, timeline
+from loglens.plans import archives, messages, reports, requests, tables, timeline, watchlist
 from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
 from loglens.sources.watchlist import parse_watchlist
 from loglens.storage import state_dir
@@ -291,3 +291,32 @@ def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.history_daily_counts(_lines(spark, data_dir), read_log_archive(spark, data_dir))
+
+
+# ----------------------------------------------------------------- watchlist
+
+def watchlist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = state_dir(spark, "watchlist_state", table_path(data_dir, "watchlist_csv"))
+    return watchlist.store_current(spark, _watchlist(spark, data_dir), root)
+
+
+def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlist.fork_families(watchlist.watchlist_upsert(_watchlist(spark, data_dir)))
+
+
+def watchlist_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlist.watchlist_unseen(_lines(spark, data_dir), _watchlist(spark, data_dir))
+
+
+def watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return watchlist.watchlist_activity(lines, requests.request_facts(lines), _watchlist(spark, data_dir))
+
+
+def watchlist_language_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = watchlist.watchlist_upsert(_watchlist(spark, data_dir))
+    return watchlist.watchlist_language_failures(current, _facts(spark, data_dir))
+
+
+def watchlist_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watchlist.watchlist_log_records(_lines(spark, data_dir), _watchlist(spark, data_dir))
