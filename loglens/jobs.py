@@ -17,6 +17,8 @@ from loglens.plans import archives, messages, reports, requests, tables, timelin
 from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
 from loglens.sources.watchlist import parse_watchlist
 from loglens.storage import state_dir
+from loglens.streaming import incremental
+from loglens.streaming import jobs as stream_jobs
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,3 +322,48 @@ def watchlist_language_failures(spark: SparkSession, data_dir: str) -> DataFrame
 
 def watchlist_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.watchlist_log_records(_lines(spark, data_dir), _watchlist(spark, data_dir))
+
+
+# ----------------------------------------------------------------- streaming and incremental
+
+def _stream_root(spark: SparkSession, job: str, *sources: str) -> str:
+    return state_dir(spark, job, *sources)
+
+
+def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    return stream_jobs.stream_log_ingest(spark, src, _stream_root(spark, "stream_log_ingest", src))
+
+
+def stream_level_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    return stream_jobs.stream_level_windows(spark, src, _stream_root(spark, "stream_level_windows", src))
+
+
+def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    return stream_jobs.stream_failure_alerts(spark, src, _stream_root(spark, "stream_failure_alerts", src))
+
+
+def stream_key_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    return stream_jobs.stream_key_exhaustion(spark, src, _stream_root(spark, "stream_key_exhaustion", src))
+
+
+def stream_watchlist_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    wl = table_path(data_dir, "watchlist_csv")
+    return stream_jobs.stream_watchlist_monitor(
+        spark, src, _stream_root(spark, "stream_watchlist_monitor", src, wl),
+        lambda: q.watched_names(_watchlist(spark, data_dir)),
+    )
+
+
+def log_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    return incremental.log_report_incremental(spark, src, _stream_root(spark, "log_report_incremental", src))
+
+
+def repo_last_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = table_path(data_dir, "crawl_log")
+    return incremental.repo_last_seen_merge(spark, src, _stream_root(spark, "repo_last_seen_merge", src))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.envelope import hour_text, repo_name_part
 from loglens.functions.text import field, strip_trailing_slashes
-from loglens.operators.counting import count_lines, count_lines_by, count_rows, top_k
+from loglens.operators.counting import count_lines, count_lines_by, count_rows, top_k, top_k_per_group
 
 
 def _url_pieces(text):
@@ -208,3 +208,60 @@ def top_failing_watchlist_repos(lines: DataFrame, watchlist: DataFrame, k: int =
     )
     matched = per_repo.join(watched_names(watchlist), "name", "left_semi").select("api_repo", "n")
     return top_k(matched, "api_repo", k)
+
+
+# ---------------------------------------------------------------- all eight log questions in one pass
+
+COUNT_QUESTIONS = ("line_count", "warning_count", "root_request_count")
+RANKED_QUESTIONS = {
+    "top_clients": 3, "top_failing_clients": 3, "top_hours": 3, "top_url_repos": 1, "top_failing_keys": 1,
+}
+
+
+def question_tags(lines: DataFrame) -> DataFrame:
+    """Adds ``tags``: the (report, key) groups each line counts towards in the
+    eight log questions, so all of them can be counted by one aggregation."""
+    n, stage, msg = F.col("n_fields"), F.col("stage"), F.col("msg")
+    api = (n >= 5) & (stage == "api_client")
+    hour = hour_text(F.col("ts_text"))
+    rules = [
+        ("line_count", F.lit(True), F.lit(None).cast("string")),
+        ("warning_count", F.col("level").contains("WARN"), F.lit(None).cast("string")),
+        ("root_request_count",
+         (n >= 5) & stage.contains("api_client") & (F.size(_url_pieces(msg)) == 6), F.lit(None).cast("string")),
+        ("top_clients", api, F.col("client_id")),
+        ("top_failing_clients", api & msg.contains("Failed"), F.col("client_id")),
+        ("top_hours", (n >= 3) & hour.isNotNull(), hour),
+        ("top_url_repos", n >= 8, url_slug(msg)),
+        ("top_failing_keys",
+         (n >= 8) & msg.contains("Failed") & field(F.col("fields"), 7).contains("Access:")
+         & F.col("access_key").isNotNull(),
+         F.col("access_key")),
+    ]
+    tags = F.array(*[
+        F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(name).alias("report"), key.alias("key")))
+        for name, cond, key in rules
+    ])
+    return lines.withColumn("tags", F.filter(tags, lambda t: t.isNotNull()))
+
+
+def tag_counts(tagged: DataFrame) -> DataFrame:
+    """(report, key, n) from lines carrying ``tags``."""
+    flat = tagged.select(F.explode("tags").alias("t")).select("t.report", "t.key")
+    return flat.groupBy("report", "key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The labelled log report (report, rank, key, n) from (report, key, n)."""
+    spark = counts.sparkSession
+    names = spark.createDataFrame([(c,) for c in COUNT_QUESTIONS], "report string")
+    plain = names.join(counts.filter(F.col("report").isin(*COUNT_QUESTIONS)), "report", "left").select(
+        "report", F.lit(1).alias("rank"), F.lit(None).cast("string").alias("key"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+    )
+    limits = F.create_map(*[x for name, k in RANKED_QUESTIONS.items() for x in (F.lit(name), F.lit(k))])
+    ranked = top_k_per_group(
+        counts.filter(F.col("report").isin(*RANKED_QUESTIONS)), ["report"],
+        [F.col("n").desc(), F.col("key").asc_nulls_last()], 3,
+    ).filter(F.col("rank") <= limits[F.col("report")])
+    return plain.unionByName(ranked.select("report", F.col("rank").cast("int"), "key", F.col("n").cast("bigint")))

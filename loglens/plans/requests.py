@@ -23,8 +23,11 @@ REQUEST_FACT_COLUMNS = (
 )
 
 
-def request_facts(lines: DataFrame) -> DataFrame:
-    """One row per api_client request line (success or failure), copies removed."""
+def request_facts(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per api_client request line (success or failure), copies removed.
+
+    ``extra`` names further columns of ``lines`` to carry along.
+    """
     message = F.col("message")
     picked = lines.filter((F.col("stage") == "api_client") & rq.outcome(message).isNotNull())
     facts = picked.select(
@@ -38,6 +41,7 @@ def request_facts(lines: DataFrame) -> DataFrame:
         rq.ip(message).alias("ip"),
         rq.remaining(message).alias("remaining"),
         rq.latency_ms(message).alias("latency_ms"),
+        *extra,
     )
     return distinct_lines(facts)
 
