@@ -32,25 +32,34 @@ def load_log_table(spark: SparkSession, crawl_log: DataFrame, table: str = LOG_T
 def write_compressed_csv(df: DataFrame, path: str) -> None:
     """Write rows as gzip-compressed CSV with one header line.
 
-    Empty strings are quoted so that they read back as empty text rather
-    than as NULL.
+    Text is written untrimmed; an empty string is written quoted ("") and a
+    NULL as an empty field, so ``read_compressed_csv`` tells them apart.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("compression", "gzip")
-        .option("emptyValue", '""')
         .option("escape", '"')
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
+# Null marker for reading back: an unquoted empty field turns into it (and so
+# into NULL) while a quoted empty field stays the empty string.
+_NULL_MARKER = "\u0000"
+
+
 def read_compressed_csv(spark: SparkSession, path: str, columns) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("nullValue", _NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
