@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
-from loglens.plans import archives, messages, reports, requests, tables, timeline, watchlist
+from loglens.plans import archives, messages, models, reports, requests, tables, timeline, watchlist
+from loglens.sources.archives import decode_archives
 from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
 from loglens.sources.watchlist import parse_watchlist
 from loglens.storage import state_dir
@@ -367,3 +368,19 @@ def log_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_last_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     src = table_path(data_dir, "crawl_log")
     return incremental.repo_last_seen_merge(spark, src, _stream_root(spark, "repo_last_seen_merge", src))
+
+
+# ----------------------------------------------------------------- models
+
+def failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.failure_model(_facts(spark, data_dir))
+
+
+def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return models.client_behavior_clusters(lines, requests.request_facts(lines))
+
+
+def message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    archived = archives.parsed_archive_lines(decode_archives(read_log_archive(spark, data_dir)))
+    return models.message_clusters(_lines(spark, data_dir), archived)
