@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CRAWL_LOG = "crawl_log"
@@ -14,7 +15,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than cores.
+
+    A table stored as one large row group is read by a single task, and the
+    optimizer would run all per-line parsing and filtering inside that task.
+    Such a scan is repartitioned round-robin and kept (memory, then disk), which
+    both shares the parsing between the cores and lets later jobs over the
+    same table reuse it.  This only happens for inputs smaller than a split per
+    core; a large table is read as is, with filters running in its scan tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    return df
 
 
 def read_crawl_log(spark: SparkSession, data_dir: str) -> DataFrame:
