@@ -107,7 +107,7 @@ def top_failing_watchlist_repos(spark: SparkSession, data_dir: str) -> DataFrame
 # ----------------------------------------------------------------- labelled reports
 
 def log_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.run_report(spark, _lines(spark, data_dir), reports.log_report_parts, "log_report")
+    return reports.run_log_report(spark, _lines(spark, data_dir), "log_report")
 
 
 def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,3 +98,27 @@ def test_one_pass_report_equals_parts(lines):
     assert report[("top_clients", 3)] == ("3", 2)
     assert report[("top_url_repos", 1)] == ("bolt/gear", 2)
     assert ("top_url_repos", 2) not in report
+
+
+def test_log_report_falls_back_to_separate_questions(spark, lines, monkeypatch):
+    from loglens.plans import reports
+
+    def broken(_):
+        raise RuntimeError("made-up failure of the shared pass")
+
+    monkeypatch.setattr(reports.q, "question_tags", broken)
+    report = {(r.report, r.rank): (r.key, r.n) for r in reports.run_log_report(spark, lines, None).collect()}
+    assert report[("line_count", 1)] == (None, 18)
+    assert report[("top_failing_keys", 1)] == ("key-a", 2)
+
+
+def test_failing_part_does_not_lose_the_others(spark, lines):
+    from loglens.plans import reports
+
+    def broken():
+        raise RuntimeError("made-up failure of one question")
+
+    parts = [("line_count", None, lambda: q.line_count(lines)), ("broken", None, broken)]
+    report, failures = reports.collect_parts(spark, parts)
+    assert [tuple(r) for r in report.collect()] == [("line_count", 1, None, 18)]
+    assert set(failures) == {"broken"}
