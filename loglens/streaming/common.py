@@ -73,7 +73,7 @@ def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col:
     present in the batch (a short list of days, taken on the driver).
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(list(LINE_KEY))
+    rows = batch.distinct()
     days = [r[0] for r in rows.select(day_col).distinct().collect()]
     stored = _read_or_none(spark, facts_root)
     if stored is not None:
