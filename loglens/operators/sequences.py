@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.storage import cut_lineage
+
 _FOREVER = Window.unboundedPreceding
 
 
@@ -29,7 +31,8 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_second
     key, session_start, session_end, n_lines.
     """
     gap_micros = gap_seconds * 1_000_000
-    rows = df.select(key, ts).withColumn("bucket", _bucket(ts, bucket_seconds))
+    # Read three times below: materialize once in the shared checkpoint folder.
+    rows = cut_lineage(df.select(key, ts).withColumn("bucket", _bucket(ts, bucket_seconds)))
 
     # Last time of the previous non-empty bucket of the same key.
     span = rows.groupBy(key, "bucket").agg(F.max(ts).alias("hi"))
@@ -71,7 +74,10 @@ def longest_runs(df: DataFrame, key: str, order: list[str], flag: str, bucket_se
     """
     ts = order[0]
     pos = F.struct(*order)
-    rows = df.select(key, *order, flag).withColumn("bucket", _bucket(ts, bucket_seconds)).withColumn("pos", pos)
+    # Read three times below: materialize once in the shared checkpoint folder.
+    rows = cut_lineage(
+        df.select(key, *order, flag).withColumn("bucket", _bucket(ts, bucket_seconds)).withColumn("pos", pos)
+    )
     breaker = F.when(~F.col(flag), F.col("pos"))
 
     in_bucket = Window.partitionBy(key, "bucket").orderBy(*order).rowsBetween(_FOREVER, Window.currentRow)
@@ -86,7 +92,7 @@ def longest_runs(df: DataFrame, key: str, order: list[str], flag: str, bucket_se
     )
     runs = flagged.groupBy(key, "run_id").agg(F.count(F.lit(1)).alias("len"), F.min("pos").alias("first"))
     best = runs.groupBy(key).agg(F.min(F.struct((-F.col("len")).alias("neg_len"), F.col("first"))).alias("b"))
-    keys = df.select(key).distinct()
+    keys = rows.select(key).distinct()
     return keys.join(best, key, "left").select(
         key,
         F.coalesce(-F.col("b.neg_len"), F.lit(0)).cast("bigint").alias("longest"),

@@ -127,14 +127,15 @@ def run_report(spark: SparkSession, lines: DataFrame, parts_of: Callable[[DataFr
 def run_log_report(spark: SparkSession, lines: DataFrame, table: str | None) -> DataFrame:
     """The eight log questions in one pass, falling back to one job per question.
 
-    Every line is tagged with the (question, key) groups it counts towards and
-    all groups are counted by one aggregation after copies are removed.  Should
+    Every line is tagged with the (question, key) groups it counts towards;
+    copies are removed on the narrow (line, tags) rows and all groups are
+    counted by one aggregation.  Should
     that shared pass fail, the questions are answered one by one so that a
     failing question does not lose the others.
     """
     try:
-        u = distinct_lines(lines.select(*LOG_QUESTION_COLUMNS))
-        rows = q.report_from_counts(q.tag_counts(q.question_tags(u))).collect()
+        tagged = distinct_lines(q.question_tags(lines).select("log_file", "line_no", "tags"))
+        rows = q.report_from_counts(q.tag_counts(tagged)).collect()
         report = spark.createDataFrame(rows, REPORT_SCHEMA)
     except Exception as exc:  # answer the questions separately instead
         log.warning("one-pass log report failed, answering questions one by one: %s", exc)

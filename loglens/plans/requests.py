@@ -16,6 +16,7 @@ from loglens.functions.timeparts import utc_day, utc_hour_of_day, seconds_betwee
 from loglens.operators.counting import top_k_per_group
 from loglens.operators.lines import distinct_lines
 from loglens.operators.sequences import longest_runs
+from loglens.storage import cut_lineage
 
 REQUEST_FACT_COLUMNS = (
     "log_file", "line_no", "ts", "client_id", "outcome", "url", "api_repo", "status_code",
@@ -146,7 +147,9 @@ def url_recovery(facts: DataFrame) -> DataFrame:
     First failures are one row per failed URL; successes are joined to them on
     the URL and only those strictly later are kept before taking the minimum.
     """
-    timed = facts.filter(F.col("url").isNotNull() & F.col("ts").isNotNull())
+    timed = cut_lineage(
+        facts.filter(F.col("url").isNotNull() & F.col("ts").isNotNull()).select("url", "ts", "outcome")
+    )
     first_fail = timed.filter(_is_failure()).groupBy("url").agg(F.min("ts").alias("first_failure"))
     successes = timed.filter(F.col("outcome") == "success").select("url", F.col("ts").alias("success_ts"))
     joined = successes.join(first_fail, "url").filter(F.col("success_ts") > F.col("first_failure"))
@@ -242,7 +245,11 @@ def latency_outliers(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
     median absolute deviation per kind computed by exact aggregates; both join
     back to the rows as one small row per kind.
     """
-    ok = with_endpoint_kind(facts).filter((F.col("outcome") == "success") & F.col("latency_ms").isNotNull())
+    ok = cut_lineage(
+        with_endpoint_kind(facts)
+        .filter((F.col("outcome") == "success") & F.col("latency_ms").isNotNull())
+        .select("log_file", "line_no", "kind", "latency_ms")
+    )
     med = ok.groupBy("kind").agg(F.percentile("latency_ms", 0.5).alias("m"))
     dev = ok.join(med, "kind").withColumn("dev", F.abs(F.col("latency_ms") - F.col("m")))
     mad = dev.groupBy("kind").agg(F.percentile("dev", 0.5).alias("mad"))

@@ -17,6 +17,7 @@ from loglens.functions.timeparts import (
 )
 from loglens.operators.lines import distinct_lines
 from loglens.operators.sequences import sessionize
+from loglens.storage import cut_lineage
 
 
 def _timed(lines: DataFrame) -> DataFrame:
@@ -72,6 +73,9 @@ def hourly_volume_trend(lines: DataFrame) -> DataFrame:
     over occupied buckets are aggregated and the sums over x come in closed
     form: no zero rows are materialized.
     """
+    # The span covers every timed line, with or without a client; the lines are
+    # read three times below, so they are materialized once.
+    lines = cut_lineage(distinct_lines(lines.select("client_id", "ts", "log_file", "line_no")))
     span = _timed(lines).agg(
         F.min(hour_bucket(F.col("ts"))).alias("b0"), F.max(hour_bucket(F.col("ts"))).alias("b1")
     )
