@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.lines import distinct_lines
 from loglens.plans import questions as q
-from loglens.storage import save_table
+from loglens.storage import cut_lineage, save_table
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +135,9 @@ def run_log_report(spark: SparkSession, lines: DataFrame, table: str | None) ->
     """
     try:
         tagged = distinct_lines(q.question_tags(lines).select("log_file", "line_no", "tags"))
-        rows = q.report_from_counts(q.tag_counts(tagged)).collect()
+        # One row per (question, key); both the counts and the rankings read it.
+        counts = cut_lineage(q.tag_counts(tagged))
+        rows = q.report_from_counts(counts).collect()
         report = spark.createDataFrame(rows, REPORT_SCHEMA)
     except Exception as exc:  # answer the questions separately instead
         log.warning("one-pass log report failed, answering questions one by one: %s", exc)
