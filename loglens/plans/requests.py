@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loglens.functions import requests as rq
 from loglens.functions.timeparts import utc_day, utc_hour_of_day, seconds_between
 from loglens.operators.counting import top_k_per_group
+from loglens.operators.joins import join_checked
 from loglens.operators.lines import distinct_lines
 from loglens.operators.sequences import longest_runs
 from loglens.storage import cut_lineage
@@ -251,9 +252,9 @@ def latency_outliers(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
         .select("log_file", "line_no", "kind", "latency_ms")
     )
     med = ok.groupBy("kind").agg(F.percentile("latency_ms", 0.5).alias("m"))
-    dev = ok.join(med, "kind").withColumn("dev", F.abs(F.col("latency_ms") - F.col("m")))
+    dev = join_checked(ok, med, "kind").withColumn("dev", F.abs(F.col("latency_ms") - F.col("m")))
     mad = dev.groupBy("kind").agg(F.percentile("dev", 0.5).alias("mad"))
-    scored = dev.join(mad.filter(F.col("mad") > 0), "kind").withColumn(
+    scored = join_checked(dev, mad.filter(F.col("mad") > 0), "kind").withColumn(
         "score", F.col("dev") / (F.lit(1.4826) * F.col("mad"))
     )
     return scored.filter(F.col("score") > threshold).select("log_file", "line_no", "kind", "latency_ms", "score")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.envelope import repo_name_part
 from loglens.functions.timeparts import hour_start, utc_day
+from loglens.operators.joins import join_checked
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
 from loglens.plans.requests import request_facts
 from loglens.streaming.common import (
@@ -185,7 +186,7 @@ def stream_watchlist_monitor(spark: SparkSession, source: str, root: str, watchl
         fails = request_facts(parse_log_lines(batch)).filter(
             (F.col("outcome") == "failure") & F.col("ts").isNotNull() & F.col("api_repo").isNotNull()
         ).withColumn("name", repo_name_part(F.col("api_repo")))
-        watched = fails.join(watchlist_names(), "name", "left_semi").select(
+        watched = join_checked(fails, watchlist_names(), "name", "left_semi").select(
             "log_file", "line_no", "name", hour_start(F.col("ts")).alias("hour_start"),
             utc_day(F.col("ts")).alias("day"),
         )
