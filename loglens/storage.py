@@ -12,6 +12,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 STATE_SUBDIR = "loglens"
+# Layout version of stored state; a change of layout starts from fresh state
+# instead of resuming from folders written in an older layout.
+STATE_VERSION = "v2"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,7 +36,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def state_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder for one job's durable state, distinct for each set of inputs."""
     digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/{STATE_SUBDIR}/{job}/{digest}"
+    return f"{shared_root(spark)}/{STATE_SUBDIR}/{STATE_VERSION}/{job}/{digest}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
