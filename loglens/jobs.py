@@ -384,3 +384,12 @@ def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = archives.parsed_archive_lines(decode_archives(read_log_archive(spark, data_dir)))
     return models.message_clusters(_lines(spark, data_dir), archived)
+
+
+def client_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.client_key_rotation(_facts(spark, data_dir))
+
+
+def repo_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = _lines(spark, data_dir)
+    return requests.repo_fetch_lag(lines, requests.request_facts(lines))

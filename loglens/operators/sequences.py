@@ -98,3 +98,27 @@ def longest_runs(df: DataFrame, key: str, order: list[str], flag: str, bucket_se
         F.coalesce(-F.col("b.neg_len"), F.lit(0)).cast("bigint").alias("longest"),
         F.col("b.first").alias("run_start"),
     )
+
+
+def with_previous(df: DataFrame, key: str, order: list[str], value: str, prev_name: str = "previous",
+                  bucket_seconds: int = 3600) -> DataFrame:
+    """Adds ``prev_name``: ``value`` of the previous row of the same ``key`` in
+    ``order`` (whose first column is a timestamp); NULL for a key's first row.
+
+    Rows are ordered per (key, hour); the first row of an hour takes the last
+    value of the key's previous non-empty hour from a per-hour summary.
+    """
+    ts = order[0]
+    rows = df.withColumn("bucket", _bucket(ts, bucket_seconds))
+    in_bucket = Window.partitionBy(key, "bucket").orderBy(*order)
+    local = rows.withColumn("_lag", F.lag(value).over(in_bucket)).withColumn(
+        "_first", F.row_number().over(in_bucket) == 1
+    )
+    last = rows.groupBy(key, "bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = last.withColumn(
+        "_carried", F.lag("_last").over(Window.partitionBy(key).orderBy("bucket"))
+    ).select(key, "bucket", "_carried")
+    joined = local.join(carried, [key, "bucket"])
+    return joined.withColumn(prev_name, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_lag"))).drop(
+        "_lag", "_first", "_carried", "bucket"
+    )

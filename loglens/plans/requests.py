@@ -16,7 +16,7 @@ from loglens.functions.timeparts import utc_day, utc_hour_of_day, seconds_betwee
 from loglens.operators.counting import top_k_per_group
 from loglens.operators.joins import join_checked
 from loglens.operators.lines import distinct_lines
-from loglens.operators.sequences import longest_runs
+from loglens.operators.sequences import longest_runs, with_previous
 from loglens.storage import cut_lineage
 
 REQUEST_FACT_COLUMNS = (
@@ -268,3 +268,37 @@ def failure_streaks(facts: DataFrame) -> DataFrame:
     return runs.select(
         "client_id", F.col("longest").alias("longest_streak"), F.col("run_start.ts").alias("streak_start")
     )
+
+
+def client_key_rotation(facts: DataFrame) -> DataFrame:
+    """Per client: failures carrying an access key, the keys seen and how often
+    the key changes between consecutive such failures (ts, log_file, line_no
+    order) -- frequent switching suggests a client cycling through keys."""
+    keyed = facts.filter(
+        (F.col("outcome") == "failure") & F.col("access_key").isNotNull() & F.col("ts").isNotNull()
+    ).select("client_id", "ts", "log_file", "line_no", "access_key")
+    seq = with_previous(keyed, "client_id", ["ts", "log_file", "line_no"], "access_key", "previous_key")
+    return seq.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.count_distinct("access_key").alias("distinct_keys"),
+        F.count(F.when(F.col("previous_key") != F.col("access_key"), F.lit(1))).alias("key_switches"),
+    )
+
+
+def repo_fetch_lag(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per repository mentioned by the crawler: its first mention, the first
+    successful request for it at or after that time, and the lag in seconds
+    (NULL when no such request exists)."""
+    mentions = lines.filter(F.col("repo_mention").isNotNull() & F.col("ts").isNotNull()).groupBy(
+        F.col("repo_mention").alias("repo")
+    ).agg(F.min("ts").alias("first_mention"))
+    ok = facts.filter((F.col("outcome") == "success") & F.col("api_repo").isNotNull() & F.col("ts").isNotNull()) \
+        .select(F.col("api_repo").alias("repo"), F.col("ts").alias("success_ts"))
+    after = ok.join(mentions, "repo").filter(F.col("success_ts") >= F.col("first_mention")).groupBy("repo").agg(
+        F.min("success_ts").alias("first_success")
+    )
+    out = mentions.join(after, "repo", "left")
+    return out.select(
+        "repo", "first_mention", "first_success",
+        seconds_between(F.col("first_success"), F.col("first_mention")).alias("lag_s"),
+    )

@@ -103,3 +103,18 @@ def test_connected_components_match_union_find(spark):
     edf = spark.createDataFrame(edges, "src long, dst long")
     got = {r.id: r.component for r in connected_components(ndf, edf).collect()}
     assert got == _brute_components(nodes, edges)
+
+
+def test_previous_value_matches_brute_force(spark):
+    from loglens.operators.sequences import with_previous
+
+    rows = [(k, ts, f, i, "a" if flag else "b") for k, ts, f, i, flag in _events(9)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, f string, i long, v string")
+    got = {(r.k, r.i): r.previous for r in with_previous(df, "k", ["ts", "f", "i"], "v").collect()}
+    expected = {}
+    for key in {r[0] for r in rows}:
+        prev = None
+        for r in sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2], r[3])):
+            expected[(key, r[3])] = prev
+            prev = r[4]
+    assert got == expected
