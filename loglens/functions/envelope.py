@@ -24,8 +24,12 @@ ACCESS_KEY_PATTERN = r"Access: ([^,]*)"
 
 
 def parse_timestamp(ts_text: Column) -> Column:
-    """UTC instant of an ISO-8601 text with zone; NULL when it does not parse."""
-    return F.when(ts_text.rlike(TIMESTAMP_PATTERN), F.try_to_timestamp(ts_text))
+    """UTC instant of an ISO-8601 text with zone; NULL when it does not parse.
+
+    Text that does not match the pattern extracts as '' and reads as NULL, so
+    ``ts_text`` is referenced once (filters that inline it stay small).
+    """
+    return F.try_to_timestamp(F.regexp_extract(ts_text, TIMESTAMP_PATTERN, 0))
 
 
 def access_key(fields: Column) -> Column:

@@ -71,8 +71,12 @@ def after_first(text: Column, marker: str) -> Column:
 
 
 def extract_or_null(text: Column, pattern: str, group: int = 1) -> Column:
-    """Capture group of the first match of ``pattern``; NULL when nothing matches."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, group))
+    """Capture group of the first match of ``pattern``; NULL when nothing matches.
+
+    Written with ``text`` referenced once, so that filters which inline it stay
+    small.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def nonempty(value: Column) -> Column:

@@ -45,10 +45,28 @@ def log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> Data
     )
 
 
+def _spread_batches(handle: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap ``handle`` so that a micro-batch read in fewer splits than cores is
+    spread over the cores (and kept for the batch) before it is parsed."""
+
+    def spread_handle(batch: DataFrame, batch_id: int) -> None:
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        small = batch.rdd.getNumPartitions() < cores
+        if small:
+            batch = batch.repartition(cores).persist()
+        try:
+            handle(batch, batch_id)
+        finally:
+            if small:
+                batch.unpersist()
+
+    return spread_handle
+
+
 def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now through ``handle`` and stop."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(_spread_batches(handle))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,25 +85,30 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
 def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col: str) -> DataFrame:
     """Rows of ``batch`` whose line was not stored by an earlier batch, one per line.
 
-    The returned rows are stored as this batch's folder of the facts store
-    (replacing it if the batch is replayed) and kept cached for the caller,
-    who unpersists them.  The anti-join reads only the ``day_col`` partitions
-    present in the batch (a short list of days, taken on the driver).
+    The rows are stored as this batch's folder of the facts store (replacing it
+    if the batch is replayed) and returned as read back from that folder.  The
+    anti-join reads only the ``day_col`` partitions present in the batch (a
+    short list of days, taken on the driver).
     """
     spark = batch.sparkSession
-    rows = batch.distinct()
-    days = [r[0] for r in rows.select(day_col).distinct().collect()]
-    stored = _read_or_none(spark, facts_root)
-    if stored is not None:
-        prior = stored.filter(F.col("batch") < batch_id)
-        present = [d for d in days if d is not None]
-        cond = F.col(day_col).isin(present) if present else F.lit(False)
-        if None in days:
-            cond = cond | F.col(day_col).isNull()
-        rows = rows.join(prior.filter(cond).select(*LINE_KEY), list(LINE_KEY), "left_anti")
-    rows = rows.persist()
-    rows.write.mode("overwrite").partitionBy(day_col).parquet(f"{facts_root}/batch={batch_id}")
-    return rows
+    rows = batch.distinct().persist()
+    try:
+        days = [r[0] for r in rows.select(day_col).distinct().collect()]
+        new = rows
+        stored = _read_or_none(spark, facts_root)
+        if stored is not None:
+            prior = stored.filter(F.col("batch") < batch_id)
+            present = [d for d in days if d is not None]
+            cond = F.col(day_col).isin(present) if present else F.lit(False)
+            if None in days:
+                cond = cond | F.col(day_col).isNull()
+            new = rows.join(prior.filter(cond).select(*LINE_KEY), list(LINE_KEY), "left_anti")
+        target = f"{facts_root}/batch={batch_id}"
+        new.write.mode("overwrite").partitionBy(day_col).parquet(target)
+        schema = new.schema
+    finally:
+        rows.unpersist()
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
 def read_facts(spark: SparkSession, facts_root: str) -> DataFrame | None:

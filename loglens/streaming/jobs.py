@@ -36,11 +36,10 @@ def _arrival_day():
 
 
 def _on_time():
-    """Line time known, shipped and shipped at most an hour after it."""
-    return (
-        F.col("ts").isNotNull() & F.col("shipped_at").isNotNull()
-        & (F.unix_micros(F.col("shipped_at")) - F.unix_micros(F.col("ts")) <= LATE_LIMIT_S * 1_000_000)
-    )
+    """Line time known, shipped and shipped at most an hour after it (the
+    time is referenced once; a NULL on either side is not on time)."""
+    delay = F.unix_micros(F.col("shipped_at")) - F.unix_micros(F.col("ts"))
+    return F.coalesce(delay <= LATE_LIMIT_S * 1_000_000, F.lit(False))
 
 
 # ---------------------------------------------------------------- ingest
