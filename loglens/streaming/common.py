@@ -122,11 +122,16 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/version={version}")
 
 
-def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    """Latest stored version under ``root``; None when nothing is stored."""
+def read_latest(spark: SparkSession, root: str, schema: StructType | None = None,
+                before: int | None = None) -> DataFrame | None:
+    """Latest stored version under ``root`` (below ``before`` if given); None
+    when there is none.  A batch merges into the state left by the batches
+    before it, so reading below its own id makes a replayed batch count once."""
     stored = _read_or_none(spark, root, None if schema is None else schema.add("version", "bigint"))
     if stored is None:
         return None
+    if before is not None:
+        stored = stored.filter(F.col("version") < before)
     latest = stored.agg(F.max("version")).first()[0]
     if latest is None:
         return None

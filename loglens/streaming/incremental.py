@@ -36,7 +36,7 @@ def log_report_incremental(spark: SparkSession, source: str, root: str) -> DataF
         tagged = question_tags(parse_log_lines(batch)).select("log_file", "line_no", "tags", _arrival_day().alias("day"))
         new = append_new_facts(tagged, batch_id, f"{root}/facts", "day")
         delta = tag_counts(new)
-        old = read_latest(spark, f"{root}/counts")
+        old = read_latest(spark, f"{root}/counts", before=batch_id)
         merged = delta if old is None else old.unionByName(delta).groupBy("report", "key").agg(
             F.sum("n").cast("bigint").alias("n")
         )
@@ -72,7 +72,7 @@ def repo_last_seen_merge(spark: SparkSession, source: str, root: str, table: str
             F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
             F.max(last).alias("last"),
         )
-        old = read_latest(spark, f"{root}/state")
+        old = read_latest(spark, f"{root}/state", before=batch_id)
         merged = delta if old is None else old.unionByName(delta).groupBy("repo").agg(
             F.sum("lines").cast("bigint").alias("lines"), F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"), F.max("last").alias("last"),

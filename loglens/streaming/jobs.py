@@ -77,7 +77,7 @@ def _emit_final_windows(spark: SparkSession, root: str, batch_id: int, new: Data
     latest shipping time and the cut already emitted are versioned with the
     batch, so a replayed batch emits the same windows again in place.
     """
-    progress = read_latest(spark, f"{root}/progress")
+    progress = read_latest(spark, f"{root}/progress", before=batch_id)
     prev = progress.first() if progress is not None else None
     prev_cut = prev["cut"] if prev is not None else None
     seen = [prev["max_shipped"] if prev is not None else None, new.agg(F.max("shipped_at")).first()[0]]
@@ -161,7 +161,7 @@ def stream_key_exhaustion(spark: SparkSession, source: str, root: str) -> DataFr
         ).select("log_file", "line_no", "ts", "access_key", "client_id").withColumn("day", utc_day(F.col("ts")))
         new = append_new_facts(fails, batch_id, f"{root}/facts", "day")
         first = new.groupBy("access_key").agg(F.min(F.struct("ts", "log_file", "line_no", "client_id")).alias("f"))
-        old = read_latest(spark, f"{root}/state")
+        old = read_latest(spark, f"{root}/state", before=batch_id)
         merged = first if old is None else old.unionByName(first).groupBy("access_key").agg(F.min("f").alias("f"))
         write_version(merged, f"{root}/state", batch_id)
         new.unpersist()

@@ -130,3 +130,27 @@ def test_watchlist_monitor_uses_current_watchlist(spark, split_log, sf0001):
     wl = parse_watchlist(spark.read.parquet(os.path.join(sf0001, "watchlist_csv.parquet")))
     got = stream_jobs.stream_watchlist_monitor(spark, staged, root, lambda: q.watched_names(wl))
     assert_same_rows(got, sf0001, sql.statement("stream_watchlist_monitor"))
+
+
+@pytest.mark.parametrize("job", ["log_report_incremental", "repo_last_seen_merge", "stream_key_exhaustion"])
+def test_batch_replayed_after_crash_counts_once(spark, split_log, job):
+    """A crash after a batch wrote its state but before Spark committed it
+    makes Spark run that batch again on restart; the result must not change."""
+    base, folder, src = split_log
+    staged = _stage(base, folder, 3)
+    root = tempfile.mkdtemp(prefix=f"loglens-crash-{job}-")
+    run = {
+        "log_report_incremental": lambda: incremental.log_report_incremental(spark, staged, root),
+        "repo_last_seen_merge": lambda: incremental.repo_last_seen_merge(spark, staged, root, table="repo_status_crash"),
+        "stream_key_exhaustion": lambda: stream_jobs.stream_key_exhaustion(spark, staged, root),
+    }[job]
+    first = run()
+    cols = first.columns
+    before = _rows(first, cols)
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    # The commit of the last batch never happened (its checksum file goes too).
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert _rows(run(), cols) == before
