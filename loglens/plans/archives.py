@@ -45,16 +45,22 @@ def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table:
 
 
 def archive_validation(log_archive: DataFrame) -> DataFrame:
-    """Per archive: codec, full decompression, stored size, line count and time range."""
-    decoded = decode_archives(log_archive)
-    status = archive_status(decoded)
-    times = parsed_archive_lines(decoded).groupBy("path").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    """Per archive: codec, full decompression, stored size, line count and time range.
+
+    Status rows and line rows of one decoding pass are aggregated together per
+    path, so every archive is decompressed once.
+    """
+    decoded = parse_raw(decode_archives(log_archive))
+    status = F.struct("codec", "ok", "n_lines")
+    per_path = decoded.groupBy("path").agg(
+        F.max(F.when(F.col("line_no").isNull(), status)).alias("s"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
     sizes = log_archive.select("path", (F.col("length") == F.octet_length("content")).alias("length_ok"))
-    return status.join(sizes, "path").join(times, "path", "left").select(
-        "path", "codec", "ok", "length_ok",
-        F.col("n_lines").cast("bigint").alias("n_lines"), "first_ts", "last_ts",
+    return per_path.join(sizes, "path").select(
+        "path", F.col("s.codec").alias("codec"), F.col("s.ok").alias("ok"), "length_ok",
+        F.col("s.n_lines").cast("bigint").alias("n_lines"), "first_ts", "last_ts",
     )
 
 
