@@ -40,7 +40,10 @@ def parse_raw(df: DataFrame) -> DataFrame:
     access_key, api_repo, repo_mention, and message (the text after the first
     '.rb: ').
     """
-    tok = df.withColumn("fields", tokenize(F.col("raw")))
+    # The fields come out of a one-row generator: filters on them cannot be
+    # pushed below it, so each line is tokenized once instead of once per
+    # filter that reads a field.
+    tok = df.select("*", F.inline(F.array(F.struct(tokenize(F.col("raw")).alias("fields")))))
     named = tok.select(
         "*",
         F.size("fields").alias("n_fields"),
