@@ -33,10 +33,12 @@ def _watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- tables
 
 def load_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed table `loggers`: one parsed row per log line, copies removed, junk kept."""
     return tables.load_log_table(spark, read_crawl_log(spark, data_dir))
 
 
 def load_watchlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed watchlist rows, stored as gzip CSV and as table `interesting`."""
     src = table_path(data_dir, "watchlist_csv")
     csv_path = state_dir(spark, "watchlist_csv_gzip", src) + "/interesting.csv"
     return tables.load_watchlist_table(spark, read_watchlist_csv(spark, data_dir), csv_path)
@@ -45,72 +47,89 @@ def load_watchlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- the log questions
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of log lines, blank and malformed ones included."""
     return q.line_count(_lines(spark, data_dir))
 
 
 def warning_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines whose level field contains WARN."""
     return q.warning_count(_lines(spark, data_dir))
 
 
 def root_request_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """api_client lines whose URL stops two segments after the resource word."""
     return q.root_request_count(_lines(spark, data_dir))
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three clients writing the most api_client lines."""
     return q.top_clients(_lines(spark, data_dir))
 
 
 def top_failing_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three clients with the most failed API requests."""
     return q.top_failing_clients(_lines(spark, data_dir))
 
 
 def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest hours of the day as written in the lines."""
     return q.top_hours(_lines(spark, data_dir))
 
 
 def top_url_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent owner/name slug among lines of eight or more fields."""
     return q.top_url_repos(_lines(spark, data_dir))
 
 
 def top_failing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access key in the most failed requests, read from field 7."""
     return q.top_failing_keys(_lines(spark, data_dir))
 
 
 def watchlist_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of watchlist rows, duplicates included."""
     return q.watchlist_count(_watchlist(spark, data_dir))
 
 
 def watchlist_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of request-outcome lines and watchlist rows sharing a bare name."""
     return q.watchlist_match_count(_lines(spark, data_dir), _watchlist(spark, data_dir))
 
 
 def top_failing_watchlist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three watchlist names with the most failed calls, join-style counting."""
     return q.top_failing_watchlist_names(_lines(spark, data_dir), _watchlist(spark, data_dir))
 
 
 def distinct_repo_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of different repositories in api_client request URLs."""
     return q.distinct_repo_count(_lines(spark, data_dir))
 
 
 def top_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repository the crawler stage mentions most."""
     return q.top_active_repos(_lines(spark, data_dir))
 
 
 def watchlist_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log lines naming a watched repository, each once."""
     return q.watchlist_record_count(_lines(spark, data_dir), _watchlist(spark, data_dir))
 
 
 def top_failing_watchlist_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three owner/name repositories with a watched name and most failed calls."""
     return q.top_failing_watchlist_repos(_lines(spark, data_dir), _watchlist(spark, data_dir))
 
 
 # ----------------------------------------------------------------- labelled reports
 
 def log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight log questions as one labelled table `log_report`."""
     return reports.run_log_report(spark, _lines(spark, data_dir), "log_report")
 
 
 def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three watchlist questions as one labelled table `watchlist_report`."""
     wl = _watchlist(spark, data_dir)
     return reports.run_report(
         spark, _lines(spark, data_dir), lambda u: reports.watchlist_report_parts(u, wl), "watchlist_report"
@@ -118,6 +137,7 @@ def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documented_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four questions as worded, as one labelled table `documented_report`."""
     wl = _watchlist(spark, data_dir)
     return reports.run_report(
         spark, _lines(spark, data_dir), lambda u: reports.documented_report_parts(u, wl), "documented_report"
@@ -131,197 +151,243 @@ def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per API request outcome line."""
     return _facts(spark, data_dir)
 
 
 def access_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per access key: failures, clients, IPs, time range and zero-quota failures."""
     return requests.access_key_report(_facts(spark, data_dir))
 
 
 def client_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: requests, outcomes, failure rate, mean latency, repositories."""
     return requests.client_request_summary(_facts(spark, data_dir))
 
 
 def status_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per status code and text, with key and client spread."""
     return requests.status_code_breakdown(_facts(spark, data_dir))
 
 
 def endpoint_kind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, failures and median latency per endpoint kind."""
     return requests.endpoint_kind_stats(_facts(spark, data_dir))
 
 
 def top_failing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten URLs that failed most often."""
     return requests.top_failing_urls(_facts(spark, data_dir))
 
 
 def url_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time from a URL's first failure to its first later success."""
     return requests.url_recovery(_facts(spark, data_dir))
 
 
 def repo_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested repository: requests, failures, clients and time range."""
     return requests.repo_request_stats(_facts(spark, data_dir))
 
 
 def top_repos_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's three most requested repositories."""
     return requests.top_repos_per_client(_facts(spark, data_dir))
 
 
 def client_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each client by requests on each UTC day."""
     return requests.client_daily_rank(_facts(spark, data_dir))
 
 
 def ip_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per reported IP with keys and clients seen."""
     return requests.ip_failure_counts(_facts(spark, data_dir))
 
 
 def key_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per (access key, client) with the time range."""
     return requests.key_client_pairs(_facts(spark, data_dir))
 
 
 def failure_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request failure rate per UTC hour of day."""
     return requests.failure_rate_by_hour(_facts(spark, data_dir))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, the longest run of consecutive failed requests."""
     return requests.failure_streaks(_facts(spark, data_dir))
 
 
 def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful requests with extreme latency for their endpoint kind."""
     return requests.latency_outliers(_facts(spark, data_dir))
 
 
 def approx_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different request repositories."""
     return requests.approx_distinct_repos(_lines(spark, data_dir))
 
 
 def approx_distinct_clients_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of different clients per repository."""
     return requests.approx_distinct_clients_per_repo(_facts(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50/p95/p99 success latency per endpoint kind."""
     return requests.approx_latency_quantiles(_facts(spark, data_dir))
 
 
 def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter repositories of request traffic with counts."""
     return requests.approx_top_repos(_facts(spark, data_dir))
 
 
 # ----------------------------------------------------------------- volume over time
 
 def hourly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per UTC clock hour and level."""
     return timeline.hourly_timeline(_lines(spark, data_dir))
 
 
 def daily_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per UTC day and level with the change from the day before."""
     return timeline.daily_level_trend(_lines(spark, data_dir))
 
 
 def hour_stage_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """24 rows of line counts by UTC hour, one column per stage."""
     return timeline.hour_stage_pivot(_lines(spark, data_dir))
 
 
 def hourly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, least-squares trend of hourly line volume."""
     return timeline.hourly_volume_trend(_lines(spark, data_dir))
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours whose volume departs over three deviations from their hour of day."""
     return timeline.volume_anomalies(_lines(spark, data_dir))
 
 
 def level_stage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts by level and stage with all subtotals."""
     return timeline.level_stage_rollup(_lines(spark, data_dir))
 
 
 def client_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's latest line: time, level, stage and position."""
     return timeline.client_last_status(_lines(spark, data_dir))
 
 
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client activity split at silences over thirty minutes."""
     return timeline.client_sessions(_lines(spark, data_dir))
 
 
 def log_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log file: lines, copies, time range, unshipped lines, largest delay."""
     return timeline.log_file_stats(_lines(spark, data_dir))
 
 
 def shipping_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: lines, unshipped and late lines, delays."""
     return timeline.shipping_delay_stats(_lines(spark, data_dir))
 
 
 # ----------------------------------------------------------------- messages and line quality
 
 def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per stage and message template (variable parts masked)."""
     return messages.message_templates(_lines(spark, data_dir))
 
 
 def sleep_time_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate-limit pauses and seconds waited per client."""
     return messages.sleep_time_per_client(_lines(spark, data_dir))
 
 
 def transaction_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed database transactions per client with durations."""
     return messages.transaction_time_stats(_lines(spark, data_dir))
 
 
 def event_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed and failed events per event type with mean time."""
     return messages.event_outcomes(_lines(spark, data_dir))
 
 
 def retriever_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed fetches per repository reported by the retriever."""
     return messages.retriever_failures(_lines(spark, data_dir))
 
 
 def owner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository owner: repositories, request lines and mentions."""
     return messages.owner_activity(_lines(spark, data_dir))
 
 
 def sample_lines_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniform random sample of up to 100 lines per level."""
     return messages.sample_lines_by_level(_lines(spark, data_dir))
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines breaking the envelope (table `quarantine`); good lines to `loggers`."""
     return tables.quarantine_and_load(spark, _lines(spark, data_dir))
 
 
 # ----------------------------------------------------------------- archives
 
 def ingest_log_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of decodable archives, appended once to `loggers`; bad archives quarantined."""
     return archives.ingest_log_archives(spark, read_log_archive(spark, data_dir))
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per archive: codec, decompression, size check, line count and time range."""
     return archives.archive_validation(read_log_archive(spark, data_dir))
 
 
 def history_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per UTC day and level over the live log and the archives."""
     return archives.history_daily_counts(_lines(spark, data_dir), read_log_archive(spark, data_dir))
 
 
 # ----------------------------------------------------------------- watchlist
 
 def watchlist_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current watchlist by repository id (table `interesting_current`)."""
     root = state_dir(spark, "watchlist_state", table_path(data_dir, "watchlist_csv"))
     return watchlist.store_current(spark, _watchlist(spark, data_dir), root)
 
 
 def fork_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fork families of current watched repositories (connected components)."""
     return watchlist.fork_families(watchlist.watchlist_upsert(_watchlist(spark, data_dir)))
 
 
 def watchlist_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched repositories that no log line names."""
     return watchlist.watchlist_unseen(_lines(spark, data_dir), _watchlist(spark, data_dir))
 
 
 def watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per watched repository: mentions, requests, failures and time range."""
     lines = _lines(spark, data_dir)
     return watchlist.watchlist_activity(lines, requests.request_facts(lines), _watchlist(spark, data_dir))
 
 
 def watchlist_language_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed requests of current watched repositories per language."""
     current = watchlist.watchlist_upsert(_watchlist(spark, data_dir))
     return watchlist.watchlist_language_failures(current, _facts(spark, data_dir))
 
 
 def watchlist_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines naming a watched repository, each once."""
     return watchlist.watchlist_log_records(_lines(spark, data_dir), _watchlist(spark, data_dir))
 
 
@@ -332,26 +398,31 @@ def _stream_root(spark: SparkSession, job: str, *sources: str) -> str:
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed log table kept by a stream, each line once across restarts."""
     src = table_path(data_dir, "crawl_log")
     return stream_jobs.stream_log_ingest(spark, src, _stream_root(spark, "stream_log_ingest", src))
 
 
 def stream_level_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-minute counts per level by event time, late lines dropped."""
     src = table_path(data_dir, "crawl_log")
     return stream_jobs.stream_level_windows(spark, src, _stream_root(spark, "stream_level_windows", src))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients with at least five failures in a five-minute window."""
     src = table_path(data_dir, "crawl_log")
     return stream_jobs.stream_failure_alerts(spark, src, _stream_root(spark, "stream_failure_alerts", src))
 
 
 def stream_key_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per access key, its first failure at zero remaining quota."""
     src = table_path(data_dir, "crawl_log")
     return stream_jobs.stream_key_exhaustion(spark, src, _stream_root(spark, "stream_key_exhaustion", src))
 
 
 def stream_watchlist_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly failed calls per watched repository name, from a stream."""
     src = table_path(data_dir, "crawl_log")
     wl = table_path(data_dir, "watchlist_csv")
     return stream_jobs.stream_watchlist_monitor(
@@ -361,11 +432,13 @@ def stream_watchlist_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight-question report kept current as batches arrive."""
     src = table_path(data_dir, "crawl_log")
     return incremental.log_report_incremental(spark, src, _stream_root(spark, "log_report_incremental", src))
 
 
 def repo_last_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository status table merged batch by batch (table `repo_status`)."""
     src = table_path(data_dir, "crawl_log")
     return incremental.repo_last_seen_merge(spark, src, _stream_root(spark, "repo_last_seen_merge", src))
 
@@ -373,23 +446,28 @@ def repo_last_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- models
 
 def failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out requests scored with a learned probability of failure."""
     return models.failure_model(_facts(spark, data_dir))
 
 
 def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients grouped by behaviour with unusual ones flagged."""
     lines = _lines(spark, data_dir)
     return models.client_behavior_clusters(lines, requests.request_facts(lines))
 
 
 def message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned message kinds over the live log and archives; new kinds flagged."""
     archived = archives.parsed_archive_lines(decode_archives(read_log_archive(spark, data_dir)))
     return models.message_clusters(_lines(spark, data_dir), archived)
 
 
 def client_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, access-key switches between consecutive failures."""
     return requests.client_key_rotation(_facts(spark, data_dir))
 
 
 def repo_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per mentioned repository, time from first mention to first successful fetch."""
     lines = _lines(spark, data_dir)
     return requests.repo_fetch_lag(lines, requests.request_facts(lines))
