@@ -72,8 +72,10 @@ def _emit_final_windows(spark: SparkSession, root: str, batch_id: int, new: Data
                         keys: list[str], having=None) -> None:
     """Write the windows that can no longer change, each once.
 
-    Lines count only when shipped within the hour, so a window is final once a
-    line shipped more than an hour after the window's end has been seen.  The
+    Lines count only when shipped within the hour, so once lines arrive in
+    shipping order a window is final when a line shipped more than an hour
+    after the window's end has been seen.  (The returned result is exact for
+    any arrival order; only the early emission relies on it.)  The
     latest shipping time and the cut already emitted are versioned with the
     batch, so a replayed batch emits the same windows again in place.
     """

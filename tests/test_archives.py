@@ -87,3 +87,26 @@ def test_ingest_appends_each_archive_once(spark, tmp_path):
     assert spark.table(table).count() == n_lines
     bad = spark.table("archive_quarantine_test")
     assert bad.filter(F.col("error").isNull()).count() == 0
+
+
+def test_history_counts_match_direct_decode(spark):
+    from loglens import jobs
+    from loglens.operators.parse import parse_log_lines, parse_raw
+    from loglens.functions.timeparts import utc_day
+
+    data_dir = os.path.join(data_root(), "sf0.01")
+    src = spark.read.parquet(os.path.join(data_dir, "log_archive.parquet"))
+    decoded = []
+    for row in src.select("path", "content").toLocalIterator():
+        lines = brute_force_lines(row.path, bytes(row.content))
+        decoded += [(row.path, i + 1, t) for i, t in enumerate(lines or [])]
+    archived = parse_raw(spark.createDataFrame(decoded, "path string, line_no bigint, raw string"))
+    live = parse_log_lines(spark.read.parquet(os.path.join(data_dir, "crawl_log.parquet"))) \
+        .dropDuplicates(["log_file", "line_no"])
+    expected = {}
+    for df, col in ((live, "live"), (archived, "archived")):
+        per = df.filter(F.col("ts").isNotNull()).groupBy(utc_day(F.col("ts")).alias("day"), "level").count()
+        for r in per.collect():
+            expected.setdefault((r.day, r.level), {"live": 0, "archived": 0})[col] = r["count"]
+    got = {(r.day, r.level): (r.live, r.archived, r.n) for r in jobs.history_daily_counts(spark, data_dir).collect()}
+    assert got == {k: (v["live"], v["archived"], v["live"] + v["archived"]) for k, v in expected.items()}

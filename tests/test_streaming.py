@@ -154,3 +154,32 @@ def test_batch_replayed_after_crash_counts_once(spark, split_log, job):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     assert _rows(run(), cols) == before
+
+
+def test_final_windows_are_emitted_once(spark, split_log):
+    """With lines arriving in shipping order, emitted windows are final counts,
+    each written once, and all of them belong to the final result."""
+    base, folder, src = split_log
+    shipped = os.path.join(base, "by_shipping")
+    ordered = src.withColumn("s", F.unix_seconds("shipped_at"))
+    lo, hi = ordered.agg(F.min("s"), F.max("s")).first()
+    step = (hi - lo) // 3 + 1
+    for k in range(3):
+        part = ordered.filter((F.col("s") >= lo + k * step) & (F.col("s") < lo + (k + 1) * step)).drop("s")
+        part.coalesce(1).write.parquet(os.path.join(shipped, f"b{k}"))
+    staged = os.path.join(base, "by_shipping_staged")
+    os.makedirs(staged)
+    for k in range(3):
+        d = os.path.join(shipped, f"b{k}")
+        for name in os.listdir(d):
+            if name.endswith(".parquet"):
+                shutil.copy(os.path.join(d, name), os.path.join(staged, f"b{k}-{name}"))
+    root = tempfile.mkdtemp(prefix="loglens-emit-")
+    final = stream_jobs.stream_level_windows(spark, staged, root)
+    emitted = spark.read.parquet(os.path.join(root, "emitted"))
+    keys = emitted.select("window_start", "level")
+    assert keys.count() == keys.distinct().count()
+    assert emitted.count() > 0
+    final_rows = {(r.window_start, r.level): r.n for r in final.collect()}
+    for r in emitted.collect():
+        assert final_rows[(r.window_start, r.level)] == r.n
