@@ -224,19 +224,25 @@ def approx_latency_quantiles(facts: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def approx_top_repos(facts: DataFrame, support: float = 0.0075) -> DataFrame:
-    """Heavy-hitter repositories: those holding more than ``support`` of the
-    repository request traffic, with their counts.
-
-    Counts come from a partially aggregated group-by (one row per repository
-    and partition crosses the shuffle), and the total comes from a scalar
-    subquery, so no row set passes through one task.  The threshold sits
-    between the 0.5% that may be left out and the 1% that must be kept.
+def approx_top_repos(facts: DataFrame, support: float = 0.0075, k: int = 1000,
+                     max_tracked: int = 100_000) -> DataFrame:
+    """Heavy-hitter repositories of request traffic with estimated counts.
+
+    One aggregation builds a frequent-items sketch (``approx_top_k``, mergeable
+    across tasks, so no repository key is shuffled) together with the total
+    number of rows.  With ``max_tracked`` counters a count is off by a few
+    hundred-thousandths of the total, so keeping estimates above ``support``
+    (0.75%) returns every repository above 1% and none below 0.5%.
     """
     repos = facts.filter(F.col("api_repo").isNotNull())
-    counts = repos.groupBy("api_repo").agg(F.count(F.lit(1)).alias("n_estimate"))
-    total = repos.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("n_estimate") > total * F.lit(support))
+    sketch = repos.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(api_repo, {k}, {max_tracked})").alias("top"),
+    )
+    items = sketch.select("total", F.explode("top").alias("t"))
+    return items.filter(F.col("t.count") > F.col("total") * F.lit(support)).select(
+        F.col("t.item").alias("api_repo"), F.col("t.count").cast("bigint").alias("n_estimate")
+    )
 
 
 def latency_outliers(facts: DataFrame, threshold: float = 3.5) -> DataFrame:
