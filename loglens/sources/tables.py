@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CRAWL_LOG = "crawl_log"
@@ -18,19 +17,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
+# Scans with at most this many splits count as small enough to reshuffle.
+SPREAD_MAX_SPLITS = 32
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than cores.
-
-    A table stored as one large row group is read by a single task, and the
-    optimizer would run all per-line parsing and filtering inside that task.
-    Such a scan is repartitioned round-robin and kept (memory, then disk), which
-    both shares the parsing between the cores and lets later jobs over the
-    same table reuse it.  This only happens for inputs smaller than a split per
-    core; a large table is read as is, with filters running in its scan tasks.
+    """Spread a small scan over every core.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    would then also run all of the per-line parsing.  When a scan has fewer
+    splits than cores (and at most ``SPREAD_MAX_SPLITS``), it is repartitioned
+    round-robin so that the cores share the parsing; parsed-field filters stay
+    above the exchange because the fields come from a generator.  Larger scans
+    already have enough splits and are read as they are, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores and splits <= SPREAD_MAX_SPLITS:
+        return df.repartition(cores)
     return df
 
 
