@@ -471,3 +471,8 @@ def repo_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mentioned repository, time from first mention to first successful fetch."""
     lines = _lines(spark, data_dir)
     return requests.repo_fetch_lag(lines, requests.request_facts(lines))
+
+
+def key_quota_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per access key and UTC hour, failures and the drop in remaining quota."""
+    return requests.key_quota_burn(_facts(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import requests as rq
-from loglens.functions.timeparts import utc_day, utc_hour_of_day, seconds_between
+from loglens.functions.timeparts import hour_start, seconds_between, utc_day, utc_hour_of_day
 from loglens.operators.counting import top_k_per_group
 from loglens.operators.joins import join_checked
 from loglens.operators.lines import distinct_lines
@@ -308,3 +308,23 @@ def repo_fetch_lag(lines: DataFrame, facts: DataFrame) -> DataFrame:
         "repo", "first_mention", "first_success",
         seconds_between(F.col("first_success"), F.col("first_mention")).alias("lag_s"),
     )
+
+
+def key_quota_burn(facts: DataFrame) -> DataFrame:
+    """Per access key and UTC hour: failures reporting a remaining quota, the
+    quota at the hour's first and last such failure (ts, log_file, line_no
+    order) and the drop between them, to see how fast a key is exhausted."""
+    rows = facts.filter(
+        (F.col("outcome") == "failure") & F.col("access_key").isNotNull()
+        & F.col("ts").isNotNull() & F.col("remaining").isNotNull()
+    ).withColumn("hour_start", hour_start(F.col("ts")))
+    point = F.struct("ts", "log_file", "line_no", "remaining")
+    per_hour = rows.groupBy("access_key", "hour_start").agg(
+        F.count(F.lit(1)).alias("failures"), F.min(point).alias("first"), F.max(point).alias("last")
+    )
+    return per_hour.select(
+        "access_key", "hour_start", "failures",
+        F.col("first.remaining").alias("first_remaining"),
+        F.col("last.remaining").alias("last_remaining"),
+        (F.col("first.remaining") - F.col("last.remaining")).alias("quota_drop"),
+    )
