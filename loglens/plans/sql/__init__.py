@@ -26,8 +26,6 @@ def statement(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     body = _text(f"{name}.sql").strip()
     with_clause = "WITH RECURSIVE " + ",\n".join(_text(p).strip() for p in _PRELUDES)
-    if body.startswith(","):
-        return f"{with_clause}\n{body}"
     return f"{with_clause}\n{body}"
 
 
