@@ -118,3 +118,14 @@ def test_previous_value_matches_brute_force(spark):
             expected[(key, r[3])] = prev
             prev = r[4]
     assert got == expected
+
+
+def test_checked_join_same_rows_either_way(spark):
+    from loglens.operators.joins import join_checked
+
+    big = spark.createDataFrame([(i % 7, i) for i in range(200)], "k long, v long")
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(5)], "k long, name string")
+    broadcast = join_checked(big, small, "k", "left_semi", max_rows=10)
+    shuffled = join_checked(big, small, "k", "left_semi", max_rows=2)
+    assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(broadcast.collect()) == sorted(shuffled.collect()) == sorted(big.filter("k < 5").collect())
