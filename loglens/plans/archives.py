@@ -9,6 +9,7 @@ from loglens.functions.timeparts import utc_day
 from loglens.operators.lines import distinct_lines
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_raw
 from loglens.sources.archives import archive_lines, archive_status, decode_archives
+from loglens.plans.tables import append_log_table
 from loglens.storage import cut_lineage, save_table
 
 ARCHIVE_LINE_COLUMNS = ("path", "line_no", "raw", "level", "client_id", "stage", "ts")
@@ -38,9 +39,7 @@ def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table:
     if spark.catalog.tableExists(log_table):
         done = spark.table(log_table).select(F.col("log_file").alias("path")).distinct()
         rows = rows.join(done, F.col("log_file") == F.col("path"), "left_anti")
-        rows.write.mode("append").insertInto(log_table)
-    else:
-        save_table(rows, log_table)
+    append_log_table(rows, log_table)
     return lines.select(*ARCHIVE_LINE_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.timeparts import utc_day
 from loglens.operators.lines import distinct_lines
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
 from loglens.plans.messages import malformed_reason
@@ -24,9 +25,38 @@ def log_table_rows(crawl_log: DataFrame) -> DataFrame:
     return distinct_lines(parse_log_lines(crawl_log).select(*LOG_TABLE_COLUMNS))
 
 
+# The stored log table is partitioned by the UTC day of the line time (NULL
+# for lines without one), so time-range reads skip other days.
+LOG_TABLE_PARTITION = "day"
+
+
+def with_log_partition(rows: DataFrame) -> DataFrame:
+    """Typed log rows with the partition column, balanced for writing.
+
+    The rebalance hint lets adaptive execution split a day holding much of the
+    data and merge small ones, so each day gets a few well-sized files.
+    """
+    return rows.withColumn(LOG_TABLE_PARTITION, utc_day(F.col("ts"))).hint("rebalance", LOG_TABLE_PARTITION)
+
+
+def save_log_table(rows: DataFrame, table: str = LOG_TABLE) -> DataFrame:
+    """Replace the typed log table by ``rows``; returns its typed columns."""
+    save_table(with_log_partition(rows), table, partition_by=[LOG_TABLE_PARTITION])
+    return rows.sparkSession.table(table).select(*LOG_TABLE_COLUMNS)
+
+
+def append_log_table(rows: DataFrame, table: str = LOG_TABLE) -> None:
+    """Append typed log rows to the log table (created when missing)."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        with_log_partition(rows).select(*spark.table(table).columns).write.mode("append").insertInto(table)
+    else:
+        save_log_table(rows, table)
+
+
 def load_log_table(spark: SparkSession, crawl_log: DataFrame, table: str = LOG_TABLE) -> DataFrame:
     """Parse, drop redelivered copies and (re)write the typed log table."""
-    return save_table(log_table_rows(crawl_log), table)
+    return save_log_table(log_table_rows(crawl_log), table)
 
 
 def write_compressed_csv(df: DataFrame, path: str) -> None:
@@ -89,5 +119,5 @@ def quarantine_and_load(spark: SparkSession, lines: DataFrame, quarantine_table:
     checked = cut_lineage(distinct_lines(malformed_reason(lines).select(*LOG_TABLE_COLUMNS, "reason")))
     bad = checked.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "raw", "reason")
     good = checked.filter(F.col("reason").isNull()).select(*LOG_TABLE_COLUMNS)
-    save_table(good, log_table)
+    save_log_table(good, log_table)
     return save_table(bad, quarantine_table)
