@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.sources.tables import table_path
@@ -39,3 +39,36 @@ def text_or_empty(column: str = "text") -> Column:
 def text_key(text: Column) -> Column:
     """64-bit hash telling apart the texts of rows that share a doc_id."""
     return F.xxhash64(text)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread_by: list[str]) -> DataFrame:
+    """Join ``rows`` to the one row of ``groups`` with their ``keys``, whatever the skew.
+
+    ``groups`` is a stored table whose column ``size`` counts the rows of each key.
+    Keys holding at least a thousandth of them all, so at most a thousand keys, are
+    broadcast to the rows, which then meet copies of such a group in many tasks,
+    chosen by a hash of ``spread_by``.  Keys must not be null.
+    """
+    copies = 256
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    hot = groups.filter(F.col(size) * 1000 >= total).select(*keys, F.lit(True).alias("_hot"))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread_by), F.lit(copies))).otherwise(0).cast("int")
+    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_hot")
+    last = F.when(F.col(size) * 1000 >= total, copies - 1).otherwise(0)
+    copied = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+    return salted.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def pick_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named by ``chosen(doc_id, text_key)``, columns unchanged.
+
+    Of rows repeated with one doc_id and text the first stays.
+    """
+    keyed = docs.select(
+        F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
+        F.col("doc_id").cast("long").alias("id"),
+        text_key(text_or_empty()).alias("key"),
+    )
+    found = keyed.join(chosen, keyed.id.eqNullSafe(chosen.doc_id) & (keyed.key == chosen.text_key), "left_semi")
+    repeats = Window.partitionBy("id", "key").orderBy("id")
+    return found.withColumn("nth", F.row_number().over(repeats)).filter("nth = 1").select("row.*")
