@@ -17,6 +17,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=3)
 def _splitter(top: int) -> re.Pattern:
     """The byte-level split pattern for texts without characters above ``top``."""
 
@@ -75,6 +77,32 @@ def _splitter(top: int) -> re.Pattern:
     )
 
 
+def _highest(text: str) -> int:
+    """The smallest of three limits that no character of ``text`` exceeds; patterns
+    for fewer characters are faster."""
+    try:
+        text.encode("latin-1")
+        return 0xFF
+    except UnicodeEncodeError:
+        return 0xFFFF if len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text) else sys.maxunicode
+
+
+class _Remembered(dict):
+    """Ids of pieces seen lately; a missing piece is encoded."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.encode(piece)
+        if len(piece) < 64:
+            if len(self) >= MAX_REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encoder and decoder for one vocabulary, with a memory of recent pieces."""
 
@@ -102,7 +130,7 @@ class Encoder:
         self._right: dict[int, list] = {}
         self._left: dict[int, list] = {}
         self._fit: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = _Remembered(self._encode_piece)
 
         self.automaton = ahocorasick.Automaton()
         stable: set[int] = set()
@@ -164,33 +192,23 @@ class Encoder:
         while at:
             ids.append(last[at])
             at -= len(self.token_bytes[last[at]])
-        return np.array(ids[::-1], dtype="<u4").tobytes()
-
-    def _encode_ordinary(self, text: str) -> list[bytes]:
-        top = 0xFFFF if len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text) else sys.maxunicode
-        known, out = self._pieces, []
-        for piece in _splitter(top).findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._encode_piece(piece)
-                if len(known) >= MAX_REMEMBERED:
-                    known.clear()
-                if len(piece) < 64:
-                    known[piece] = ids
-            out.append(ids)
-        return out
+        ids.reverse()
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_ordinary(self, text: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, _splitter(_highest(text)).findall(text)))
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers.  The strings of
         special tokens become those tokens."""
         if self._special_split is None:
-            return b"".join(self._encode_ordinary(text))
+            return self._encode_ordinary(text)
         out = []
         for part in self._special_split.split(text):
             if part in self.specials:
                 out.append(self.specials[part].to_bytes(4, "little"))
             elif part:
-                out.extend(self._encode_ordinary(part))
+                out.append(self._encode_ordinary(part))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -201,7 +219,7 @@ class Encoder:
 _loaded: dict[str, Encoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> Encoder:
+def encoder_for(tokenizer_json: str) -> Encoder:
     """One encoder for each vocabulary and Python worker."""
     key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
     if key not in _loaded:
@@ -209,47 +227,42 @@ def _encoder(tokenizer_json: str) -> Encoder:
     return _loaded[key]
 
 
-def _tokenizer_text(spark: SparkSession, path: str | None):
+def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """Broadcast the tokenizer file at ``path``, or else the default one."""
     with open(path or default_tokenizer(), encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
 
 
 def encode_column(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
     """Token ids of ``text`` as binary, four little-endian bytes each; null gives null."""
-    shared = _tokenizer_text(spark, tokenizer)
+    shared = share_tokenizer(spark, tokenizer)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
+        encoder = encoder_for(shared.value)
         for texts in batches:
             yield texts.map(encoder.encode, na_action="ignore")
 
     return encode(text)
 
 
-def decode_column(spark: SparkSession, ids: Column, tokenizer: str | None = None) -> Column:
-    """Text of token ids in the form of ``encode_column``; null gives null."""
-    shared = _tokenizer_text(spark, tokenizer)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
-        for ids in batches:
-            yield ids.map(encoder.decode, na_action="ignore")
-
-    return decode(ids)
-
-
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``docs`` with its texts as token ids: doc_id, ids, n_tokens and decoded, the
     text that the ids give back.  A null or empty text has no tokens."""
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", encode_column(spark, text_or_empty(), tokenizer).alias("ids"))
-    return encoded.select(
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_for(shared.value)
+        for texts in batches:
+            ids = [encoder.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]}, dtype=object)
+
+    return docs.select("doc_id", both(text_or_empty()).alias("both")).select(
         "doc_id",
-        "ids",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        decode_column(spark, F.col("ids"), tokenizer).alias("decoded"),
+        "both.ids",
+        (F.octet_length("both.ids") / 4).cast("long").alias("n_tokens"),
+        "both.decoded",
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from loglens.llm.bpe import encode_column
+from loglens.llm.bpe import encoder_for, share_tokenizer
 from loglens.llm.staging import read_documents, staged, text_or_empty
 
 SEQUENCE_TOKENS = 2048
@@ -61,41 +61,40 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     16-bit ids and ``doc_ids`` the documents with tokens in the sequence.
     """
 
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, made = TaskContext.get().partitionId(), 0
+        encoder, task, made = encoder_for(shared.value), TaskContext.get().partitionId(), 0
         left, left_ids = np.empty(0, dtype="<u2"), []
 
         def rows(sequences: list, ids: list) -> pd.DataFrame:
-            return pd.DataFrame(
-                {"task": task, "nth": range(made, made + len(ids)), "tokens": sequences, "doc_ids": ids}
-            )
+            return pd.DataFrame({"task": task, "nth": range(made, made + len(ids)), "tokens": sequences, "doc_ids": ids})
 
-        for batch in batches:
+        for batch in (b.iloc[at : at + 500] for b in batches for at in range(0, len(b), 500)):
+            # The stream begins with what the last batch left over.
             parts, ends, owners = [left], [len(left)], [None]
-            for doc_id, ids in zip(batch["doc_id"], batch["ids"]):
-                parts.append(np.append(np.frombuffer(ids, dtype="<u4"), END_TOKEN).astype("<u2"))
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                parts.append(np.append(np.frombuffer(encoder.encode(text), dtype="<u4"), END_TOKEN).astype("<u2"))
                 ends.append(ends[-1] + len(parts[-1]))
-                owners.append(doc_id)
-            stream, ends = np.concatenate(parts), np.array(ends)
+                owners.append(None if pd.isna(doc_id) else int(doc_id))
+            stream, found = np.concatenate(parts), []
+            cuts = range(0, len(stream), length)
+            # Part i covers the tokens from ends[i - 1] up to ends[i].
+            firsts = np.searchsorted(ends, cuts, side="right")
+            lasts = np.searchsorted(ends, [min(at + length, len(stream)) for at in cuts], side="left")
+            for first, last in zip(firsts, lasts):
+                found.append((left_ids if first == 0 else []) + owners[max(first, 1) : last + 1])
             full = len(stream) // length
-            found = []
-            for n in range(full + 1):
-                first = np.searchsorted(ends, n * length, side="right")
-                last = np.searchsorted(ends, min((n + 1) * length, len(stream)), side="left")
-                own = [owners[i] for i in range(max(first, 1), min(last + 1, len(owners)))]
-                found.append(([*left_ids] if n == 0 else []) + [None if pd.isna(o) else int(o) for o in own])
             if full:
                 yield rows([stream[n * length : (n + 1) * length].tobytes() for n in range(full)], found[:full])
                 made += full
-            left, left_ids = stream[full * length :], found[full] if len(stream) > full * length else []
+            left, left_ids = stream[full * length :].copy(), found[full] if len(found) > full else []
         if len(left):
             filled = np.append(left, np.full(length - len(left), END_TOKEN, dtype="<u2"))
             yield rows([filled.tobytes()], [left_ids])
 
-    encoded = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), encode_column(docs.sparkSession, text_or_empty(), tokenizer).alias("ids")
-    )
-    packed = staged(encoded.mapInPandas(pack, "task int, nth long, tokens binary, doc_ids array<long>"), "sequences")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    packed = staged(texts.mapInPandas(pack, "task int, nth long, tokens binary, doc_ids array<long>"), "sequences")
     # One row for each task that packed.
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = packed.groupBy("task").agg(F.count("*").alias("n")).select(
