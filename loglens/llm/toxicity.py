@@ -220,7 +220,6 @@ def learn_terms(sample: DataFrame, most_terms: int = 5000) -> list[str]:
         sample.mapInPandas(_stem_counts, "stem string, contexts long, toxic long, clean long")
         .groupBy("stem")
         .agg(F.expr("least(bit_count(bit_or(contexts)), sum(toxic))").alias("k"), F.sum("clean").alias("clean"))
-        .filter("k >= 3")
     )
     tested = max(counted.count(), 1)
     rows = counted.filter("k > clean").orderBy(F.desc("k"), "stem").limit(most_terms).collect()
