@@ -9,7 +9,7 @@ from loglens.functions.timeparts import utc_day
 from loglens.operators.lines import distinct_lines
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_raw
 from loglens.sources.archives import archive_lines, archive_status, decode_archives
-from loglens.plans.tables import append_log_table
+from loglens.plans.tables import add_log_lines
 from loglens.storage import cut_lineage, save_table
 
 ARCHIVE_LINE_COLUMNS = ("path", "line_no", "raw", "level", "client_id", "stage", "ts")
@@ -26,8 +26,8 @@ def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table:
     """Decode archives by extension and add their lines to the log table.
 
     Archives that do not decode in full are written to the quarantine table
-    with their error.  Lines of an archive whose path already occurs in the log
-    table are not appended again, so a rerun adds nothing.  Returns the parsed
+    with their error.  Lines that the log table already holds are not added
+    again, so a rerun adds nothing.  Returns the parsed
     lines of every decodable archive.
     """
     decoded = cut_lineage(decode_archives(log_archive))
@@ -36,10 +36,7 @@ def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table:
 
     lines = parsed_archive_lines(decoded)
     rows = lines.select(F.col("path").alias("log_file"), *[c for c in LOG_TABLE_COLUMNS if c != "log_file"])
-    if spark.catalog.tableExists(log_table):
-        done = spark.table(log_table).select(F.col("log_file").alias("path")).distinct()
-        rows = rows.join(done, F.col("log_file") == F.col("path"), "left_anti")
-    append_log_table(rows, log_table)
+    add_log_lines(rows, log_table)
     return lines.select(*ARCHIVE_LINE_COLUMNS)
 
 

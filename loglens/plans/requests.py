@@ -200,10 +200,14 @@ def approx_distinct_repos(facts_or_lines: DataFrame, rsd: float = 0.01) -> DataF
     return facts_or_lines.agg(F.approx_count_distinct("api_repo", rsd).cast("double").alias("n_estimate"))
 
 
-def approx_distinct_clients_per_repo(facts: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of different clients per repository."""
+def approx_distinct_clients_per_repo(facts: DataFrame, lg_buckets: int = 12) -> DataFrame:
+    """Estimate of different clients per repository.
+
+    The sketch counts small sets exactly, so repositories with a few clients are
+    right as well; 2 ** ``lg_buckets`` buckets keep large ones within 2-3%.
+    """
     return facts.filter(F.col("api_repo").isNotNull()).groupBy("api_repo").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("clients_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_buckets)).cast("double").alias("clients_estimate")
     )
 
 

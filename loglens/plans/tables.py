@@ -6,6 +6,7 @@ watchlist rows, which are also kept as gzip-compressed CSV with one header.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +15,18 @@ from loglens.operators.lines import distinct_lines
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
 from loglens.plans.messages import malformed_reason
 from loglens.sources.watchlist import WATCHLIST_COLUMNS, parse_watchlist
-from loglens.storage import cut_lineage, save_table
+from loglens.storage import cut_lineage, save_table, table_location
 
 LOG_TABLE = "loggers"
 WATCHLIST_TABLE = "interesting"
 
 
 def log_table_rows(crawl_log: DataFrame) -> DataFrame:
-    """One typed row per distinct (log_file, line_no), blank and junk lines kept."""
-    return distinct_lines(parse_log_lines(crawl_log).select(*LOG_TABLE_COLUMNS))
+    """One typed row per distinct (log_file, line_no), blank and junk lines kept.
+
+    Redelivered copies go before parsing, so the shuffle carries raw lines only.
+    """
+    return parse_log_lines(distinct_lines(crawl_log.select("log_file", "line_no", "line"))).select(*LOG_TABLE_COLUMNS)
 
 
 # The stored log table is partitioned by the UTC day of the line time (NULL
@@ -39,24 +43,41 @@ def with_log_partition(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOG_TABLE_PARTITION, utc_day(F.col("ts"))).hint("rebalance", LOG_TABLE_PARTITION)
 
 
-def save_log_table(rows: DataFrame, table: str = LOG_TABLE) -> DataFrame:
-    """Replace the typed log table by ``rows``; returns its typed columns."""
-    save_table(with_log_partition(rows), table, partition_by=[LOG_TABLE_PARTITION])
-    return rows.sparkSession.table(table).select(*LOG_TABLE_COLUMNS)
+def stored_log_lines(spark: SparkSession, table: str = LOG_TABLE) -> DataFrame | None:
+    """What the log table's folder holds, whether or not this session knows the
+    table; None when nothing is stored yet."""
+    try:
+        return spark.read.parquet(table_location(spark, table))
+    except AnalysisException:
+        return None
 
 
-def append_log_table(rows: DataFrame, table: str = LOG_TABLE) -> None:
-    """Append typed log rows to the log table (created when missing)."""
+def add_log_lines(rows: DataFrame, table: str = LOG_TABLE) -> None:
+    """Add typed log rows whose (log_file, line_no) the log table lacks.
+
+    Every job that fills the table goes through here.  A log line never changes, so
+    files are only ever added: rows of other sources stay, a rerun adds nothing, and
+    readers that hold an older list of files keep working.  The catalog entry is
+    made anew over the folder afterwards.
+    """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(table):
-        with_log_partition(rows).select(*spark.table(table).columns).write.mode("append").insertInto(table)
-    else:
-        save_log_table(rows, table)
+    path = table_location(spark, table)
+    stored = stored_log_lines(spark, table)
+    if stored is not None:
+        rows = rows.join(stored.select("log_file", "line_no"), ["log_file", "line_no"], "left_anti")
+    with_log_partition(rows.select(*LOG_TABLE_COLUMNS)).write.mode("append").partitionBy(LOG_TABLE_PARTITION).parquet(path)
+    if stored_log_lines(spark, table) is not None:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files stay
+        spark.catalog.createTable(table, path=path, source="parquet")
+        spark.catalog.recoverPartitions(table)
 
 
 def load_log_table(spark: SparkSession, crawl_log: DataFrame, table: str = LOG_TABLE) -> DataFrame:
-    """Parse, drop redelivered copies and (re)write the typed log table."""
-    return save_log_table(log_table_rows(crawl_log), table)
+    """Parse the shipped lines without redelivered copies, add them to the log table
+    and return them."""
+    rows = log_table_rows(crawl_log)
+    add_log_lines(rows, table)
+    return rows
 
 
 def write_compressed_csv(df: DataFrame, path: str) -> None:
@@ -119,5 +140,6 @@ def quarantine_and_load(spark: SparkSession, lines: DataFrame, quarantine_table:
     checked = cut_lineage(distinct_lines(malformed_reason(lines).select(*LOG_TABLE_COLUMNS, "reason")))
     bad = checked.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "raw", "reason")
     good = checked.filter(F.col("reason").isNull()).select(*LOG_TABLE_COLUMNS)
-    save_log_table(good, log_table)
-    return save_table(bad, quarantine_table)
+    add_log_lines(good, log_table)
+    save_table(bad, quarantine_table)
+    return bad

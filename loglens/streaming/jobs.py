@@ -170,6 +170,10 @@ def stream_key_exhaustion(spark: SparkSession, source: str, root: str) -> DataFr
 
     run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
     state = read_latest(spark, f"{root}/state")
+    if state is None:
+        return spark.createDataFrame(
+            [], "access_key string, first_zero_ts timestamp, client_id string, log_file string, line_no bigint"
+        )
     return state.select(
         "access_key", F.col("f.ts").alias("first_zero_ts"), F.col("f.client_id").alias("client_id"),
         F.col("f.log_file").alias("log_file"), F.col("f.line_no").alias("line_no"),
@@ -179,20 +183,24 @@ def stream_key_exhaustion(spark: SparkSession, source: str, root: str) -> DataFr
 def stream_watchlist_monitor(spark: SparkSession, source: str, root: str, watchlist_names) -> DataFrame:
     """Hourly failed calls per watched repository name.
 
-    ``watchlist_names`` is called in every batch for the current distinct
-    names, so a refreshed watchlist takes effect without restarting.
+    Every failed call is stored; ``watchlist_names`` gives the current distinct
+    names when the result is read, so a name added later brings its earlier
+    failures without restarting.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fails = request_facts(parse_log_lines(batch)).filter(
             (F.col("outcome") == "failure") & F.col("ts").isNotNull() & F.col("api_repo").isNotNull()
-        ).withColumn("name", repo_name_part(F.col("api_repo")))
-        watched = join_checked(fails, watchlist_names(), "name", "left_semi").select(
-            "log_file", "line_no", "name", hour_start(F.col("ts")).alias("hour_start"),
-            utc_day(F.col("ts")).alias("day"),
         )
-        append_new_facts(watched, batch_id, f"{root}/facts", "day").unpersist()
+        named = fails.select(
+            "log_file", "line_no", repo_name_part(F.col("api_repo")).alias("name"),
+            hour_start(F.col("ts")).alias("hour_start"), utc_day(F.col("ts")).alias("day"),
+        )
+        append_new_facts(named, batch_id, f"{root}/failures", "day").unpersist()
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
-    facts = read_facts(spark, f"{root}/facts")
-    return facts.groupBy("hour_start", "name").agg(F.count(F.lit(1)).alias("failures"))
+    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint-failures")
+    facts = read_facts(spark, f"{root}/failures")
+    if facts is None:
+        return spark.createDataFrame([], "hour_start timestamp, name string, failures bigint")
+    counts = facts.groupBy("hour_start", "name").agg(F.count(F.lit(1)).alias("failures"))
+    return join_checked(counts, watchlist_names(), "name", "left_semi").select("hour_start", "name", "failures")

@@ -88,3 +88,17 @@ def test_templates_match_python_regex(spark):
         expected[key] = expected.get(key, 0) + 1
     got = {(r.stage, r.template): r.n for r in messages.message_templates(lines).collect()}
     assert got == expected
+
+
+def test_clients_of_small_repositories_stay_within_five_percent(spark):
+    # Made-up facts: 3000 repositories with 2 to 20 clients each.
+    from loglens.plans.requests import approx_distinct_clients_per_repo
+
+    facts = spark.sql(
+        "SELECT concat('o/r', r.id) AS api_repo, CAST(r.id * 31 + c AS string) AS client_id, 2 + r.id % 19 AS n "
+        "FROM range(3000) r LATERAL VIEW explode(sequence(1, 2 + r.id % 19)) AS c"
+    )
+    exact = facts.groupBy("api_repo").agg({"n": "max"}).withColumnRenamed("max(n)", "n")
+    both = approx_distinct_clients_per_repo(facts).join(exact, "api_repo")
+    assert both.count() == 3000
+    assert both.filter("abs(clients_estimate - n) > 0.05 * n").count() == 0

@@ -129,3 +129,13 @@ def test_checked_join_same_rows_either_way(spark):
     shuffled = join_checked(big, small, "k", "left_semi", max_rows=2)
     assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(broadcast.collect()) == sorted(shuffled.collect()) == sorted(big.filter("k < 5").collect())
+
+
+def test_long_adverse_chain_is_one_component(spark):
+    # 1 - n - (n-1) - ... - 2: the smallest label would travel one step a round.
+    n = 500
+    path = [1, *range(n, 1, -1)]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src bigint, dst bigint")
+    nodes = spark.range(1, n + 2).select("id")
+    got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {i: 1 for i in range(1, n + 1)} | {n + 1: n + 1}

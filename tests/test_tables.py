@@ -1,27 +1,56 @@
-"""Table-writing jobs: reruns replace, quarantine splits the lines exactly."""
+"""Table-writing jobs: the log table is shared by several jobs and never loses rows."""
 
 from __future__ import annotations
 
 import os
 
 from loglens import jobs
+from loglens.plans import archives, tables
+from loglens.sources.tables import read_crawl_log, read_log_archive
 from tests.conftest import data_root
 
 
-def test_log_table_rerun_replaces(spark):
+def _keys(df):
+    return {(r.log_file, r.line_no) for r in df.select("log_file", "line_no").collect()}
+
+
+def test_log_table_rerun_adds_nothing(spark):
     data_dir = os.path.join(data_root(), "odd")
     lines = jobs.line_count(spark, data_dir).first()["n"]
-    jobs.load_log_table(spark, data_dir)
-    again = jobs.load_log_table(spark, data_dir)
-    assert again.count() == lines
-    assert again.select("log_file", "line_no").distinct().count() == lines
+    log = read_crawl_log(spark, data_dir)
+    tables.load_log_table(spark, log, "loggers_rerun")
+    again = tables.load_log_table(spark, log, "loggers_rerun")
+    assert again.count() == lines == spark.table("loggers_rerun").count()
+    assert len(_keys(again)) == lines
 
 
 def test_quarantine_and_log_table_split_the_lines(spark):
     data_dir = os.path.join(data_root(), "odd")
     lines = jobs.line_count(spark, data_dir).first()["n"]
-    bad = jobs.quarantine_malformed_lines(spark, data_dir)
-    good = spark.table("loggers")
+    bad = tables.quarantine_and_load(spark, tables.parse_log_lines(read_crawl_log(spark, data_dir)), "quarantine_split", "loggers_split")
+    good = spark.table("loggers_split")
     assert bad.count() + good.count() == lines
-    assert bad.join(good, ["log_file", "line_no"]).count() == 0
+    assert not _keys(bad) & _keys(good)
     assert good.filter("level NOT IN ('DEBUG', 'INFO', 'WARN', 'ERROR') OR ts IS NULL").count() == 0
+
+
+def test_jobs_of_two_sessions_share_the_log_table(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    other, table = spark.newSession(), "loggers_shared"
+    log = read_crawl_log(spark, data_dir)
+    live = tables.load_log_table(spark, log, table)
+    held = spark.table(table)  # a reader opened before other jobs add lines
+    n_live = live.count()
+
+    lines = tables.parse_log_lines(read_crawl_log(other, data_dir))
+    tables.quarantine_and_load(other, lines, "quarantine_shared", table)
+    archived = archives.ingest_log_archives(spark, read_log_archive(spark, data_dir), table, "archives_shared")
+    n_archived = archived.count()
+    assert n_archived > 0 and held.count() >= n_live
+
+    # A new process has an empty catalog but finds the stored rows.
+    other.sql(f"DROP TABLE {table}")
+    archives.ingest_log_archives(other, read_log_archive(other, data_dir), table, "archives_shared")
+    tables.load_log_table(spark, log, table)
+    assert spark.table(table).count() == n_live + n_archived
+    assert len(_keys(spark.table(table))) == n_live + n_archived
