@@ -94,16 +94,16 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     text = text_or_empty()
     keyed = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in names]).alias("row"),
-        F.col("doc_id").cast("long").alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
         F.length(text).cast("long").alias("chars"),
         F.sha2(F.regexp_replace(text, SPACE + "+", ""), 256).alias("digest"),
     )
-    groups = text_groups(docs)
-    kept = keyed.join(
-        groups,
-        (keyed.digest == groups.text_sha256) & (keyed.chars == groups.keep_chars) & keyed.id.eqNullSafe(groups.keep_id),
+    groups = text_groups(docs).select(
+        F.col("text_sha256").alias("digest"), F.col("keep_chars").alias("chars"), F.coalesce("keep_id", F.lit(-1)).alias("id")
     )
+    kept = keyed.join(groups, ["digest", "chars", "id"])
     # Rows repeated with one doc_id and text all match; the first of them stays.
+    # The join already brought them together, so the window moves no text.
     repeats = Window.partitionBy("digest", "chars", "id").orderBy("id")
     return kept.withColumn("nth", F.row_number().over(repeats)).filter("nth = 1").select("row.*")
 

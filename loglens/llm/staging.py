@@ -66,9 +66,10 @@ def pick_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     keyed = docs.select(
         F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"),
-        F.col("doc_id").cast("long").alias("id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
         text_key(text_or_empty()).alias("key"),
     )
-    found = keyed.join(chosen, keyed.id.eqNullSafe(chosen.doc_id) & (keyed.key == chosen.text_key), "left_semi")
+    wanted = chosen.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("text_key").alias("key"))
+    found = keyed.join(wanted, ["id", "key"], "left_semi")
     repeats = Window.partitionBy("id", "key").orderBy("id")
     return found.withColumn("nth", F.row_number().over(repeats)).filter("nth = 1").select("row.*")
