@@ -142,6 +142,7 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     numbered = (
         counted.withColumn("stop", F.least(F.col("start") + F.col("n"), "slots"))
         .filter("stop > start")
+        .repartition("source", "shard")  # the slots are made in as many tasks as shards allow
         .withColumn("slot", F.explode(F.sequence("start", F.col("stop") - 1)))
         .withColumn("pass", F.expr("slot div blocks"))
         .withColumn("index", F.expr("slot % blocks"))
@@ -160,7 +161,7 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
 
 
 def mix(
-    docs: DataFrame, block_words: int = 256, shard_slots: int = 65536, seed: int = 17, most_repeats: int = MOST_REPEATS
+    docs: DataFrame, block_words: int = 256, shard_slots: int = 8192, seed: int = 17, most_repeats: int = MOST_REPEATS
 ) -> tuple[DataFrame, DataFrame]:
     """Plan the mixture of all ``docs``: ``(documents, pieces)``.
 
@@ -186,8 +187,10 @@ def mix(
         )
     )
     slots = draw_slots(targets, block_words, shard_slots, seed)
+    # The slots grow with the corpus although they come from a few rows, so the join
+    # must not take them for a small side.
     pieces = (
-        slots.join(parts, slots.source.eqNullSafe(parts.s) & (slots.block == parts.b))
+        slots.hint("merge").join(parts, slots.source.eqNullSafe(parts.s) & (slots.block == parts.b))
         .withColumn("to", F.least("to", F.col("block_start") + F.col("n_words")))
         .filter(F.col("to") > F.col("from"))
         .select(
