@@ -142,7 +142,9 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
     numbered = (
         counted.withColumn("stop", F.least(F.col("start") + F.col("n"), "slots"))
         .filter("stop > start")
-        .repartition("source", "shard")  # the slots are made in as many tasks as shards allow
+        # A few rows make very many slots: a fixed number of tasks, which adaptive
+        # execution does not merge for the size of their input.
+        .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "shard")
         .withColumn("slot", F.explode(F.sequence("start", F.col("stop") - 1)))
         .withColumn("pass", F.expr("slot div blocks"))
         .withColumn("index", F.expr("slot % blocks"))
