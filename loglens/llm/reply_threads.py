@@ -65,21 +65,31 @@ def reply_links(lines: DataFrame) -> DataFrame:
 def conversation_starts(replies: DataFrame) -> DataFrame:
     """Follow replies to their first message: message_id, start, depth.
 
-    ``replies(message_id, reply_to)`` leads from larger to smaller ids.  Every round
-    doubles the distance covered, so a conversation of n replies takes log n rounds.
+    ``replies(thread, message_id, reply_to)`` leads from larger to smaller ids within
+    a thread.  Every round doubles the distance covered, so a conversation of n replies
+    takes log n rounds.  Messages that have arrived are set aside, and a round reads
+    only threads that still hold others: one long thread does not keep all rows busy.
     """
-    paths = cut_lineage(replies.select("message_id", F.col("reply_to").alias("start"), F.lit(1).cast("long").alias("depth")))
+    under_way = cut_lineage(
+        replies.select("thread", "message_id", F.col("reply_to").alias("start"), F.lit(1).cast("long").alias("depth"))
+    )
+    known, arrived = under_way, under_way.limit(0)
     while True:
-        further = paths.select(F.col("message_id").alias("m"), F.col("start").alias("s"), F.col("depth").alias("d"))
-        joined = cut_lineage(
-            paths.join(further, paths.start == further.m, "left").select(
-                "message_id", F.coalesce("s", "start").alias("start"),
-                (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"), F.col("m").isNotNull().alias("moved"),
+        further = known.select(F.col("message_id").alias("m"), F.col("start").alias("s"), F.col("depth").alias("d"))
+        moved = cut_lineage(
+            under_way.join(further, under_way.start == further.m, "left").select(
+                "thread", "message_id", F.coalesce("s", "start").alias("start"),
+                (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"), F.col("m").isNull().alias("at_start"),
             )
         )
-        paths = joined.drop("moved")
-        if joined.filter("moved").isEmpty():
-            return paths
+        at_start = moved.filter("at_start").drop("at_start")
+        arrived = arrived.unionByName(at_start)
+        under_way = moved.filter("not at_start").drop("at_start")
+        if under_way.isEmpty():
+            return arrived.select("message_id", "start", "depth")
+        open_threads = under_way.select(F.col("thread").alias("t")).distinct()
+        settled = arrived.join(open_threads, arrived.thread.eqNullSafe(open_threads.t), "left_semi")
+        known = under_way.unionByName(settled)
 
 
 def reply_ordered_conversations(messages: DataFrame) -> DataFrame:

@@ -232,6 +232,14 @@ def test_replies_are_linked_and_quotes_removed(spark):
     }
 
 
+def test_conversations_of_unequal_length_reach_their_start(spark):
+    replies = [(1, 100 + n, 99 + n) for n in range(1, 38)] + [(2, 1001, 1000), (2, 1002, 1001), (None, 2001, 2000)]
+    got = reply_threads.conversation_starts(spark.createDataFrame(replies, "thread long, message_id long, reply_to long"))
+    assert sorted(map(tuple, got.collect())) == [(100 + n, 100, n) for n in range(1, 38)] + [
+        (1001, 1000, 1), (1002, 1000, 2), (2001, 2000, 1)
+    ]
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     kept = docs
