@@ -10,6 +10,8 @@ its distance from it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ def conversation_starts(replies: DataFrame) -> DataFrame:
     under_way = cut_lineage(
         replies.select("thread", "message_id", F.col("reply_to").alias("start"), F.lit(1).cast("long").alias("depth"))
     )
-    known, arrived = under_way, under_way.limit(0)
+    known, arrived = under_way, []
+    settled = under_way.limit(0)
     while True:
         further = known.select(F.col("message_id").alias("m"), F.col("start").alias("s"), F.col("depth").alias("d"))
         moved = cut_lineage(
@@ -83,12 +86,13 @@ def conversation_starts(replies: DataFrame) -> DataFrame:
             )
         )
         at_start = moved.filter("at_start").drop("at_start")
-        arrived = arrived.unionByName(at_start)
+        arrived.append(at_start)
         under_way = moved.filter("not at_start").drop("at_start")
         if under_way.isEmpty():
-            return arrived.select("message_id", "start", "depth")
+            return reduce(DataFrame.unionByName, arrived).select("message_id", "start", "depth")
         open_threads = under_way.select(F.col("thread").alias("t")).distinct()
-        settled = arrived.join(open_threads, arrived.thread.eqNullSafe(open_threads.t), "left_semi")
+        settled = settled.unionByName(at_start)
+        settled = cut_lineage(settled.join(open_threads, settled.thread.eqNullSafe(open_threads.t), "left_semi"))
         known = under_way.unionByName(settled)
 
 
