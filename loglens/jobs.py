@@ -146,83 +146,86 @@ def documented_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- request analytics
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.request_facts(_lines(spark, data_dir))
+def _facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Request facts with the line key and ``columns``."""
+    return requests.request_facts(_lines(spark, data_dir), columns)
 
 
 def request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per API request outcome line."""
-    return _facts(spark, data_dir)
+    return requests.request_facts(_lines(spark, data_dir))
 
 
 def access_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per access key: failures, clients, IPs, time range and zero-quota failures."""
-    return requests.access_key_report(_facts(spark, data_dir))
+    facts = _facts(spark, data_dir, "outcome", "access_key", "client_id", "ip", "ts", "remaining")
+    return requests.access_key_report(facts)
 
 
 def client_request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: requests, outcomes, failure rate, mean latency, repositories."""
-    return requests.client_request_summary(_facts(spark, data_dir))
+    return requests.client_request_summary(_facts(spark, data_dir, "client_id", "outcome", "latency_ms", "api_repo"))
 
 
 def status_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per status code and text, with key and client spread."""
-    return requests.status_code_breakdown(_facts(spark, data_dir))
+    facts = _facts(spark, data_dir, "outcome", "status_code", "status_text", "access_key", "client_id")
+    return requests.status_code_breakdown(facts)
 
 
 def endpoint_kind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures and median latency per endpoint kind."""
-    return requests.endpoint_kind_stats(_facts(spark, data_dir))
+    return requests.endpoint_kind_stats(_facts(spark, data_dir, "kind", "outcome", "latency_ms"))
 
 
 def top_failing_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten URLs that failed most often."""
-    return requests.top_failing_urls(_facts(spark, data_dir))
+    return requests.top_failing_urls(_facts(spark, data_dir, "outcome", "url", "client_id"))
 
 
 def url_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time from a URL's first failure to its first later success."""
-    return requests.url_recovery(_facts(spark, data_dir))
+    return requests.url_recovery(_facts(spark, data_dir, "url", "ts", "outcome"))
 
 
 def repo_request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requested repository: requests, failures, clients and time range."""
-    return requests.repo_request_stats(_facts(spark, data_dir))
+    return requests.repo_request_stats(_facts(spark, data_dir, "api_repo", "outcome", "client_id", "ts"))
 
 
 def top_repos_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's three most requested repositories."""
-    return requests.top_repos_per_client(_facts(spark, data_dir))
+    return requests.top_repos_per_client(_facts(spark, data_dir, "client_id", "api_repo"))
 
 
 def client_daily_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each client by requests on each UTC day."""
-    return requests.client_daily_rank(_facts(spark, data_dir))
+    return requests.client_daily_rank(_facts(spark, data_dir, "ts", "client_id"))
 
 
 def ip_failure_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per reported IP with keys and clients seen."""
-    return requests.ip_failure_counts(_facts(spark, data_dir))
+    return requests.ip_failure_counts(_facts(spark, data_dir, "outcome", "ip", "access_key", "client_id"))
 
 
 def key_client_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per (access key, client) with the time range."""
-    return requests.key_client_pairs(_facts(spark, data_dir))
+    return requests.key_client_pairs(_facts(spark, data_dir, "outcome", "access_key", "client_id", "ts"))
 
 
 def failure_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request failure rate per UTC hour of day."""
-    return requests.failure_rate_by_hour(_facts(spark, data_dir))
+    return requests.failure_rate_by_hour(_facts(spark, data_dir, "ts", "outcome"))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, the longest run of consecutive failed requests."""
-    return requests.failure_streaks(_facts(spark, data_dir))
+    return requests.failure_streaks(_facts(spark, data_dir, "client_id", "ts", "outcome"))
 
 
 def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful requests with extreme latency for their endpoint kind."""
-    return requests.latency_outliers(_facts(spark, data_dir))
+    return requests.latency_outliers(_facts(spark, data_dir, "kind", "outcome", "latency_ms"))
 
 
 def approx_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,17 +235,17 @@ def approx_distinct_repos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_clients_per_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of different clients per repository."""
-    return requests.approx_distinct_clients_per_repo(_facts(spark, data_dir))
+    return requests.approx_distinct_clients_per_repo(_facts(spark, data_dir, "api_repo", "client_id"))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p95/p99 success latency per endpoint kind."""
-    return requests.approx_latency_quantiles(_facts(spark, data_dir))
+    return requests.approx_latency_quantiles(_facts(spark, data_dir, "kind", "outcome", "latency_ms"))
 
 
 def approx_top_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter repositories of request traffic with counts."""
-    return requests.approx_top_repos(_facts(spark, data_dir))
+    return requests.approx_top_repos(_facts(spark, data_dir, "api_repo"))
 
 
 # ----------------------------------------------------------------- volume over time
@@ -377,13 +380,14 @@ def watchlist_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched repository: mentions, requests, failures and time range."""
     lines = _lines(spark, data_dir)
-    return watchlist.watchlist_activity(lines, requests.request_facts(lines), _watchlist(spark, data_dir))
+    facts = requests.request_facts(lines, ("api_repo", "outcome", "ts"))
+    return watchlist.watchlist_activity(lines, facts, _watchlist(spark, data_dir))
 
 
 def watchlist_language_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed requests of current watched repositories per language."""
     current = watchlist.watchlist_upsert(_watchlist(spark, data_dir))
-    return watchlist.watchlist_language_failures(current, _facts(spark, data_dir))
+    return watchlist.watchlist_language_failures(current, _facts(spark, data_dir, "outcome", "api_repo"))
 
 
 def watchlist_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -447,13 +451,13 @@ def repo_last_seen_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out requests scored with a learned probability of failure."""
-    return models.failure_model(_facts(spark, data_dir))
+    return models.failure_model(_facts(spark, data_dir, "ts", "client_id", "api_repo", "url", "outcome"))
 
 
 def client_behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients grouped by behaviour with unusual ones flagged."""
     lines = _lines(spark, data_dir)
-    return models.client_behavior_clusters(lines, requests.request_facts(lines))
+    return models.client_behavior_clusters(lines, requests.request_facts(lines, ("client_id", "outcome")))
 
 
 def message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,15 +468,15 @@ def message_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_key_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client, access-key switches between consecutive failures."""
-    return requests.client_key_rotation(_facts(spark, data_dir))
+    return requests.client_key_rotation(_facts(spark, data_dir, "outcome", "access_key", "client_id", "ts"))
 
 
 def repo_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per mentioned repository, time from first mention to first successful fetch."""
     lines = _lines(spark, data_dir)
-    return requests.repo_fetch_lag(lines, requests.request_facts(lines))
+    return requests.repo_fetch_lag(lines, requests.request_facts(lines, ("outcome", "api_repo", "ts")))
 
 
 def key_quota_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per access key and UTC hour, failures and the drop in remaining quota."""
-    return requests.key_quota_burn(_facts(spark, data_dir))
+    return requests.key_quota_burn(_facts(spark, data_dir, "outcome", "access_key", "ts", "remaining"))

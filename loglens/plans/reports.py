@@ -2,8 +2,9 @@
 
 Each report has rows (report, rank, key, n): a count gives rank 1 and a NULL
 key, a ranking one row per returned group in order.  Parts are computed one by
-one from a shared, already deduplicated set of lines, and a part that fails is
-logged and left out instead of losing the others.
+one from a shared, already deduplicated set of lines.  A part that fails does not
+lose the others: it is logged and leaves one row without rank and count whose key
+says why.
 """
 
 from __future__ import annotations
@@ -116,7 +117,10 @@ def run_report(spark: SparkSession, lines: DataFrame, parts_of: Callable[[DataFr
                table: str | None) -> DataFrame:
     u = shared_lines(lines)
     try:
-        report, _ = collect_parts(spark, parts_of(u))
+        report, failures = collect_parts(spark, parts_of(u))
+        if failures:
+            missing = [(name, None, f"failed: {reason}", None) for name, reason in failures.items()]
+            report = report.unionByName(spark.createDataFrame(missing, REPORT_SCHEMA))
         if table is None:
             return report
         return write_report(report, table)

@@ -8,6 +8,8 @@ repositories only produce per-partition partial rows in the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from loglens.functions import requests as rq
 from loglens.functions.timeparts import hour_start, seconds_between, utc_day, utc_hour_of_day
 from loglens.operators.counting import top_k_per_group
 from loglens.operators.joins import join_checked
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import LINE_KEY, distinct_lines
 from loglens.operators.sequences import longest_runs, with_previous
 from loglens.storage import cut_lineage
 
@@ -25,27 +27,28 @@ REQUEST_FACT_COLUMNS = (
 )
 
 
-def request_facts(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def request_facts(lines: DataFrame, columns: Sequence[str] = REQUEST_FACT_COLUMNS) -> DataFrame:
     """One row per api_client request line (success or failure), copies removed.
 
-    ``extra`` names further columns of ``lines`` to carry along.
+    Removing copies shuffles every column it is given, so callers name the ones they
+    need besides the line key.  They may also name ``kind`` (the endpoint kind of the
+    URL) and any column of ``lines``.
     """
     message = F.col("message")
+    parts = {
+        "outcome": rq.outcome(message),
+        "url": rq.url(message),
+        "kind": rq.endpoint_kind(rq.url(message)),
+        "status_code": rq.status_code(message),
+        "status_text": rq.status_text(message),
+        "access_key": rq.access_key(message),
+        "ip": rq.ip(message),
+        "remaining": rq.remaining(message),
+        "latency_ms": rq.latency_ms(message),
+    }
     picked = lines.filter((F.col("stage") == "api_client") & rq.outcome(message).isNotNull())
-    facts = picked.select(
-        "log_file", "line_no", "ts", "client_id",
-        rq.outcome(message).alias("outcome"),
-        rq.url(message).alias("url"),
-        "api_repo",
-        rq.status_code(message).alias("status_code"),
-        rq.status_text(message).alias("status_text"),
-        rq.access_key(message).alias("access_key"),
-        rq.ip(message).alias("ip"),
-        rq.remaining(message).alias("remaining"),
-        rq.latency_ms(message).alias("latency_ms"),
-        *extra,
-    )
-    return distinct_lines(facts)
+    names = dict.fromkeys([*LINE_KEY, *columns])
+    return distinct_lines(picked.select(*[parts.get(name, F.col(name)).alias(name) for name in names]))
 
 
 def _is_failure():
@@ -118,6 +121,9 @@ def failure_rate_by_hour(facts: DataFrame) -> DataFrame:
 
 
 def with_endpoint_kind(facts: DataFrame) -> DataFrame:
+    """``facts`` with the endpoint kind of each URL, unless they carry it already."""
+    if "kind" in facts.columns:
+        return facts
     return facts.withColumn("kind", rq.endpoint_kind(F.col("url")))
 
 

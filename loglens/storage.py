@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 STATE_SUBDIR = "loglens"
 # Layout version of stored state; a change of layout starts from fresh state
 # instead of resuming from folders written in an older layout.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def shared_root(spark: SparkSession) -> str:

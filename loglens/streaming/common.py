@@ -28,7 +28,12 @@ from pyspark.sql.types import StructType
 from loglens.operators.lines import LINE_KEY
 
 
-def log_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+# Log files taken by one micro-batch: enough to share the fixed work of a batch
+# (looking up stored keys, merging state), few enough to bound what a restart repeats.
+FILES_PER_BATCH = 256
+
+
+def log_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream of shipped log rows from a Parquet file or folder."""
     path = path.rstrip("/")
     schema = spark.read.parquet(path).schema
@@ -74,7 +79,7 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     query.awaitTermination()
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     try:
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
@@ -95,7 +100,7 @@ def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col:
     try:
         days = [r[0] for r in rows.select(day_col).distinct().collect()]
         new = rows
-        stored = _read_or_none(spark, facts_root)
+        stored = read_or_none(spark, facts_root)
         if stored is not None:
             prior = stored.filter(F.col("batch") < batch_id)
             present = [d for d in days if d is not None]
@@ -113,7 +118,7 @@ def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col:
 
 def read_facts(spark: SparkSession, facts_root: str) -> DataFrame | None:
     """Every stored fact (column ``batch`` dropped)."""
-    stored = _read_or_none(spark, facts_root)
+    stored = read_or_none(spark, facts_root)
     return None if stored is None else stored.drop("batch")
 
 
@@ -127,7 +132,7 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     """Latest stored version under ``root`` (below ``before`` if given); None
     when there is none.  A batch merges into the state left by the batches
     before it, so reading below its own id makes a replayed batch count once."""
-    stored = _read_or_none(spark, root, None if schema is None else schema.add("version", "bigint"))
+    stored = read_or_none(spark, root, None if schema is None else schema.add("version", "bigint"))
     if stored is None:
         return None
     if before is not None:
@@ -136,7 +141,3 @@ def read_latest(spark: SparkSession, root: str, schema: StructType | None = None
     if latest is None:
         return None
     return stored.filter(F.col("version") == latest).drop("version")
-
-
-def read_all_versions(spark: SparkSession, root: str) -> DataFrame | None:
-    return _read_or_none(spark, root)

@@ -16,7 +16,9 @@ from loglens.functions.timeparts import utc_day
 from loglens.operators.parse import parse_log_lines
 from loglens.plans.questions import question_tags, report_from_counts, tag_counts
 from loglens.storage import save_table
-from loglens.streaming.common import append_new_facts, log_stream, read_latest, run_to_end, write_version
+from loglens.streaming.common import (
+    FILES_PER_BATCH, append_new_facts, log_stream, read_latest, run_to_end, write_version,
+)
 
 REPORT_SCHEMA = "report string, rank int, key string, n bigint"
 
@@ -25,7 +27,9 @@ def _arrival_day():
     return F.coalesce(utc_day(F.col("shipped_at")), utc_day(F.col("ts")))
 
 
-def log_report_incremental(spark: SparkSession, source: str, root: str) -> DataFrame:
+def log_report_incremental(
+    spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The eight-question log report, rewritten after every batch.
 
     State is the table of (report, key, n) counts; each batch adds the counts
@@ -45,7 +49,7 @@ def log_report_incremental(spark: SparkSession, source: str, root: str) -> DataF
         write_version(report_from_counts(counts), f"{root}/report", batch_id)
         new.unpersist()
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
+    run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
     report = read_latest(spark, f"{root}/report")
     if report is None:
         empty = spark.createDataFrame([], "report string, key string, n bigint")
@@ -56,7 +60,9 @@ def log_report_incremental(spark: SparkSession, source: str, root: str) -> DataF
 REPO_STATUS_TABLE = "repo_status"
 
 
-def repo_last_seen_merge(spark: SparkSession, source: str, root: str, table: str = REPO_STATUS_TABLE) -> DataFrame:
+def repo_last_seen_merge(
+    spark: SparkSession, source: str, root: str, table: str = REPO_STATUS_TABLE, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Per repository: lines, first and last time seen and the client of its
     latest line, merged batch by batch into ``table``."""
 
@@ -80,7 +86,7 @@ def repo_last_seen_merge(spark: SparkSession, source: str, root: str, table: str
         write_version(merged, f"{root}/state", batch_id)
         new.unpersist()
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
+    run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
     state = read_latest(spark, f"{root}/state")
     if state is None:
         return spark.createDataFrame(

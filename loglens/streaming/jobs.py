@@ -10,9 +10,7 @@ crash replaces what it wrote before.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.functions.envelope import repo_name_part
@@ -20,8 +18,9 @@ from loglens.functions.timeparts import hour_start, utc_day
 from loglens.operators.joins import join_checked
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
 from loglens.plans.requests import request_facts
+from loglens.storage import cut_lineage
 from loglens.streaming.common import (
-    append_new_facts, log_stream, read_facts, read_latest, run_to_end, write_version,
+    FILES_PER_BATCH, append_new_facts, log_stream, read_facts, read_latest, read_or_none, run_to_end, write_version,
 )
 
 INGEST_COLUMNS = (
@@ -44,7 +43,9 @@ def _on_time():
 
 # ---------------------------------------------------------------- ingest
 
-def stream_log_ingest(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_log_ingest(
+    spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Append each shipped line once to the typed log table at ``root``/table.
 
     Late lines and lines without a shipping time are kept.
@@ -56,108 +57,102 @@ def stream_log_ingest(spark: SparkSession, source: str, root: str) -> DataFrame:
         new = append_new_facts(rows.drop("shipped_at"), batch_id, table, "day")
         new.unpersist()
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
+    run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
     return read_facts(spark, table).select(*INGEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- event-time windows
 
 def _windowed_counts(facts: DataFrame, minutes: int, keys: list[str]) -> DataFrame:
-    return facts.groupBy("window_start", *keys).agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "window_end", F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")
+    counts = facts.groupBy("window_start", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max("shipped_at").alias("last_shipped")
     )
+    return counts.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES"))
 
 
-def _emit_final_windows(spark: SparkSession, root: str, batch_id: int, new: DataFrame, minutes: int,
-                        keys: list[str], having=None) -> None:
-    """Write the windows that can no longer change, each once.
+def _emit_final_windows(counts: DataFrame, root: str, keys: list[str], having: Column) -> None:
+    """Append the windows that can no longer change to ``root``/emitted, each once.
 
-    Lines count only when shipped within the hour, so once lines arrive in
-    shipping order a window is final when a line shipped more than an hour
-    after the window's end has been seen.  (The returned result is exact for
-    any arrival order; only the early emission relies on it.)  The
-    latest shipping time and the cut already emitted are versioned with the
-    batch, so a replayed batch emits the same windows again in place.
+    Lines count only when shipped within the hour, so a window is final when a line
+    shipped more than an hour after its end has been taken.  This runs when all waiting
+    files are stored, so their order does not matter; windows emitted by an earlier run
+    are left out, whatever their time.
     """
-    progress = read_latest(spark, f"{root}/progress", before=batch_id)
-    prev = progress.first() if progress is not None else None
-    prev_cut = prev["cut"] if prev is not None else None
-    seen = [prev["max_shipped"] if prev is not None else None, new.agg(F.max("shipped_at")).first()[0]]
-    max_shipped = max([t for t in seen if t is not None], default=None)
-    if max_shipped is None:
+    latest = counts.agg(F.max(F.unix_micros("last_shipped"))).first()[0]
+    if latest is None:
         return
-    cut = max_shipped - timedelta(seconds=LATE_LIMIT_S)
-    if prev_cut is None or cut > prev_cut:
-        facts = read_facts(spark, f"{root}/facts")
-        ready = _windowed_counts(facts, minutes, keys).filter(F.col("window_end") <= F.lit(cut))
-        if prev_cut is not None:
-            ready = ready.filter(F.col("window_end") > F.lit(prev_cut))
-        if having is not None:
-            ready = ready.filter(having)
-        write_version(ready, f"{root}/emitted", batch_id)
-    else:
-        cut = prev_cut
-    progress_row = spark.createDataFrame([(max_shipped, cut)], "max_shipped timestamp, cut timestamp")
-    write_version(progress_row, f"{root}/progress", batch_id)
+    closed = F.unix_micros("window_end") <= latest - LATE_LIMIT_S * 1_000_000
+    final = counts.filter(closed & having).drop("last_shipped")
+    emitted = read_or_none(counts.sparkSession, f"{root}/emitted")
+    if emitted is not None:
+        same = [final[k].eqNullSafe(emitted[k]) for k in ("window_start", *keys)]
+        final = final.join(emitted, same, "left_anti")
+    final.write.mode("append").parquet(f"{root}/emitted")
 
 
 def _windowed_stream(spark: SparkSession, source: str, root: str, minutes: int, keys: list[str],
-                     select_facts, having=None) -> DataFrame:
-    """Run a windowed count stream; returns the counts over every line taken.
-
-    Windows still open when the input is exhausted are those after the last
-    emitted cut; the returned result includes them.
-    """
+                     select_facts, files_per_batch: int, having: Column | None = None) -> DataFrame:
+    """Run a windowed count stream; returns the counts over every line taken,
+    windows that are still open included."""
+    having = F.lit(True) if having is None else having
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         facts = select_facts(batch).withColumn(
             "window_start", F.window("ts", f"{minutes} minutes").start
         ).withColumn("day", utc_day(F.col("ts")))
-        new = append_new_facts(facts, batch_id, f"{root}/facts", "day")
-        _emit_final_windows(spark, root, batch_id, new, minutes, keys, having)
-        new.unpersist()
+        append_new_facts(facts, batch_id, f"{root}/facts", "day")
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
+    run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
     facts = read_facts(spark, f"{root}/facts")
     if facts is None:
         key_cols = ", ".join(f"{k} string" for k in keys)
         return spark.createDataFrame([], f"window_start timestamp, {key_cols}, n bigint, window_end timestamp")
-    counts = _windowed_counts(facts, minutes, keys)
-    return counts if having is None else counts.filter(having)
+    counts = cut_lineage(_windowed_counts(facts, minutes, keys))
+    _emit_final_windows(counts, root, keys, having)
+    return counts.filter(having)
 
 
-def stream_level_windows(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_level_windows(
+    spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Ten-minute event-time counts per level; lines shipped over an hour late dropped."""
 
     def select_facts(batch: DataFrame) -> DataFrame:
         return parse_log_lines(batch).filter(_on_time()).select("log_file", "line_no", "ts", "shipped_at", "level")
 
-    out = _windowed_stream(spark, source, root, 10, ["level"], select_facts)
+    out = _windowed_stream(spark, source, root, 10, ["level"], select_facts, files_per_batch)
     return out.select("window_start", "window_end", "level", "n")
 
 
-def stream_failure_alerts(spark: SparkSession, source: str, root: str, k: int = 5) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, source: str, root: str, k: int = 5, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Clients with at least ``k`` failed requests in a five-minute window."""
 
     def select_facts(batch: DataFrame) -> DataFrame:
-        facts = request_facts(parse_log_lines(batch), extra=("shipped_at",))
+        facts = request_facts(parse_log_lines(batch), ("ts", "client_id", "outcome", "shipped_at"))
         return facts.filter((F.col("outcome") == "failure") & _on_time()).select(
             "log_file", "line_no", "ts", "shipped_at", "client_id"
         )
 
-    out = _windowed_stream(spark, source, root, 5, ["client_id"], select_facts, having=F.col("n") >= k)
+    out = _windowed_stream(
+        spark, source, root, 5, ["client_id"], select_facts, files_per_batch, having=F.col("n") >= k
+    )
     return out.select("window_start", "window_end", "client_id", F.col("n").alias("failures"))
 
 
 # ---------------------------------------------------------------- keyed state
 
-def stream_key_exhaustion(spark: SparkSession, source: str, root: str) -> DataFrame:
+def stream_key_exhaustion(
+    spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Per access key, its first failure with zero remaining quota (by ts,
     log_file, line_no).  The per-key minimum is merged into versioned state
     after each batch; late lines are kept."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fails = request_facts(parse_log_lines(batch)).filter(
+        facts = request_facts(parse_log_lines(batch), ("ts", "client_id", "outcome", "access_key", "remaining"))
+        fails = facts.filter(
             (F.col("outcome") == "failure") & F.col("access_key").isNotNull()
             & (F.col("remaining") == 0) & F.col("ts").isNotNull()
         ).select("log_file", "line_no", "ts", "access_key", "client_id").withColumn("day", utc_day(F.col("ts")))
@@ -168,7 +163,7 @@ def stream_key_exhaustion(spark: SparkSession, source: str, root: str) -> DataFr
         write_version(merged, f"{root}/state", batch_id)
         new.unpersist()
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint")
+    run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
     state = read_latest(spark, f"{root}/state")
     if state is None:
         return spark.createDataFrame(
@@ -180,7 +175,9 @@ def stream_key_exhaustion(spark: SparkSession, source: str, root: str) -> DataFr
     )
 
 
-def stream_watchlist_monitor(spark: SparkSession, source: str, root: str, watchlist_names) -> DataFrame:
+def stream_watchlist_monitor(
+    spark: SparkSession, source: str, root: str, watchlist_names, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Hourly failed calls per watched repository name.
 
     Every failed call is stored; ``watchlist_names`` gives the current distinct
@@ -189,7 +186,7 @@ def stream_watchlist_monitor(spark: SparkSession, source: str, root: str, watchl
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fails = request_facts(parse_log_lines(batch)).filter(
+        fails = request_facts(parse_log_lines(batch), ("ts", "outcome", "api_repo")).filter(
             (F.col("outcome") == "failure") & F.col("ts").isNotNull() & F.col("api_repo").isNotNull()
         )
         named = fails.select(
@@ -198,7 +195,7 @@ def stream_watchlist_monitor(spark: SparkSession, source: str, root: str, watchl
         )
         append_new_facts(named, batch_id, f"{root}/failures", "day").unpersist()
 
-    run_to_end(log_stream(spark, source), handle, f"{root}/checkpoint-failures")
+    run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint-failures")
     facts = read_facts(spark, f"{root}/failures")
     if facts is None:
         return spark.createDataFrame([], "hour_start timestamp, name string, failures bigint")

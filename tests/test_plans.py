@@ -47,3 +47,11 @@ def test_group_limits_are_partial_before_shuffle(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_copies_are_removed_on_the_needed_columns_only(spark, data_dir):
+    plan = jobs.failure_rate_by_hour(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [log_file" in line]
+    assert len(grouped) == 1
+    keys = grouped[0].split("Aggregate [")[1].split("]")[0]
+    assert {k.split("#")[0].strip() for k in keys.split(",")} == {"log_file", "line_no", "ts", "outcome"}

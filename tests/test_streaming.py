@@ -70,9 +70,9 @@ def test_ingest_equals_batch_across_restart(spark, split_log, sf0001):
 
     arrive(0)
     arrive(1)
-    stream_jobs.stream_log_ingest(spark, live, root)  # stopped here
+    stream_jobs.stream_log_ingest(spark, live, root, files_per_batch=1)  # stopped here
     arrive(2)
-    got = stream_jobs.stream_log_ingest(spark, live, root)
+    got = stream_jobs.stream_log_ingest(spark, live, root, files_per_batch=1)
     assert_same_rows(got, sf0001, sql.statement("stream_log_ingest"))
 
 
@@ -93,7 +93,7 @@ def test_incremental_report_equals_batch_report(spark, split_log, sf0001):
     base, folder, src = split_log
     staged = _stage(base, folder, 3)
     root = tempfile.mkdtemp(prefix="loglens-incr-")
-    got = incremental.log_report_incremental(spark, staged, root)
+    got = incremental.log_report_incremental(spark, staged, root, files_per_batch=1)
     assert_same_rows(got, sf0001, sql.statement("log_report"))
 
 
@@ -101,7 +101,7 @@ def test_repo_status_equals_batch(spark, split_log, sf0001):
     base, folder, src = split_log
     staged = _stage(base, folder, 3)
     root = tempfile.mkdtemp(prefix="loglens-repo-")
-    got = incremental.repo_last_seen_merge(spark, staged, root, table="repo_status_test")
+    got = incremental.repo_last_seen_merge(spark, staged, root, table="repo_status_test", files_per_batch=1)
     lines = parse_log_lines(src).dropDuplicates(["log_file", "line_no"])
     repo = F.coalesce("api_repo", "repo_mention")
     r = lines.filter(repo.isNotNull()).withColumn("repo", repo)
@@ -119,7 +119,7 @@ def test_windowed_and_keyed_streams_equal_single_run(spark, split_log, sf0001, n
     base, folder, src = split_log
     staged = _stage(base, folder, 3)
     root = tempfile.mkdtemp(prefix=f"loglens-{name}-")
-    got = getattr(stream_jobs, name)(spark, staged, root)
+    got = getattr(stream_jobs, name)(spark, staged, root, files_per_batch=1)
     assert_same_rows(got, sf0001, sql.statement(name))
 
 
@@ -128,7 +128,7 @@ def test_watchlist_monitor_uses_current_watchlist(spark, split_log, sf0001):
     staged = _stage(base, folder, 3)
     root = tempfile.mkdtemp(prefix="loglens-monitor-")
     wl = parse_watchlist(spark.read.parquet(os.path.join(sf0001, "watchlist_csv.parquet")))
-    got = stream_jobs.stream_watchlist_monitor(spark, staged, root, lambda: q.watched_names(wl))
+    got = stream_jobs.stream_watchlist_monitor(spark, staged, root, lambda: q.watched_names(wl), files_per_batch=1)
     assert_same_rows(got, sf0001, sql.statement("stream_watchlist_monitor"))
 
 
@@ -140,9 +140,11 @@ def test_batch_replayed_after_crash_counts_once(spark, split_log, job):
     staged = _stage(base, folder, 3)
     root = tempfile.mkdtemp(prefix=f"loglens-crash-{job}-")
     run = {
-        "log_report_incremental": lambda: incremental.log_report_incremental(spark, staged, root),
-        "repo_last_seen_merge": lambda: incremental.repo_last_seen_merge(spark, staged, root, table="repo_status_crash"),
-        "stream_key_exhaustion": lambda: stream_jobs.stream_key_exhaustion(spark, staged, root),
+        "log_report_incremental": lambda: incremental.log_report_incremental(spark, staged, root, files_per_batch=1),
+        "repo_last_seen_merge": lambda: incremental.repo_last_seen_merge(
+            spark, staged, root, table="repo_status_crash", files_per_batch=1
+        ),
+        "stream_key_exhaustion": lambda: stream_jobs.stream_key_exhaustion(spark, staged, root, files_per_batch=1),
     }[job]
     first = run()
     cols = first.columns
@@ -157,29 +159,23 @@ def test_batch_replayed_after_crash_counts_once(spark, split_log, job):
 
 
 def test_final_windows_are_emitted_once(spark, split_log):
-    """With lines arriving in shipping order, emitted windows are final counts,
-    each written once, and all of them belong to the final result."""
+    """Files arrive latest first and over two runs: every closed window is emitted
+    once, with its final count."""
     base, folder, src = split_log
-    shipped = os.path.join(base, "by_shipping")
-    ordered = src.withColumn("s", F.unix_seconds("shipped_at"))
-    lo, hi = ordered.agg(F.min("s"), F.max("s")).first()
-    step = (hi - lo) // 3 + 1
-    for k in range(3):
-        part = ordered.filter((F.col("s") >= lo + k * step) & (F.col("s") < lo + (k + 1) * step)).drop("s")
-        part.coalesce(1).write.parquet(os.path.join(shipped, f"b{k}"))
-    staged = os.path.join(base, "by_shipping_staged")
-    os.makedirs(staged)
-    for k in range(3):
-        d = os.path.join(shipped, f"b{k}")
-        for name in os.listdir(d):
-            if name.endswith(".parquet"):
-                shutil.copy(os.path.join(d, name), os.path.join(staged, f"b{k}-{name}"))
-    root = tempfile.mkdtemp(prefix="loglens-emit-")
-    final = stream_jobs.stream_level_windows(spark, staged, root)
-    emitted = spark.read.parquet(os.path.join(root, "emitted"))
-    keys = emitted.select("window_start", "level")
-    assert keys.count() == keys.distinct().count()
-    assert emitted.count() > 0
-    final_rows = {(r.window_start, r.level): r.n for r in final.collect()}
-    for r in emitted.collect():
-        assert final_rows[(r.window_start, r.level)] == r.n
+    live, root = os.path.join(base, "latest_first"), tempfile.mkdtemp(prefix="loglens-emit-")
+    # Cut at full hours of the line time, so that no window is split between the runs.
+    timed = parse_log_lines(src).filter("ts is not null").select("log_file", "line_no", F.unix_seconds("ts").alias("s"))
+    lo, hi = timed.agg(F.min("s"), F.max("s")).first()
+    step = (hi - lo) // 10800 * 3600
+    part = F.least(F.floor((F.col("s") - lo // 3600 * 3600) / step), F.lit(2))
+    parts = src.join(timed.select("log_file", "line_no", part.alias("part")).distinct(), ["log_file", "line_no"])
+    for run in ([2, 1], [0]):
+        for k in run:
+            parts.filter(F.col("part") == k).drop("part").coalesce(1).write.mode("append").parquet(live)
+        final = stream_jobs.stream_level_windows(spark, live, root, files_per_batch=1)
+    emitted = [tuple(r) for r in spark.read.parquet(f"{root}/emitted").select("window_start", "level", "n").collect()]
+    latest = parse_log_lines(src).filter(
+        "ts is not null and unix_micros(shipped_at) - unix_micros(ts) <= 3600000000"
+    ).agg(F.max(F.unix_micros("shipped_at"))).first()[0]
+    closed = final.filter(F.unix_micros("window_end") <= latest - 3_600_000_000).select("window_start", "level", "n")
+    assert sorted(emitted) == sorted(tuple(r) for r in closed.collect()) != []
