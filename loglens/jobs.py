@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
-from loglens.plans import archives, messages, models, reports, requests, tables, timeline, watchlist
+from loglens.plans import (
+    archives, messages, models, recrawl, release, reports, requests, tables, timeline, traces, watchlist,
+)
 from loglens.sources.archives import decode_archives
 from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
 from loglens.sources.watchlist import parse_watchlist
-from loglens.storage import state_dir
+from loglens.storage import save_table, state_dir
 from loglens.streaming import incremental
 from loglens.streaming import jobs as stream_jobs
 
@@ -130,18 +132,12 @@ def log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three watchlist questions as one labelled table `watchlist_report`."""
-    wl = _watchlist(spark, data_dir)
-    return reports.run_report(
-        spark, _lines(spark, data_dir), lambda u: reports.watchlist_report_parts(u, wl), "watchlist_report"
-    )
+    return reports.run_watchlist_report(_lines(spark, data_dir), _watchlist(spark, data_dir), "watchlist_report")
 
 
 def documented_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four questions as worded, as one labelled table `documented_report`."""
-    wl = _watchlist(spark, data_dir)
-    return reports.run_report(
-        spark, _lines(spark, data_dir), lambda u: reports.documented_report_parts(u, wl), "documented_report"
-    )
+    return reports.run_documented_report(_lines(spark, data_dir), _watchlist(spark, data_dir), "documented_report")
 
 
 # ----------------------------------------------------------------- request analytics
@@ -480,3 +476,33 @@ def repo_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_quota_burn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per access key and UTC hour, failures and the drop in remaining quota."""
     return requests.key_quota_burn(_facts(spark, data_dir, "outcome", "access_key", "ts", "remaining"))
+
+
+# ----------------------------------------------------------------- crawl upkeep
+
+def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """URLs and events that failed and were not obtained since, as table `recrawl_queue`."""
+    archived = archives.parsed_archive_lines(decode_archives(read_log_archive(spark, data_dir)))
+    return save_table(recrawl.recrawl_queue(_lines(spark, data_dir), archived), "recrawl_queue")
+
+
+def repeat_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client, successful requests for a URL already fetched within the past day."""
+    return requests.repeat_fetches(_facts(spark, data_dir, "ts", "client_id", "outcome", "url", "latency_ms"))
+
+
+def stack_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack traces in one piece, each with the log record it continues."""
+    return traces.stack_traces(_lines(spark, data_dir))
+
+
+def log_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with pseudonymous keys and masked addresses, written as gzip text files."""
+    path = state_dir(spark, "log_release", table_path(data_dir, "crawl_log"))
+    return release.publish_log(_lines(spark, data_dir), path)
+
+
+def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each watched repository, as table `interesting_history`."""
+    root = state_dir(spark, "watchlist_history", table_path(data_dir, "watchlist_csv"))
+    return watchlist.store_history(spark, _watchlist(spark, data_dir), root)

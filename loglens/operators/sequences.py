@@ -31,8 +31,10 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_second
     key, session_start, session_end, n_lines.
     """
     gap_micros = gap_seconds * 1_000_000
+    # Rows of one instant share a session, so a busy key has one row per instant.
     # Read three times below: materialize once in the shared checkpoint folder.
-    rows = cut_lineage(df.select(key, ts).withColumn("bucket", _bucket(ts, bucket_seconds)))
+    instants = df.groupBy(key, ts).agg(F.count(F.lit(1)).alias("n"))
+    rows = cut_lineage(instants.withColumn("bucket", _bucket(ts, bucket_seconds)))
 
     # Last time of the previous non-empty bucket of the same key.
     span = rows.groupBy(key, "bucket").agg(F.max(ts).alias("hi"))
@@ -58,7 +60,7 @@ def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_second
         "session_start", F.coalesce("local_start", "carried")
     )
     return labelled.groupBy(key, "session_start").agg(
-        F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("n_lines")
+        F.max(ts).alias("session_end"), F.sum("n").alias("n_lines")
     )
 
 
@@ -100,25 +102,27 @@ def longest_runs(df: DataFrame, key: str, order: list[str], flag: str, bucket_se
     )
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], value: str, prev_name: str = "previous",
+def with_previous(df: DataFrame, key: str | list[str], order: list[str], value: str, prev_name: str = "previous",
                   bucket_seconds: int = 3600) -> DataFrame:
-    """Adds ``prev_name``: ``value`` of the previous row of the same ``key`` in
-    ``order`` (whose first column is a timestamp); NULL for a key's first row.
+    """Adds ``prev_name``: ``value`` of the previous row of the same ``key`` (one
+    column or several, not NULL) in ``order`` (whose first column is a timestamp);
+    NULL for a key's first row.
 
     Rows are ordered per (key, hour); the first row of an hour takes the last
     value of the key's previous non-empty hour from a per-hour summary.
     """
     ts = order[0]
+    keys = [key] if isinstance(key, str) else list(key)
     rows = df.withColumn("bucket", _bucket(ts, bucket_seconds))
-    in_bucket = Window.partitionBy(key, "bucket").orderBy(*order)
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy(*order)
     local = rows.withColumn("_lag", F.lag(value).over(in_bucket)).withColumn(
         "_first", F.row_number().over(in_bucket) == 1
     )
-    last = rows.groupBy(key, "bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    last = rows.groupBy(*keys, "bucket").agg(F.max_by(value, F.struct(*order)).alias("_last"))
     carried = last.withColumn(
-        "_carried", F.lag("_last").over(Window.partitionBy(key).orderBy("bucket"))
-    ).select(key, "bucket", "_carried")
-    joined = local.join(carried, [key, "bucket"])
+        "_carried", F.lag("_last").over(Window.partitionBy(*keys).orderBy("bucket"))
+    ).select(*keys, "bucket", "_carried")
+    joined = local.join(carried, [*keys, "bucket"])
     return joined.withColumn(prev_name, F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_lag"))).drop(
         "_lag", "_first", "_carried", "bucket"
     )

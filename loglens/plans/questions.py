@@ -105,8 +105,17 @@ def top_failing_keys(lines: DataFrame, k: int = 1, unique_lines: bool = False) -
     return top_k(count_lines_by(picked, ["access_key"], unique_lines), "access_key", k)
 
 
-def _msg_cut(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.col("n_fields") >= 5).withColumn("msg_cut", F.substring_index(F.col("msg"), ",", 1))
+def _msg_cut():
+    """msg up to its first comma, on lines of five or more fields."""
+    return F.when(F.col("n_fields") >= 5, F.substring_index(F.col("msg"), ",", 1))
+
+
+def _is_outcome(msg_cut):
+    return (msg_cut.contains("https") & msg_cut.contains("Successful")) | msg_cut.contains("Failed")
+
+
+def _is_failed_call(msg_cut):
+    return msg_cut.contains("https") & msg_cut.startswith("Failed")
 
 
 def _join_name(msg_cut):
@@ -127,40 +136,39 @@ def _names_listed(watchlist: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_per_name(join_side: DataFrame, watchlist: DataFrame, unique_lines: bool) -> DataFrame:
-    """(line, watchlist row) pairs per name, without building the pairs.
+def pairs_per_name(per_name: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """(line, watchlist row) pairs per name from line counts (key, n), without
+    building the pairs.
 
-    Lines are counted per join name and rows per name on each side first; the
-    join then meets one row per name from each side and multiplies, so a name
-    listed many times or a hot repository never fans out.
+    Each side has one row per name, whose counts are multiplied, so a name listed
+    many times or a hot repository never fans out.
     """
-    per_name = count_lines_by(join_side.filter(F.col("join_name").isNotNull()), ["join_name"],
-                              unique_lines, name="lines")
     listed = _names_listed(watchlist)
-    return per_name.join(listed, per_name["join_name"] == listed["name"], "inner").select(
-        "name", (F.col("lines") * F.col("listed")).alias("n")
+    return per_name.join(listed, per_name["key"] == listed["name"], "inner").select(
+        "name", (F.col("n") * F.col("listed")).alias("n")
     )
 
 
+def total(counts: DataFrame) -> DataFrame:
+    """One row with the sum of ``n``; 0 for empty input."""
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+
+
+def _lines_per_join_name(lines: DataFrame, picks, unique_lines: bool) -> DataFrame:
+    cut = lines.filter(picks(_msg_cut())).withColumn("key", _join_name(_msg_cut()))
+    return count_lines_by(cut.filter(F.col("key").isNotNull()), ["key"], unique_lines)
+
+
 def watchlist_match_count(lines: DataFrame, watchlist: DataFrame, unique_lines: bool = False) -> DataFrame:
     """Pairs of request-outcome lines and watchlist rows sharing the bare name."""
-    cut = _msg_cut(lines)
-    msg_cut = F.col("msg_cut")
-    outcome = (msg_cut.contains("https") & msg_cut.contains("Successful")) | msg_cut.contains("Failed")
-    side = cut.filter(outcome).withColumn("join_name", _join_name(msg_cut))
-    pairs = _pairs_per_name(side, watchlist, unique_lines)
-    return pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+    return total(pairs_per_name(_lines_per_join_name(lines, _is_outcome, unique_lines), watchlist))
 
 
 def top_failing_watchlist_names(lines: DataFrame, watchlist: DataFrame, k: int = 3,
                                 unique_lines: bool = False) -> DataFrame:
     """Names with the most failed https calls times their watchlist rows."""
-    cut = _msg_cut(lines)
-    msg_cut = F.col("msg_cut")
-    side = cut.filter(msg_cut.contains("https") & msg_cut.startswith("Failed")).withColumn(
-        "join_name", _join_name(msg_cut)
-    )
-    return top_k(_pairs_per_name(side, watchlist, unique_lines), "name", k)
+    per_name = _lines_per_join_name(lines, _is_failed_call, unique_lines)
+    return top_k(pairs_per_name(per_name, watchlist), "name", k)
 
 
 # ---------------------------------------------------------------- as the questions are worded
@@ -189,28 +197,32 @@ def watchlist_record_count(lines: DataFrame, watchlist: DataFrame, unique_lines:
     """
     repo = F.coalesce(F.col("api_repo"), F.col("repo_mention"))
     picked = lines.filter(repo.isNotNull()).withColumn("name", repo_name_part(repo))
-    per_name = count_lines_by(picked, ["name"], unique_lines)
-    matched = per_name.join(watched_names(watchlist), "name", "left_semi")
-    return matched.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+    return total(count_lines_by(picked, ["name"], unique_lines).join(watched_names(watchlist), "name", "left_semi"))
 
 
 def top_failing_watchlist_repos(lines: DataFrame, watchlist: DataFrame, k: int = 3,
                                 unique_lines: bool = False) -> DataFrame:
     """owner/name repositories with a watched name and the most failed calls."""
-    picked = lines.filter(
+    per_repo = count_lines_by(lines.filter(_is_failed_repo_call()), ["api_repo"], unique_lines)
+    return top_k(on_watchlist(per_repo, watchlist), "api_repo", k)
+
+
+def _is_failed_repo_call():
+    return (
         (F.col("n_fields") >= 5)
         & (F.col("stage") == "api_client")
         & F.col("msg").contains("Failed")
         & F.col("api_repo").isNotNull()
     )
-    per_repo = count_lines_by(picked, ["api_repo"], unique_lines).withColumn(
-        "name", repo_name_part(F.col("api_repo"))
-    )
-    matched = per_repo.join(watched_names(watchlist), "name", "left_semi").select("api_repo", "n")
-    return top_k(matched, "api_repo", k)
 
 
-# ---------------------------------------------------------------- all eight log questions in one pass
+def on_watchlist(per_repo: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The counts (api_repo, n) of repositories whose bare name is watched."""
+    named = per_repo.withColumn("name", repo_name_part(F.col("api_repo")))
+    return named.join(watched_names(watchlist), "name", "left_semi").select("api_repo", "n")
+
+
+# ---------------------------------------------------------------- all questions of a report in one pass
 
 COUNT_QUESTIONS = ("line_count", "warning_count", "root_request_count")
 RANKED_QUESTIONS = {
@@ -218,13 +230,12 @@ RANKED_QUESTIONS = {
 }
 
 
-def question_tags(lines: DataFrame) -> DataFrame:
-    """Adds ``tags``: the (report, key) groups each line counts towards in the
-    eight log questions, so all of them can be counted by one aggregation."""
+def log_rules() -> list[tuple]:
+    """(question, lines that count, key) of the eight log questions."""
     n, stage, msg = F.col("n_fields"), F.col("stage"), F.col("msg")
     api = (n >= 5) & (stage == "api_client")
     hour = hour_text(F.col("ts_text"))
-    rules = [
+    return [
         ("line_count", F.lit(True), F.lit(None).cast("string")),
         ("warning_count", F.col("level").contains("WARN"), F.lit(None).cast("string")),
         ("root_request_count",
@@ -238,9 +249,35 @@ def question_tags(lines: DataFrame) -> DataFrame:
          & F.col("access_key").isNotNull(),
          F.col("access_key")),
     ]
+
+
+def watchlist_rules() -> list[tuple]:
+    """(question, lines that count, key) of the questions that join the watchlist."""
+    name = _join_name(_msg_cut())
+    return [
+        ("watchlist_match_count", _is_outcome(_msg_cut()) & name.isNotNull(), name),
+        ("top_failing_watchlist_names", _is_failed_call(_msg_cut()) & name.isNotNull(), name),
+    ]
+
+
+def documented_rules() -> list[tuple]:
+    """(question, lines that count, key) of the questions as they are worded."""
+    repo = F.coalesce(F.col("api_repo"), F.col("repo_mention"))
+    return [
+        ("distinct_repo_count", F.col("api_repo").isNotNull(), F.col("api_repo")),
+        ("top_active_repos", F.col("repo_mention").isNotNull(), F.col("repo_mention")),
+        ("watchlist_record_count", repo.isNotNull(), repo_name_part(repo)),
+        ("top_failing_watchlist_repos", _is_failed_repo_call(), F.col("api_repo")),
+    ]
+
+
+def question_tags(lines: DataFrame, rules: list[tuple] | None = None) -> DataFrame:
+    """Adds ``tags``: the (report, key) groups each line counts towards under
+    ``rules`` (the eight log questions unless given), so that one aggregation
+    counts them all."""
     tags = F.array(*[
         F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(name).alias("report"), key.alias("key")))
-        for name, cond, key in rules
+        for name, cond, key in (log_rules() if rules is None else rules)
     ])
     return lines.withColumn("tags", F.filter(tags, lambda t: t.isNotNull()))
 

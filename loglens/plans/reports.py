@@ -1,8 +1,7 @@
 """Labelled report tables that answer several questions in one run.
 
 Each report has rows (report, rank, key, n): a count gives rank 1 and a NULL
-key, a ranking one row per returned group in order.  Parts are computed one by
-one from a shared, already deduplicated set of lines.  A part that fails does not
+key, a ranking one row per returned group in order.  A part that fails does not
 lose the others: it is logged and leaves one row without rank and count whose key
 says why.
 """
@@ -12,12 +11,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.operators.counting import count_rows, top_k
 from loglens.operators.lines import distinct_lines
+from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
+from loglens.sources.text import read_log_files, read_watchlist_files
+from loglens.sources.watchlist import parse_watchlist
 from loglens.storage import cut_lineage, save_table
 
 log = logging.getLogger(__name__)
@@ -68,84 +70,128 @@ def write_report(report: DataFrame, table: str) -> DataFrame:
     return save_table(report, table)
 
 
-# Columns the log questions read; pruning to them keeps the shared set narrow.
-LOG_QUESTION_COLUMNS = (
-    "log_file", "line_no", "n_fields", "fields", "level", "ts_text", "client_id", "stage", "msg",
-    "access_key", "api_repo", "repo_mention",
-)
+def log_parts(lines: DataFrame) -> list[Part]:
+    """The eight log questions, each reading ``lines`` by itself."""
+    return [
+        ("line_count", None, lambda: q.line_count(lines)),
+        ("warning_count", None, lambda: q.warning_count(lines)),
+        ("root_request_count", None, lambda: q.root_request_count(lines)),
+        ("top_clients", "client_id", lambda: q.top_clients(lines)),
+        ("top_failing_clients", "client_id", lambda: q.top_failing_clients(lines)),
+        ("top_hours", "hour", lambda: q.top_hours(lines)),
+        ("top_url_repos", "url_slug", lambda: q.top_url_repos(lines)),
+        ("top_failing_keys", "access_key", lambda: q.top_failing_keys(lines)),
+    ]
 
 
-def shared_lines(lines: DataFrame) -> DataFrame:
-    """Deduplicated narrow lines kept for the parts of one report run."""
-    return distinct_lines(lines.select(*LOG_QUESTION_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+def watchlist_parts(lines: DataFrame, watchlist: DataFrame) -> list[Part]:
+    """The three watchlist questions, each reading ``lines`` by itself."""
+    return [
+        ("watchlist_count", None, lambda: q.watchlist_count(watchlist)),
+        ("watchlist_match_count", None, lambda: q.watchlist_match_count(lines, watchlist)),
+        ("top_failing_watchlist_names", "name", lambda: q.top_failing_watchlist_names(lines, watchlist)),
+    ]
 
 
-def log_report_parts(u: DataFrame) -> list[Part]:
-    """The eight log questions over deduplicated lines ``u``."""
+def documented_parts(lines: DataFrame, watchlist: DataFrame) -> list[Part]:
+    """The four questions as worded, each reading ``lines`` by itself."""
     return [
-        ("line_count", None, lambda: q.line_count(u, unique_lines=True)),
-        ("warning_count", None, lambda: q.warning_count(u, unique_lines=True)),
-        ("root_request_count", None, lambda: q.root_request_count(u, unique_lines=True)),
-        ("top_clients", "client_id", lambda: q.top_clients(u, unique_lines=True)),
-        ("top_failing_clients", "client_id", lambda: q.top_failing_clients(u, unique_lines=True)),
-        ("top_hours", "hour", lambda: q.top_hours(u, unique_lines=True)),
-        ("top_url_repos", "url_slug", lambda: q.top_url_repos(u, unique_lines=True)),
-        ("top_failing_keys", "access_key", lambda: q.top_failing_keys(u, unique_lines=True)),
+        ("distinct_repo_count", None, lambda: q.distinct_repo_count(lines)),
+        ("top_active_repos", "repo_mention", lambda: q.top_active_repos(lines)),
+        ("watchlist_record_count", None, lambda: q.watchlist_record_count(lines, watchlist)),
+        ("top_failing_watchlist_repos", "api_repo", lambda: q.top_failing_watchlist_repos(lines, watchlist)),
+    ]
+
+
+def _counted(counts: DataFrame, report: str, key: str = "key") -> DataFrame:
+    return counts.filter(F.col("report") == report).select(F.col("key").alias(key), "n")
+
+
+def log_parts_from_counts(counts: DataFrame) -> list[Part]:
+    """The eight log questions answered from counts (report, key, n)."""
+    plain = [(name, None, lambda name=name: q.total(_counted(counts, name))) for name in q.COUNT_QUESTIONS]
+    ranked = [
+        (name, "key", lambda name=name, k=k: top_k(_counted(counts, name), "key", k))
+        for name, k in q.RANKED_QUESTIONS.items()
     ]
+    return plain + ranked
 
 
-def watchlist_report_parts(u: DataFrame, watchlist: DataFrame) -> list[Part]:
+def watchlist_parts_from_counts(counts: DataFrame, watchlist: DataFrame) -> list[Part]:
+    matches, failures = (_counted(counts, name) for name in ("watchlist_match_count", "top_failing_watchlist_names"))
     return [
         ("watchlist_count", None, lambda: q.watchlist_count(watchlist)),
-        ("watchlist_match_count", None, lambda: q.watchlist_match_count(u, watchlist, unique_lines=True)),
-        ("top_failing_watchlist_names", "name",
-         lambda: q.top_failing_watchlist_names(u, watchlist, unique_lines=True)),
+        ("watchlist_match_count", None, lambda: q.total(q.pairs_per_name(matches, watchlist))),
+        ("top_failing_watchlist_names", "name", lambda: top_k(q.pairs_per_name(failures, watchlist), "name", 3)),
     ]
 
 
-def documented_report_parts(u: DataFrame, watchlist: DataFrame) -> list[Part]:
+def documented_parts_from_counts(counts: DataFrame, watchlist: DataFrame) -> list[Part]:
+    named = _counted(counts, "watchlist_record_count", "name")
+    failures = _counted(counts, "top_failing_watchlist_repos", "api_repo")
     return [
-        ("distinct_repo_count", None, lambda: q.distinct_repo_count(u)),
-        ("top_active_repos", "repo_mention", lambda: q.top_active_repos(u, unique_lines=True)),
-        ("watchlist_record_count", None, lambda: q.watchlist_record_count(u, watchlist, unique_lines=True)),
-        ("top_failing_watchlist_repos", "api_repo",
-         lambda: q.top_failing_watchlist_repos(u, watchlist, unique_lines=True)),
+        ("distinct_repo_count", None, lambda: count_rows(_counted(counts, "distinct_repo_count"))),
+        ("top_active_repos", "key", lambda: top_k(_counted(counts, "top_active_repos"), "key", 1)),
+        ("watchlist_record_count", None,
+         lambda: q.total(named.join(q.watched_names(watchlist), "name", "left_semi"))),
+        ("top_failing_watchlist_repos", "api_repo", lambda: top_k(q.on_watchlist(failures, watchlist), "api_repo", 3)),
     ]
 
 
-def run_report(spark: SparkSession, lines: DataFrame, parts_of: Callable[[DataFrame], list[Part]],
-               table: str | None) -> DataFrame:
-    u = shared_lines(lines)
+def run_report(lines: DataFrame, rules: list[tuple], from_counts: Callable[[DataFrame], list[Part]],
+               one_by_one: list[Part], table: str | None, copies: bool = True) -> DataFrame:
+    """Answer several questions from one pass over the log.
+
+    Every line is tagged with the (question, key) groups it counts towards; copies
+    are removed on the narrow (line, tags) rows, all groups are counted by one
+    aggregation and the answers come from these counts.  ``copies=False`` says that
+    no line is there twice.  Should that shared pass fail, each question reads the log by itself, so that a failing one does not
+    lose the others.
+    """
+    spark = lines.sparkSession
     try:
-        report, failures = collect_parts(spark, parts_of(u))
-        if failures:
-            missing = [(name, None, f"failed: {reason}", None) for name, reason in failures.items()]
-            report = report.unionByName(spark.createDataFrame(missing, REPORT_SCHEMA))
-        if table is None:
-            return report
-        return write_report(report, table)
-    finally:
-        u.unpersist()
+        tagged = q.question_tags(lines, rules).select("log_file", "line_no", "tags")
+        if copies:
+            tagged = distinct_lines(tagged)
+        parts = from_counts(cut_lineage(q.tag_counts(tagged)))
+    except Exception as exc:
+        log.warning("one pass for all questions failed, answering them one by one: %s", exc)
+        parts = one_by_one
+    report, failures = collect_parts(spark, parts)
+    if failures:
+        missing = [(name, None, f"failed: {reason}", None) for name, reason in failures.items()]
+        report = report.unionByName(spark.createDataFrame(missing, REPORT_SCHEMA))
+    return report if table is None else write_report(report, table)
 
 
 def run_log_report(spark: SparkSession, lines: DataFrame, table: str | None) -> DataFrame:
-    """The eight log questions in one pass, falling back to one job per question.
+    """The eight log questions."""
+    return run_report(lines, q.log_rules(), log_parts_from_counts, log_parts(lines), table)
+
+
+def run_watchlist_report(lines: DataFrame, watchlist: DataFrame, table: str | None) -> DataFrame:
+    """The three watchlist questions."""
+    return run_report(lines, q.watchlist_rules(), lambda counts: watchlist_parts_from_counts(counts, watchlist),
+                      watchlist_parts(lines, watchlist), table)
+
 
-    Every line is tagged with the (question, key) groups it counts towards;
-    copies are removed on the narrow (line, tags) rows and all groups are
-    counted by one aggregation.  Should
-    that shared pass fail, the questions are answered one by one so that a
-    failing question does not lose the others.
+def run_documented_report(lines: DataFrame, watchlist: DataFrame, table: str | None) -> DataFrame:
+    """The four questions as worded."""
+    return run_report(lines, q.documented_rules(), lambda counts: documented_parts_from_counts(counts, watchlist),
+                      documented_parts(lines, watchlist), table)
+
+
+def report_from_files(spark: SparkSession, log_folder: str, watchlist_folder: str,
+                      table: str | None = "file_report") -> DataFrame:
+    """The log and watchlist questions answered straight from text files.
+
+    Reads every file below the two folders, plain or compressed (``.gz``, ``.bz2``).
+    Equal lines all count: in files there are no redelivered copies.
     """
-    try:
-        tagged = distinct_lines(q.question_tags(lines).select("log_file", "line_no", "tags"))
-        # One row per (question, key); both the counts and the rankings read it.
-        counts = cut_lineage(q.tag_counts(tagged))
-        rows = q.report_from_counts(counts).collect()
-        report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    except Exception as exc:  # answer the questions separately instead
-        log.warning("one-pass log report failed, answering questions one by one: %s", exc)
-        return run_report(spark, lines, log_report_parts, table)
-    if table is None:
-        return report
-    return write_report(report, table)
+    lines = parse_log_lines(read_log_files(spark, log_folder, numbered=False))
+    watchlist = parse_watchlist(read_watchlist_files(spark, watchlist_folder))
+    return run_report(
+        lines, q.log_rules() + q.watchlist_rules(),
+        lambda counts: log_parts_from_counts(counts) + watchlist_parts_from_counts(counts, watchlist),
+        log_parts(lines) + watchlist_parts(lines, watchlist), table, copies=False,
+    )

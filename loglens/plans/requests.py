@@ -338,3 +338,28 @@ def key_quota_burn(facts: DataFrame) -> DataFrame:
         F.col("last.remaining").alias("last_remaining"),
         (F.col("first.remaining") - F.col("last.remaining")).alias("quota_drop"),
     )
+
+
+def repeat_fetches(facts: DataFrame, hours: int = 24) -> DataFrame:
+    """Per client, successful requests for a URL fetched at most ``hours`` before.
+
+    ``repeats`` counts those that any client fetched before, ``own_repeats`` those
+    that the same client did; ``repeat_ms`` is the time the repeats took.  The fetch
+    just before a request decides, found without ordering a busy URL in one task.
+    """
+    fetches = facts.filter((F.col("outcome") == "success") & F.col("url").isNotNull() & F.col("ts").isNotNull()).select(
+        *LINE_KEY, "ts", "client_id", "url", "latency_ms"
+    )
+    order = ["ts", *LINE_KEY]
+    seen = with_previous(fetches, "url", order, "ts", "fetched")
+    seen = with_previous(seen, ["url", "client_id"], order, "ts", "own_fetched")
+
+    def recent(before: str):
+        return F.unix_micros("ts") - F.unix_micros(before) <= hours * 3_600_000_000
+
+    return seen.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        _count_if(recent("fetched")).alias("repeats"),
+        _count_if(recent("own_fetched")).alias("own_repeats"),
+        F.coalesce(F.sum(F.when(recent("fetched"), F.col("latency_ms"))), F.lit(0)).cast("bigint").alias("repeat_ms"),
+    )

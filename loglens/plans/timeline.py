@@ -73,26 +73,24 @@ def hourly_volume_trend(lines: DataFrame) -> DataFrame:
     over occupied buckets are aggregated and the sums over x come in closed
     form: no zero rows are materialized.
     """
-    # The span covers every timed line, with or without a client; the lines are
-    # read three times below, so they are materialized once.
-    lines = cut_lineage(distinct_lines(lines.select("client_id", "ts", "log_file", "line_no")))
-    span = _timed(lines).agg(
-        F.min(hour_bucket(F.col("ts"))).alias("b0"), F.max(hour_bucket(F.col("ts"))).alias("b1")
-    )
+    # One small row per client and hour, read for the span and for the sums.  The
+    # span covers every timed line, with or without a client; a client without any
+    # timed line has a NULL bucket and sums of zero.
+    hours = cut_lineage(
+        distinct_lines(lines.select("client_id", hour_bucket(F.col("ts")).alias("bucket"), "log_file", "line_no"))
+        .groupBy("client_id", "bucket").agg(F.count(F.lit(1)).alias("y"))
+    )
+    span = hours.agg(F.min("bucket").alias("b0"), F.max("bucket").alias("b1"))
     bounds = span.select(F.struct("b0", (F.col("b1") - F.col("b0") + 1).alias("nb"))).scalar()
     b0, n_buckets = bounds.getField("b0"), bounds.getField("nb")
-    per_hour = _hour_counts(lines.filter(F.col("client_id").isNotNull()), ["client_id"])
-    sums = per_hour.groupBy("client_id").agg(
-        F.sum("y").cast("double").alias("sy"),
-        F.sum((F.col("bucket") - b0) * F.col("y")).cast("double").alias("sxy"),
+    timed = F.col("bucket").isNotNull()
+    full = hours.filter(F.col("client_id").isNotNull()).groupBy("client_id").agg(
+        F.coalesce(F.sum(F.when(timed, F.col("y"))), F.lit(0)).cast("double").alias("sy"),
+        F.coalesce(F.sum((F.col("bucket") - b0) * F.col("y")), F.lit(0)).cast("double").alias("sxy"),
     )
-    clients = lines.filter(F.col("client_id").isNotNull()).select("client_id").distinct()
     b = n_buckets.cast("double")
     sx = b * (b - 1) / 2
     sxx = (b - 1) * b * (2 * b - 1) / 6
-    full = clients.join(sums, "client_id", "left").select(
-        "client_id", F.coalesce("sy", F.lit(0.0)).alias("sy"), F.coalesce("sxy", F.lit(0.0)).alias("sxy")
-    )
     denom = b * sxx - sx * sx
     slope = F.when(b <= 1, F.lit(0.0)).otherwise((b * F.col("sxy") - sx * F.col("sy")) / denom)
     return full.select(
