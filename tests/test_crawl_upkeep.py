@@ -10,7 +10,7 @@ import pytest
 
 from loglens import jobs
 from loglens.operators.parse import parse_log_lines
-from loglens.plans import models, recrawl, release, reports, traces, watchlist
+from loglens.plans import models, recrawl, release, reports, requests, traces, watchlist
 from loglens.sources.watchlist import WATCHLIST_HEADER, parse_watchlist
 
 HOST = "https://api.codehub.example"
@@ -121,3 +121,16 @@ def test_message_kinds_mask_rare_words_and_find_new_kinds(spark):
     got = {r.kind: (r.live_lines, r.archived_lines, r.new_kind) for r in kinds.collect()}
     assert got == {"Added user <*>": (300, 300, False), "Added repo <repo>": (900, 900, False),
                    "Disk almost full": (1, 0, True)}
+
+
+def test_lone_odd_client_is_flagged(spark):
+    # Forty clients of two ordinary kinds, and one whose every request fails.
+    texts = [
+        _log(minute, "api_client", f"Successful request. URL: {HOST}/x, Remaining: 5, Total: 9 ms", client)
+        if client % 2 or minute % 4 else _log(minute, "crawler", "Added user u", client)
+        for client in range(1, 41) for minute in range(12 + client % 5)
+    ]
+    texts += [_failed(minute, "/x").replace("fetcher-1 ", "fetcher-99 ") for minute in range(12)]
+    lines = _parsed(spark, texts)
+    clusters = models.client_behavior_clusters(lines, requests.request_facts(lines, ("client_id", "outcome")))
+    assert {r.client_id for r in clusters.filter("unusual").collect()} == {"99"}
