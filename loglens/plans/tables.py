@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.timeparts import utc_day
 from loglens.operators.lines import distinct_lines
-from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
+from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines, parse_raw
 from loglens.plans.messages import malformed_reason
 from loglens.sources.watchlist import WATCHLIST_COLUMNS, parse_watchlist
-from loglens.storage import cut_lineage, save_table, table_location
+from loglens.storage import save_table, table_location
 
 LOG_TABLE = "loggers"
 WATCHLIST_TABLE = "interesting"
@@ -134,10 +134,10 @@ def quarantine_and_load(spark: SparkSession, lines: DataFrame, quarantine_table:
     """Split lines by the envelope checks: malformed lines go to the quarantine
     table with their reason, well-formed ones to the typed log table.
 
-    The checked lines are materialized once in the shared checkpoint folder so
-    both writes read the same rows without parsing the input twice.
+    Copies go before parsing, so the shuffle carries raw lines only.  Both writes
+    parse the input, which costs less than storing the whole parsed log in between.
     """
-    checked = cut_lineage(distinct_lines(malformed_reason(lines).select(*LOG_TABLE_COLUMNS, "reason")))
+    checked = malformed_reason(parse_raw(distinct_lines(lines.select("log_file", "line_no", "raw"))))
     bad = checked.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "raw", "reason")
     good = checked.filter(F.col("reason").isNull()).select(*LOG_TABLE_COLUMNS)
     add_log_lines(good, log_table)
