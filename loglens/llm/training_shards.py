@@ -10,6 +10,7 @@ number of bytes, so a reader finds slot s by arithmetic and resumes anywhere.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql.types import LongType
 
 from loglens.llm.bpe import encoder_for, share_tokenizer
 from loglens.llm.staging import read_documents, staged, text_or_empty
+from loglens.storage import shared_root
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
@@ -105,8 +107,8 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
     )
 
 
-def in_training_order(sequences: DataFrame, key: int = 1, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Sequences with their place: shard, slot, byte_offset, tokens, doc_ids, in order."""
+def with_places(sequences: DataFrame, key: int = 1, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """Sequences with their place: shard, slot, byte_offset, tokens, doc_ids."""
     count = sequences.count()
 
     def place(index: pd.Series) -> pd.Series:
@@ -120,12 +122,15 @@ def in_training_order(sequences: DataFrame, key: int = 1, shard_sequences: int =
             "shard", "slot", (F.col("slot") % shard_sequences * (F.octet_length("tokens") + ID_BYTES)).alias("byte_offset"),
             "tokens", "doc_ids",
         )
-        .repartitionByRange("slot")
-        .sortWithinPartitions("slot")
     )
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
+def in_training_order(sequences: DataFrame, key: int = 1, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
+    """The rows of ``with_places``, in order."""
+    return with_places(sequences, key, shard_sequences).repartitionByRange("slot").sortWithinPartitions("slot")
+
+
+def write_shards(placed: DataFrame, path: str) -> None:
     """Write each shard as one binary file below ``path/shard=N``.
 
     A record is a sequence's tokens followed by one id 0, so records start at
@@ -133,7 +138,7 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     so a lost executor's shards are written again and never half.
     """
     (
-        ordered.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+        placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
         .repartitionByRange("shard")
         .sortWithinPartitions("shard", "slot")
         .select("shard", "value")
@@ -144,5 +149,13 @@ def write_shards(ordered: DataFrame, path: str) -> None:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as token sequences in training order, with their place in the shards."""
-    return in_training_order(pack_sequences(read_documents(spark, data_dir)))
+    """Write all documents as shards and list their sequences in training order.
+
+    The shards go to a new folder below the shared checkpoint folder; ``folder`` names
+    the one that holds a sequence's shard file.
+    """
+    placed = with_places(pack_sequences(read_documents(spark, data_dir)))
+    path = f"{shared_root(spark)}/loglens/shards/{uuid.uuid4().hex}"
+    write_shards(placed, path)
+    ordered = placed.repartitionByRange("slot").sortWithinPartitions("slot")
+    return ordered.withColumn("folder", F.concat(F.lit(f"{path}/shard="), "shard"))
