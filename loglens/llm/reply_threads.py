@@ -1,18 +1,18 @@
 """Conversations rebuilt from messages that quote each other.
 
 Lines that begin with ``>`` quote another message, more deeply with every further
-``>``.  The normalised lines of every message are hashed, quoted lines are joined to
-the message of the same thread that first wrote them, and the message that most of
-the shallowest quoted lines lead to is the one replied to.  The result lists each
-message without its quotes, under the first message of its conversation and with
-its distance from it.
+``>``.  Quoted passages are hashed and joined to the latest earlier message of the
+same thread with that passage, or line by line if none has it, and the message that
+most of the shallowest quoted lines lead to is the one replied to.  The result lists
+each message without its quotes, under the first message of its conversation and
+with its distance from it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.staging import staged, text_or_empty
@@ -21,46 +21,74 @@ from loglens.storage import cut_lineage
 _QUOTE = r"^\s*((?:>\s?)+)"
 
 
-def quoted_lines(messages: DataFrame) -> DataFrame:
-    """Lines of all messages: thread, message_id, pos, level (0: not quoted), line, hash.
+def passages(messages: DataFrame) -> DataFrame:
+    """Unbroken runs of lines quoted equally deep: thread, message_id, level, lines, hash.
 
-    The hash ignores case, punctuation and spacing; lines without letters or digits
-    have none.
+    ``level`` is 0 for a message's own text, ``lines`` holds a hash of every line and
+    ``hash`` is that of the whole passage.  Case, punctuation and spacing do not
+    matter; lines without letters or digits are left out.
     """
-    lines = messages.select(
-        "thread", "message_id", F.posexplode(F.split(text_or_empty(), "\n", -1)).alias("pos", "raw")
+
+    def line(raw: Column) -> Column:
+        level = F.length(F.regexp_replace(F.regexp_extract(raw, _QUOTE, 1), r"\s", ""))
+        plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(raw, _QUOTE, "")), r"[^\p{L}\p{N}]+", " "))
+        return F.struct(level.alias("level"), F.when(plain != "", F.xxhash64(plain)).alias("hash"))
+
+    split = messages.select("thread", "message_id", F.transform(F.split(text_or_empty(), "\n", -1), line).alias("all"))
+    lines = split.select("thread", "message_id", F.filter("all", lambda x: x["hash"].isNotNull()).alias("all"))
+    is_start = lambda x, i: (i == 0) | (F.get("all", i - 1)["level"] != x["level"])
+    starts = F.filter(F.transform("all", lambda x, i: F.when(is_start(x, i), i)), lambda at: at.isNotNull())
+    run = lambda at, i: F.slice("all", at + 1, F.coalesce(F.get("starts", i + 1), F.size("all")) - at)
+    runs = lines.withColumn("starts", starts).select(
+        "thread", "message_id", F.explode(F.transform("starts", run)).alias("run")
     )
-    split = lines.select(
-        "thread",
-        "message_id",
-        "pos",
-        F.length(F.regexp_replace(F.regexp_extract("raw", _QUOTE, 1), r"\s", "")).alias("level"),
-        F.regexp_replace("raw", _QUOTE, "").alias("line"),
+    return runs.select(
+        "thread", "message_id", F.get("run", F.lit(0))["level"].alias("level"), F.col("run.hash").alias("lines"),
+        F.xxhash64("run.hash").alias("hash"),
+    )
+
+
+def _with_holders(quoted: DataFrame, own: DataFrame) -> DataFrame:
+    """``quoted`` with the first and the latest earlier message of the thread whose own text has the hash."""
+    holders = own.select("thread", "message_id", "hash", F.col("message_id").alias("holder"))
+    earlier = Window.partitionBy("thread", "hash").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        quoted.unionByName(holders, allowMissingColumns=True)
+        .select("*", F.min("holder").over(earlier).alias("first"), F.max("holder").over(earlier).alias("latest"))
+        .filter("holder is null")
+        .drop("holder")
     )
-    plain = F.regexp_replace(F.lower("line"), r"[^\p{L}\p{N}]+", " ")
-    return split.withColumn("hash", F.when(F.trim(plain) != "", F.xxhash64(F.trim(plain))))
 
 
-def reply_links(lines: DataFrame) -> DataFrame:
+def reply_links(found: DataFrame) -> DataFrame:
     """The message each message replies to: thread, message_id, reply_to.
 
-    Only earlier messages (smaller message_id) of the same thread count.  Where the
-    originals of the shallowest quotes are missing, deeper ones decide; among several
-    originals the one with most quoted lines wins, then the latest.
+    Only earlier messages (smaller message_id) of the same thread count.  A quoted
+    passage leads to the latest message with just this passage.  Only where there is
+    none, as in shortened quotes, its lines are looked up one by one; those that a
+    single message has written tell more than greetings and signatures that many share.
+    Where the originals of the shallowest quotes are missing, deeper ones decide; among
+    several originals the one with most quoted lines wins, then the latest.
     """
-    hashed = lines.filter("hash is not null and message_id is not null")
-    originals = (
-        hashed.filter("level = 0").groupBy("thread", "hash").agg(F.min("message_id").alias("original"))
-        .select(F.col("thread").alias("t"), F.col("hash").alias("h"), "original")
-    )
-    quoted = hashed.filter("level > 0")
-    found = quoted.join(originals, quoted.thread.eqNullSafe(originals.t) & (quoted.hash == originals.h)).filter(
-        "original < message_id"
+    known = found.filter("message_id is not null")
+    own = known.filter("level = 0")
+    quoted = staged(_with_holders(known.filter("level > 0"), own), "quotes")
+    whole = quoted.filter("latest is not null").withColumn("n", F.size("lines")).withColumn("sure", F.col("n"))
+
+    unmatched = quoted.filter("latest is null").drop("first", "latest")
+    threads = unmatched.select(F.col("thread").alias("t")).distinct()
+    candidates = own.join(threads, own.thread.eqNullSafe(threads.t), "left_semi")
+    by_line = _with_holders(
+        unmatched.withColumn("hash", F.explode("lines")), candidates.withColumn("hash", F.explode("lines"))
+    ).filter("latest is not null")
+    single = by_line.withColumn("n", F.lit(1)).withColumn("sure", (F.col("first") == F.col("latest")).cast("int"))
+
+    votes = whole.unionByName(single).groupBy("thread", "message_id", "level", "latest").agg(
+        F.sum("sure").alias("sure"), F.sum("n").alias("n")
     )
-    votes = found.groupBy("thread", "message_id", "level", "original").agg(F.count("*").alias("n"))
-    best = F.min(F.struct("level", -F.col("n"), -F.col("original")))
+    best = F.min(F.struct("level", -F.col("sure"), -F.col("n"), (-F.col("latest")).alias("original")))
     return votes.groupBy("thread", "message_id").agg(best.alias("best")).select(
-        "thread", "message_id", (-F.col("best.col3")).alias("reply_to")
+        "thread", "message_id", (-F.col("best.original")).alias("reply_to")
     )
 
 
@@ -109,8 +137,7 @@ def reply_ordered_conversations(messages: DataFrame) -> DataFrame:
     messages = messages.select(
         "thread", F.col("message_id").cast("long").alias("message_id"), "role", text_or_empty().alias("text")
     )
-    lines = quoted_lines(messages)
-    links = staged(reply_links(lines), "replies")
+    links = staged(reply_links(staged(passages(messages), "passages")), "replies")
     starts = conversation_starts(links).withColumnRenamed("message_id", "id")
     parents = links.select(F.col("message_id").alias("own"), "reply_to")
     placed = messages.join(starts, messages.message_id == starts.id, "left").join(
