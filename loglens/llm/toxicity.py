@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.staging import read_documents, staged, text_or_empty
@@ -32,6 +32,8 @@ from loglens.sources.tables import table_path
 SAMPLE_ROWS = 20_000
 WINDOW_WORDS = 25
 STEM_LETTERS = range(4, 13)
+# A term's share of the toxic documents over its share of the clean ones, at least.
+TIMES_AS_OFTEN = 4
 
 _WORD = re.compile(r"\w+")
 _WORD_OR_QUOTE = re.compile(r'\w+|["“”«»„]|\n')
@@ -175,61 +177,76 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
 
 def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per stem: clean and toxic documents holding it, and a bitmap of the words
-    before it in toxic ones.  Copies of a text repeat its contexts."""
+    """Per stem: clean and toxic documents holding it."""
     clean: Counter = Counter()
     toxic_docs: Counter = Counter()
-    before: dict[str, int] = defaultdict(int)
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            words = _WORD.findall(text.lower())
-            held = {w[:n] for w in set(words) for n in STEM_LETTERS if n <= len(w)}
+            held = {w[:n] for w in set(_WORD.findall(text.lower())) for n in STEM_LETTERS if n <= len(w)}
             (toxic_docs if toxic else clean).update(held)
-            if toxic:
-                for previous, word in zip(["", *words], words):
-                    bit = 1 << (sum(previous.encode()) * 31 + len(previous)) % 63
-                    for n in STEM_LETTERS:
-                        if n <= len(word):
-                            before[word[:n]] |= bit
-    stems = list(before.keys() | clean.keys())
+    stems = list(toxic_docs.keys() | clean.keys())
     for at in range(0, len(stems), 50_000):
         part = stems[at : at + 50_000]
-        yield pd.DataFrame(
-            {
-                "stem": part,
-                "contexts": [before.get(s, 0) for s in part],
-                "toxic": [toxic_docs[s] for s in part],
-                "clean": [clean[s] for s in part],
-            }
-        )
+        yield pd.DataFrame({"stem": part, "toxic": [toxic_docs[s] for s in part], "clean": [clean[s] for s in part]})
+
+
+def _stem_contexts(toxic_docs: DataFrame, stems: frozenset[str]) -> DataFrame:
+    """stem, contexts: the different pairs of words that stand around each of ``stems``."""
+
+    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = set()
+            for text in batch["text"]:
+                words = _WORD.findall(text.lower())
+                for previous, word, following in zip(["", *words], words, [*words[1:], ""]):
+                    for n in STEM_LETTERS:
+                        if n <= len(word) and word[:n] in stems:
+                            found.add((word[:n], f"{previous} {following}"))
+            yield pd.DataFrame(list(found), columns=["stem", "context"])
+
+    pairs = toxic_docs.select("text").mapInPandas(contexts, "stem string, context string")
+    return pairs.groupBy("stem").agg(F.countDistinct("context").alias("contexts"))
 
 
 def learn_terms(sample: DataFrame, most_terms: int = 5000) -> list[str]:
     """Stems that occur in toxic documents far more than chance allows.
 
-    A stem counts when toxic documents outnumber clean ones among its holders so
-    clearly that no stem of the sample would do so by chance.  Toxic documents count
-    only as far as the stem follows different words in them, so copies of one toxic
-    text teach nothing.  The ``most_terms`` most frequent candidates are considered.
+    A stem counts when its share of the toxic documents is ``TIMES_AS_OFTEN`` its share
+    of the clean ones, and so clearly that no stem of the sample would do so by chance.
+    Toxic documents count only as far as the stem stands between different words in
+    them, so copies of one toxic text teach nothing.  The ``most_terms`` most frequent
+    of these stems are considered.
     """
     sizes = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not sizes.toxic or sizes.toxic == sizes.n:
         return []
     share = sizes.toxic / sizes.n
-    counted = (
-        sample.mapInPandas(_stem_counts, "stem string, contexts long, toxic long, clean long")
+    counted = staged(
+        sample.mapInPandas(_stem_counts, "stem string, toxic long, clean long")
         .groupBy("stem")
-        .agg(F.expr("least(bit_count(bit_or(contexts)), sum(toxic))").alias("k"), F.sum("clean").alias("clean"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
+        "stems",
     )
     tested = max(counted.count(), 1)
-    rows = counted.filter("k > clean").orderBy(F.desc("k"), "stem").limit(most_terms).collect()
 
-    def beyond_chance(k: int, clean: int) -> bool:
-        rate = k / (k + clean)
-        distance = rate * math.log(rate / share) + (0 if rate == 1 else (1 - rate) * math.log((1 - rate) / (1 - share)))
-        return rate > share and (k + clean) * distance > math.log(tested) + 2
-
-    strong = {r.stem: r.k for r in rows if beyond_chance(r.k, r.clean)}
+    def marks_toxic(k: str) -> Column:
+        holders = F.col(k) + F.col("clean")
+        rate = F.col(k) / holders
+        clean_part = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0.0)
+        more_often = F.col(k) * (1 - share) >= TIMES_AS_OFTEN * F.col("clean") * share
+        return more_often & (holders * (rate * F.log(rate / share) + clean_part) > math.log(tested) + 2)
+
+    likely = counted.filter("toxic > 0").filter(marks_toxic("toxic"))
+    contexts = _stem_contexts(sample.filter("toxic = 1"), frozenset(r.stem for r in likely.select("stem").collect()))
+    rows = (
+        likely.join(contexts, "stem")
+        .withColumn("k", F.least("contexts", "toxic"))
+        .filter(marks_toxic("k"))
+        .orderBy(F.desc("k"), "stem")
+        .limit(most_terms)
+        .collect()
+    )
+    strong = {r.stem: r.k for r in rows}
     terms: list[str] = []
     for stem in sorted(strong, key=lambda s: (len(s), s)):
         if any(stem[:n] in terms for n in STEM_LETTERS if n < len(stem)):
