@@ -122,17 +122,17 @@ class TermMatcher:
         self._words[word] = best
         return best
 
-    def context_scores(self, text: str) -> tuple[float, float, float, float]:
-        """Densest window of hits, all hits, quoted hits, and supported misspellings.
+    def context_scores(self, text: str) -> tuple[float, float, float, float, float]:
+        """Densest window of hits, all hits, quoted hits, supported and lone misspellings.
 
-        Quoted hits count apart from the others.  A misspelled hit counts only when
-        another hit stands in the window around it.  Quotation marks open and close
-        within a line.
+        Quoted hits count apart from the others.  A misspelled hit is supported when
+        another hit stands in the window around it, and else counts as a lone one.
+        Quotation marks open and close within a line.
         """
         text = text.lower()
         found = {w: e for w in set(_WORD.findall(text)) if (e := self.edits(w)) < 9}
         if not found:
-            return 0.0, 0.0, 0.0, 0.0
+            return 0.0, 0.0, 0.0, 0.0, 0.0
         at, quoted, inside, hits = 0, 0, False, []
         for token in _WORD_OR_QUOTE.findall(text):
             if token == "\n":
@@ -157,7 +157,8 @@ class TermMatcher:
             not is_exact and min(place - places[i], places[i + 2] - place) <= WINDOW_WORDS
             for i, (place, is_exact) in enumerate(hits)
         )
-        return float(densest), float(len(exact)), float(quoted), float(supported)
+        lone = len(hits) - len(exact) - supported
+        return float(densest), float(len(exact)), float(quoted), float(supported), float(lone)
 
 
 @dataclass
@@ -166,7 +167,7 @@ class ToxicityModel:
 
     terms: list[str] = field(default_factory=list)
     ordinary: frozenset[str] = frozenset()
-    weights: np.ndarray = field(default_factory=lambda: np.array([-2.0, 1.0, 1.0, 0.0, 0.0]))
+    weights: np.ndarray = field(default_factory=lambda: np.array([-2.0, 1.0, 1.0, 0.0, 0.0, 0.0]))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -296,11 +297,11 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         matchers = [TermMatcher(terms, ordinary[1]), TermMatcher(terms, ordinary[0])]
         for batch in batches:
             rows = [matchers[half].context_scores(text) for half, text in zip(batch["half"], batch["text"])]
-            yield pd.DataFrame(rows, columns=["a", "b", "c", "d"]).assign(toxic=batch["toxic"].to_numpy())
+            yield pd.DataFrame(rows, columns=list("abcde")).assign(toxic=batch["toxic"].to_numpy())
 
-    table = halves.mapInPandas(scores, "a double, b double, c double, d double, toxic long").toPandas()
+    table = halves.mapInPandas(scores, "a double, b double, c double, d double, e double, toxic long").toPandas()
     table = table.sort_values(list(table.columns))  # equal weights whatever the order of tasks
-    return ToxicityModel(terms, ordinary[0] | ordinary[1], _fit(table[["a", "b", "c", "d"]].to_numpy(), table["toxic"].to_numpy()))
+    return ToxicityModel(terms, ordinary[0] | ordinary[1], _fit(table[list("abcde")].to_numpy(), table["toxic"].to_numpy()))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -315,7 +316,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         known = shared.value
         matcher = TermMatcher(known.terms, known.ordinary)
         for texts in batches:
-            rows = np.array([matcher.context_scores(text) for text in texts], dtype=float).reshape(-1, 4)
+            rows = np.array([matcher.context_scores(text) for text in texts], dtype=float).reshape(-1, 5)
             logit = known.weights[0] + np.log1p(rows) @ known.weights[1:]
             yield pd.DataFrame({"toxicity": 1 / (1 + np.exp(-np.clip(logit, -30, 30))), "toxic_hits": rows[:, 1] + rows[:, 2]})
 

@@ -180,7 +180,7 @@ def test_toxic_terms_are_learned_and_quotations_spared(spark, empty):
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in held_out)
     matcher = toxicity.TermMatcher(model.terms)
     assert [matcher.edits(w) for w in ("grumbo", "grumbos", "grunbo", "rumbo", "tower")] == [0, 0, 1, 1, 9]
-    assert matcher.context_scores('He said "you grumbo" and left') == (0.0, 0.0, 1.0, 0.0)
+    assert matcher.context_scores('He said "you grumbo" and left') == (0.0, 0.0, 1.0, 0.0, 0.0)
     assert toxicity.score_documents(empty, model).count() == 0
     assert toxicity.train(empty, table.select("doc_id", "toxic").limit(0)).terms == []
 
