@@ -1,13 +1,16 @@
-"""Passages repeated across documents, found by sliding runs of sentences.
+"""Passages repeated across documents, found by sliding runs of pieces of text.
 
-Every run of several consecutive sentences with enough words is hashed; runs that
-occur in more than one place are joined over the whole corpus, and the sentences
-they cover are removed everywhere but in the first place.
+A piece is a sentence, or a part of a long one between places that its words alone
+determine.  Every run of several consecutive pieces with enough words is hashed; runs
+that occur in more than one place are joined over the whole corpus, and the pieces
+they cover are removed everywhere but in the first place.  Any repeated passage of 50
+words holds such a run, whatever stands around it.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,39 +21,74 @@ from pyspark.sql.types import StringType
 
 from loglens.llm.staging import join_groups, read_documents, staged, text_key, text_or_empty
 
-MIN_SENTENCES = 2
+MIN_PIECES = 2
 MIN_WORDS = 15
+# Of so many consecutive words within a sentence, a piece ends after one at least.
+CUT_WINDOW = 16
 
 # A sentence ends with its punctuation before white space, or with its line.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?]+(?!\s|$|[.!?]))*(?:[.!?]+|$)?", re.MULTILINE)
 _WORD = re.compile(r"\w+")
 
 
-def sentence_runs(text: str) -> list[tuple[int, int, int]]:
-    """Runs of sentences as (hash, start, end), the places in code points.
+def _cuts(words: list[str]) -> list[int]:
+    """Places of the words that end a piece: the last smallest hash of every window.
 
-    From every sentence a run leads forward, and to every sentence one leads from
-    before, each as short as ``MIN_SENTENCES`` and ``MIN_WORDS`` allow; so the runs
-    inside a repeated passage cover it from its first to its last sentence.
+    Equal words are cut equally, wherever their sentence begins and ends.
     """
-    places, digests, upto = [], [], [0]
+    keys, cuts, at = [zlib.crc32(word.encode()) for word in words], [], -1
+    for start in range(len(keys) - CUT_WINDOW + 1):
+        last = start + CUT_WINDOW - 1
+        if at < start:
+            at = min(range(last, start - 1, -1), key=keys.__getitem__)
+        elif keys[last] <= keys[at]:
+            at = last
+        else:
+            continue
+        cuts.append(at)
+    return cuts
+
+
+def _pieces(text: str) -> Iterator[tuple[int, int, list[str]]]:
+    """Start, end and words of every sentence, or of the parts of a long one."""
     for found in _SENTENCE.finditer(text):
         words = _WORD.findall(found[0].lower())
-        if words:
-            places.append(found.span())
-            digests.append(xxhash.xxh3_64_digest(" ".join(words)))
-            upto.append(upto[-1] + len(words))
+        if len(words) <= CUT_WINDOW:
+            if words:
+                yield *found.span(), words
+            continue
+        places = [word.span() for word in _WORD.finditer(text, *found.span())]
+        words = [text[a:b].lower() for a, b in places]
+        start, first = found.start(), 0
+        for cut in _cuts(words[:-1]):
+            yield start, places[cut][1], words[first : cut + 1]
+            start, first = places[cut + 1][0], cut + 1
+        yield start, found.end(), words[first:]
+
+
+def passage_runs(text: str) -> list[tuple[int, int, int]]:
+    """Runs of pieces as (hash, start, end), the places in code points.
+
+    From every piece a run leads forward, and to every piece one leads from before,
+    each as short as ``MIN_PIECES`` and ``MIN_WORDS`` allow; so the runs inside a
+    repeated passage cover it from its first to its last piece.
+    """
+    places, digests, upto = [], [], [0]
+    for start, end, words in _pieces(text):
+        places.append((start, end))
+        digests.append(xxhash.xxh3_64_digest(" ".join(words)))
+        upto.append(upto[-1] + len(words))
     runs, count, first = set(), len(places), 0
     end = 0
     for start in range(count):
-        end = max(end, start + MIN_SENTENCES)
+        end = max(end, start + MIN_PIECES)
         while end <= count and upto[end] - upto[start] < MIN_WORDS:
             end += 1
         if end > count:
             break
         runs.add((start, end))
-    for end in range(MIN_SENTENCES, count + 1):
-        while first + 1 <= end - MIN_SENTENCES and upto[end] - upto[first + 1] >= MIN_WORDS:
+    for end in range(MIN_PIECES, count + 1):
+        while first + 1 <= end - MIN_PIECES and upto[end] - upto[first + 1] >= MIN_WORDS:
             first += 1
         if upto[end] - upto[first] >= MIN_WORDS:
             runs.add((first, end))
@@ -66,7 +104,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             for doc_id, key, text in batch.iloc[at : at + 500][["doc_id", "text_key", "text"]].itertuples(index=False):
                 seen: set[int] = set()
-                for run, start, end in sentence_runs(text):
+                for run, start, end in passage_runs(text):
                     rows.append((doc_id, key, run, start, end, run in seen))
                     seen.add(run)
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "run", "start", "end", "again"])
