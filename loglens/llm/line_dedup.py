@@ -1,12 +1,10 @@
 """Lines repeated across documents, reported as compressed keep bitmaps.
 
 A line's key is the line without surrounding white space and with A-Z in lower
-case.  Keys are hashed to 128 bits and range-partitioned by hash and document,
-sorted by document and position, so the first occurrence of a key in each
-document streams past in order and a key found in very many documents is spread
-over several partitions.  The result says which lines of a document stay as runs
-``(start, length)``, which is the run-length form of a bitmap; no text is moved
-until a caller applies it.
+case.  Keys are hashed to 128 bits; the documents holding a key are counted by hash,
+and repeated keys are joined back to their lines.  The result says which lines of a
+document stay as runs ``(start, length)``, which is the run-length form of a bitmap;
+no text is moved until a caller applies it.
 """
 
 from __future__ import annotations
@@ -48,19 +46,14 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     ``dropped`` lists runs of dropped lines as (start, length), 0-based and
     ascending.  Rows without doc_id count as one document, smaller than others.
     """
-    ordered = staged(
-        line_occurrences(docs, min_chars)
-        .repartitionByRange("h1", "h2", "doc_id")
-        .sortWithinPartitions("h1", "h2", F.desc("doc_id"), "pos"),
-        "lines",
-    )
-    per_document = ordered.groupBy("h1", "h2", "doc_id").agg(F.min("pos").alias("first_pos"))
+    lines = staged(line_occurrences(docs, min_chars), "lines")
+    per_document = lines.select("h1", "h2", "doc_id").distinct()
     repeated = (
         per_document.groupBy("h1", "h2")
         .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .filter(F.col("n_docs") >= min_docs)
     )
-    lost = ordered.join(repeated, ["h1", "h2"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    lost = lines.join(repeated, ["h1", "h2"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     positions = lost.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("pos")).alias("at"))
     # A run starts where the previous position is not dropped; pos - rank is constant along a run.
     starts = F.filter("at", lambda p, i: (i == 0) | (F.get("at", i - 1) != p - 1))
