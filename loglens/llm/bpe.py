@@ -87,7 +87,7 @@ def _highest(text: str) -> int:
         return 0xFFFF if len(text.encode("utf-16-le", "surrogatepass")) == 2 * len(text) else sys.maxunicode
 
 
-class _Remembered(dict):
+class Remembered(dict):
     """Ids of pieces seen lately; a missing piece is encoded."""
 
     def __init__(self, encode):
@@ -130,7 +130,7 @@ class Encoder:
         self._right: dict[int, list] = {}
         self._left: dict[int, list] = {}
         self._fit: dict[tuple[int, int], bool] = {}
-        self._pieces = _Remembered(self._encode_piece)
+        self._pieces = Remembered(self._encode_piece)
 
         self.automaton = ahocorasick.Automaton()
         stable: set[int] = set()

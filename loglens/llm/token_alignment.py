@@ -19,6 +19,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,20 +31,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.bpe import default_tokenizer, encoder_for
+from loglens.llm.bpe import Remembered, default_tokenizer, encoder_for
 from loglens.llm.staging import read_documents, staged, text_or_empty
 
 PIECE_FILE = "piece_bpe_32k.model"
 # Characters of text in a block of documents; a longer text is a block of its own.
-BLOCK_CHARS = 4_000_000
-MAX_REMEMBERED = 400_000
+BLOCK_CHARS = 2_000_000
 
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, block long"
 _LINKED = f"{_DOCUMENT}, links binary, pairs array<long>, pair_docs array<int>"
 
 
 class BytePairs:
-    """Ids and token bytes of a byte-level BPE vocabulary; special tokens are plain text."""
+    """Ids and token bytes of a byte-level BPE vocabulary; special tokens are plain text.
+
+    Every byte is a token, so the tokens of a text always join to a space and the text.
+    """
 
     def __init__(self, tokenizer_json: str):
         self._encoder = encoder_for(json.dumps(json.loads(tokenizer_json) | {"added_tokens": []}))
@@ -53,6 +56,10 @@ class BytePairs:
         return np.frombuffer(self._encoder.encode(" " + text), dtype="<u4").astype(np.int64)
 
 
+class Changed(ValueError):
+    """A tokenizer has no tokens that join to the text as it is."""
+
+
 class Pieces:
     """Ids and token bytes of a sentencepiece model that puts a space before the text."""
 
@@ -65,23 +72,22 @@ class Pieces:
         ]
         # No piece goes on after a word, so words are encoded alone and remembered.
         self._by_word = not any(re.search("[^▁]▁", name) for name in names)
-        self._words: dict[str, bytes] = {}
+        self._words = Remembered(self._exact)
 
-    def _word(self, word: str) -> bytes:
-        ids = np.array(self._model.encode(word[1:]), dtype="<u4").tobytes()
-        if len(word) < 64:
-            if len(self._words) >= MAX_REMEMBERED:
-                self._words.clear()
-            self._words[word] = ids
-        return ids
+    def _exact(self, spaced: str) -> bytes:
+        """Ids of a text given with the space before it."""
+        ids = self._model.encode(spaced[1:])
+        if b"".join(map(self.token_bytes.__getitem__, ids)) != spaced.encode("utf-8", "surrogatepass"):
+            raise Changed(spaced)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         # the model reads its own mark for a space as a space
         if self._by_word and "▁" not in text:
-            known = self._words
-            words = re.findall(" +[^ ]*", " " + text)
-            return np.frombuffer(b"".join([known.get(w) or self._word(w) for w in words]), dtype="<u4").astype(np.int64)
-        return np.array(self._model.encode(text), dtype=np.int64)
+            ids = b"".join(map(self._words.__getitem__, re.findall(" +[^ ]*", " " + text)))
+        else:
+            ids = self._exact(" " + text)
+        return np.frombuffer(ids, dtype="<u4").astype(np.int64)
 
 
 def gallop(wanted: np.ndarray, start: np.ndarray, stop: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -105,6 +111,17 @@ def gallop(wanted: np.ndarray, start: np.ndarray, stop: np.ndarray, ends: np.nda
     return low
 
 
+def gallop_in_order(wanted: np.ndarray, start: np.ndarray, stop: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``gallop`` for ascending ``wanted``: every second one is searched first, the others
+    go on from where the one before them ended, so most take a step or two."""
+    if len(wanted) < 2:
+        return gallop(wanted, start, stop, ends)
+    found = np.empty_like(start)
+    found[::2] = gallop_in_order(wanted[::2], start[::2], stop[::2], ends)
+    found[1::2] = gallop(wanted[1::2], np.maximum(start[1::2], found[:-1:2]), stop[1::2], ends)
+    return found
+
+
 def _links(ends: np.ndarray, bounds: np.ndarray, other_ends: np.ndarray, other_bounds: np.ndarray, docs: np.ndarray):
     """Align the tokens of ``docs`` with the other tokenizer's longer lists.
 
@@ -115,7 +132,7 @@ def _links(ends: np.ndarray, bounds: np.ndarray, other_ends: np.ndarray, other_b
     counts = np.diff(bounds)[docs]
     token = np.repeat(bounds[docs] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
     start, stop = (np.repeat(b[docs], counts) for b in (other_bounds[:-1], other_bounds[1:]))
-    last = gallop(ends[token], start, stop, other_ends)
+    last = gallop_in_order(ends[token], start, stop, other_ends)
     common = other_ends[last] == ends[token]
     first = np.where(token == np.repeat(bounds[docs], counts), start, np.concatenate(([0], (last + common)[:-1])))
     return token, first, last, common
@@ -160,10 +177,13 @@ class Aligner:
 
     def _encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of both tokenizers, none if either changes the text."""
-        found = tuple(kind.encode(text) for kind in self.kinds)
-        whole = (" " + text).encode("utf-8", "surrogatepass")
-        same = text and all(b"".join(map(k.token_bytes.__getitem__, ids.tolist())) == whole for k, ids in zip(self.kinds, found))
-        return found if same else (np.zeros(0, dtype=np.int64),) * 2
+        try:
+            if text:
+                pieces = self.kinds[1].encode(text)
+                return self.kinds[0].encode(text), pieces
+        except Changed:
+            pass
+        return (np.zeros(0, dtype=np.int64),) * 2
 
     def align(self, doc_ids: list, texts: list[str], block: int) -> pd.DataFrame:
         """One row for each text; the first also holds the pairs of the block."""
@@ -210,6 +230,12 @@ class Aligner:
         return rows
 
 
+@lru_cache(maxsize=1)
+def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
+    """One for each Python worker, which remembers words from task to task."""
+    return Aligner(tokenizer_json, model)
+
+
 def _judge(docs: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     """Best links and the sum of counts of the documents of one block."""
     counts = np.zeros(len(pairs), dtype=np.int64)
@@ -246,7 +272,7 @@ def align_documents(docs: DataFrame, tokenizer: str | None = None, pieces: str |
     shared = spark.sparkContext.broadcast((vocabulary, model))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(*shared.value)
+        aligner = _aligner(*shared.value)
         ids, texts, size = [], [], 0
         block = TaskContext.get().partitionId() << 32
         for batch in batches:

@@ -86,6 +86,8 @@ def test_gallop_finds_first_end_that_reaches():
         start = np.zeros(40, dtype=np.int64)
         found = token_alignment.gallop(wanted, start, start + len(ends), ends)
         assert found.tolist() == np.searchsorted(ends, wanted).tolist()
+        in_order = token_alignment.gallop_in_order(np.sort(wanted), start, start + len(ends), ends)
+        assert in_order.tolist() == np.sort(found).tolist()
 
 
 def test_no_documents(spark):
