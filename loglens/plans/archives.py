@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from loglens.functions.timeparts import utc_day
 from loglens.operators.lines import distinct_lines
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_raw
+from loglens.plans.log_store import LOG_TABLE, add_archived_lines
 from loglens.sources.archives import archive_lines, archive_status, decode_archives
-from loglens.plans.tables import add_log_lines
 from loglens.storage import cut_lineage, save_table
 
 ARCHIVE_LINE_COLUMNS = ("path", "line_no", "raw", "level", "client_id", "stage", "ts")
@@ -21,12 +21,12 @@ def parsed_archive_lines(decoded: DataFrame) -> DataFrame:
     return parse_raw(archive_lines(decoded))
 
 
-def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table: str = "loggers",
+def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table: str = LOG_TABLE,
                         quarantine_table: str = ARCHIVE_QUARANTINE_TABLE) -> DataFrame:
     """Decode archives by extension and add their lines to the log table.
 
     Archives that do not decode in full are written to the quarantine table
-    with their error.  Lines that the log table already holds are not added
+    with their error.  Archives that the log table already holds are not added
     again, so a rerun adds nothing.  Returns the parsed
     lines of every decodable archive.
     """
@@ -36,7 +36,7 @@ def ingest_log_archives(spark: SparkSession, log_archive: DataFrame, log_table:
 
     lines = parsed_archive_lines(decoded)
     rows = lines.select(F.col("path").alias("log_file"), *[c for c in LOG_TABLE_COLUMNS if c != "log_file"])
-    add_log_lines(rows, log_table)
+    add_archived_lines(rows, log_table)
     return lines.select(*ARCHIVE_LINE_COLUMNS)
 
 

@@ -1,23 +1,21 @@
 """Loading the inputs into catalog tables.
 
 ``loggers`` holds one typed row per log line; ``interesting`` holds the parsed
-watchlist rows, which are also kept as gzip-compressed CSV with one header.
+watchlist rows, which are also kept as gzip-compressed CSV.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.timeparts import utc_day
 from loglens.operators.lines import distinct_lines
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines, parse_raw
+from loglens.plans.log_store import LOG_TABLE, replace_shipped_lines
 from loglens.plans.messages import malformed_reason
 from loglens.sources.watchlist import WATCHLIST_COLUMNS, parse_watchlist
-from loglens.storage import save_table, table_location
+from loglens.storage import save_table
 
-LOG_TABLE = "loggers"
 WATCHLIST_TABLE = "interesting"
 
 
@@ -29,61 +27,21 @@ def log_table_rows(crawl_log: DataFrame) -> DataFrame:
     return parse_log_lines(distinct_lines(crawl_log.select("log_file", "line_no", "line"))).select(*LOG_TABLE_COLUMNS)
 
 
-# The stored log table is partitioned by the UTC day of the line time (NULL
-# for lines without one), so time-range reads skip other days.
-LOG_TABLE_PARTITION = "day"
-
-
-def with_log_partition(rows: DataFrame) -> DataFrame:
-    """Typed log rows with the partition column, balanced for writing.
-
-    The rebalance hint lets adaptive execution split a day holding much of the
-    data and merge small ones, so each day gets a few well-sized files.
-    """
-    return rows.withColumn(LOG_TABLE_PARTITION, utc_day(F.col("ts"))).hint("rebalance", LOG_TABLE_PARTITION)
-
-
-def stored_log_lines(spark: SparkSession, table: str = LOG_TABLE) -> DataFrame | None:
-    """What the log table's folder holds, whether or not this session knows the
-    table; None when nothing is stored yet."""
-    try:
-        return spark.read.parquet(table_location(spark, table))
-    except AnalysisException:
-        return None
-
-
-def add_log_lines(rows: DataFrame, table: str = LOG_TABLE) -> None:
-    """Add typed log rows whose (log_file, line_no) the log table lacks.
+def load_log_table(spark: SparkSession, crawl_log: DataFrame, table: str = LOG_TABLE) -> DataFrame:
+    """Parse the shipped lines without redelivered copies and return them.
 
-    Every job that fills the table goes through here.  A log line never changes, so
-    files are only ever added: rows of other sources stay, a rerun adds nothing, and
-    readers that hold an older list of files keep working.  The catalog entry is
-    made anew over the folder afterwards.
+    They replace the shipped lines of the log table; its archived lines stay.
     """
-    spark = rows.sparkSession
-    path = table_location(spark, table)
-    stored = stored_log_lines(spark, table)
-    if stored is not None:
-        rows = rows.join(stored.select("log_file", "line_no"), ["log_file", "line_no"], "left_anti")
-    with_log_partition(rows.select(*LOG_TABLE_COLUMNS)).write.mode("append").partitionBy(LOG_TABLE_PARTITION).parquet(path)
-    if stored_log_lines(spark, table) is not None:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table: its files stay
-        spark.catalog.createTable(table, path=path, source="parquet")
-        spark.catalog.recoverPartitions(table)
-
-
-def load_log_table(spark: SparkSession, crawl_log: DataFrame, table: str = LOG_TABLE) -> DataFrame:
-    """Parse the shipped lines without redelivered copies, add them to the log table
-    and return them."""
     rows = log_table_rows(crawl_log)
-    add_log_lines(rows, table)
+    replace_shipped_lines(rows, table)
     return rows
 
 
 def write_compressed_csv(df: DataFrame, path: str) -> None:
-    """Write rows as gzip-compressed CSV with one header line.
+    """Write rows as gzip-compressed CSV files, each with one header: its first line.
 
-    Text is written untrimmed; an empty string is written quoted ("") and a
+    So every file is a CSV table of its own for any reader, and no reader that knows
+    about headers takes one for a row.  Text is written untrimmed; an empty string is written quoted ("") and a
     NULL as an empty field, so ``read_compressed_csv`` tells them apart.
     """
     (
@@ -132,7 +90,7 @@ QUARANTINE_TABLE = "quarantine"
 def quarantine_and_load(spark: SparkSession, lines: DataFrame, quarantine_table: str = QUARANTINE_TABLE,
                         log_table: str = LOG_TABLE) -> DataFrame:
     """Split lines by the envelope checks: malformed lines go to the quarantine
-    table with their reason, well-formed ones to the typed log table.
+    table with their reason, well-formed ones become the shipped lines of the log table.
 
     Copies go before parsing, so the shuffle carries raw lines only.  Both writes
     parse the input, which costs less than storing the whole parsed log in between.
@@ -140,6 +98,6 @@ def quarantine_and_load(spark: SparkSession, lines: DataFrame, quarantine_table:
     checked = malformed_reason(parse_raw(distinct_lines(lines.select("log_file", "line_no", "raw"))))
     bad = checked.filter(F.col("reason").isNotNull()).select("log_file", "line_no", "raw", "reason")
     good = checked.filter(F.col("reason").isNull()).select(*LOG_TABLE_COLUMNS)
-    add_log_lines(good, log_table)
+    replace_shipped_lines(good, log_table)
     save_table(bad, quarantine_table)
     return bad

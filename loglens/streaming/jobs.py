@@ -10,6 +10,8 @@ crash replaces what it wrote before.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from loglens.functions.envelope import repo_name_part
 from loglens.functions.timeparts import hour_start, utc_day
 from loglens.operators.joins import join_checked
 from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
+from loglens.plans.log_store import LOG_TABLE, SHIPPED, own_load, publish, write_part
 from loglens.plans.requests import request_facts
 from loglens.storage import cut_lineage
 from loglens.streaming.common import (
@@ -44,21 +47,24 @@ def _on_time():
 # ---------------------------------------------------------------- ingest
 
 def stream_log_ingest(
-    spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH, table: str = LOG_TABLE
 ) -> DataFrame:
-    """Append each shipped line once to the typed log table at ``root``/table.
+    """Append each shipped line once to the log table, one part for every batch.
 
-    Late lines and lines without a shipping time are kept.
+    The stream begins a load of its own, which takes the place of the shipped lines
+    loaded before.  Late lines and lines without a shipping time are kept.
     """
-    table = f"{root}/table"
+    taken = f"{root}/table"
+    load = own_load(spark, hashlib.sha1(root.encode()).hexdigest()[:16], table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = parse_log_lines(batch).select(*LOG_TABLE_COLUMNS, "shipped_at").withColumn("day", _arrival_day())
-        new = append_new_facts(rows.drop("shipped_at"), batch_id, table, "day")
-        new.unpersist()
+        new = append_new_facts(rows.drop("shipped_at"), batch_id, taken, "day")
+        write_part(new, SHIPPED, load, str(batch_id), table)
+        publish(batch.sparkSession, table)
 
     run_to_end(log_stream(spark, source, files_per_batch), handle, f"{root}/checkpoint")
-    return read_facts(spark, table).select(*INGEST_COLUMNS)
+    return read_facts(spark, taken).select(*INGEST_COLUMNS)
 
 
 # ---------------------------------------------------------------- event-time windows
