@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
 from loglens.plans import (
-    archives, messages, models, recrawl, release, reports, requests, tables, timeline, traces, watchlist,
+    archives, fields, lineage, messages, models, pauses, recrawl, release, reports, requests, shifts, summaries,
+    survival, tables, timeline, traces, watchlist,
 )
 from loglens.sources.archives import decode_archives
 from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
 from loglens.sources.watchlist import parse_watchlist
 from loglens.storage import save_table, state_dir
-from loglens.streaming import incremental
+from loglens.streaming import incremental, recovery
 from loglens.streaming import jobs as stream_jobs
 
 
@@ -431,6 +432,12 @@ def stream_watchlist_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed URLs with the time they were fetched within the hour; lasting ones raise an alert."""
+    src = table_path(data_dir, "crawl_log")
+    return recovery.stream_failure_recovery(spark, src, _stream_root(spark, "stream_failure_recovery", src))
+
+
 def log_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-question report kept current as batches arrive."""
     src = table_path(data_dir, "crawl_log")
@@ -506,3 +513,44 @@ def watchlist_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each watched repository, as table `interesting_history`."""
     root = state_dir(spark, "watchlist_history", table_path(data_dir, "watchlist_csv"))
     return watchlist.store_history(spark, _watchlist(spark, data_dir), root)
+
+
+# ----------------------------------------------------------------- stored summaries and intervals
+
+def latency_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency percentiles of every rolling day, from hourly summaries (table `latency_hours`)."""
+    root = state_dir(spark, "latency_hours", table_path(data_dir, "crawl_log"))
+    return summaries.rolling_latency(summaries.add_latency_hours(spark, _lines(spark, data_dir), root))
+
+
+def repos_shared_by_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories requested on both of any two days, from daily summaries (table `repo_days`)."""
+    archived = archives.parsed_archive_lines(decode_archives(read_log_archive(spark, data_dir)))
+    return summaries.repos_shared_by_days(summaries.save_repo_days(_lines(spark, data_dir), archived))
+
+
+def pause_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests in flight during each rate-limit pause, by all clients and by the pausing one."""
+    return pauses.pause_traffic(_lines(spark, data_dir), _facts(spark, data_dir, "client_id", "ts", "latency_ms"))
+
+
+# ----------------------------------------------------------------- slow changes and lineage
+
+def failed_url_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per status code, the chance that a failed URL is still missing after so many hours."""
+    return survival.failed_url_survival(_facts(spark, data_dir, "ts", "outcome", "url", "status_code"))
+
+
+def client_volume_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each client's log volume changed for good, its daily rhythm set aside."""
+    return shifts.client_volume_shifts(_lines(spark, data_dir))
+
+
+def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain of forks from every watched repository back to its original."""
+    return lineage.fork_lineage(_watchlist(spark, data_dir))
+
+
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and types of the values in log messages; the values go to table `message_values`."""
+    return fields.message_fields(fields.save_message_values(_lines(spark, data_dir)))

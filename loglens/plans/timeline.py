@@ -65,6 +65,12 @@ def _hour_counts(lines: DataFrame, keys: list[str]) -> DataFrame:
     return distinct_lines(picked).groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("y"))
 
 
+def client_hours(lines: DataFrame) -> DataFrame:
+    """Lines per client and UTC hour; the hour of lines without a time is NULL."""
+    picked = lines.select("client_id", hour_bucket(F.col("ts")).alias("bucket"), "log_file", "line_no")
+    return distinct_lines(picked).groupBy("client_id", "bucket").agg(F.count(F.lit(1)).alias("y"))
+
+
 def hourly_volume_trend(lines: DataFrame) -> DataFrame:
     """Per client, least-squares line y = intercept + slope x over hourly volume.
 
@@ -76,10 +82,7 @@ def hourly_volume_trend(lines: DataFrame) -> DataFrame:
     # One small row per client and hour, read for the span and for the sums.  The
     # span covers every timed line, with or without a client; a client without any
     # timed line has a NULL bucket and sums of zero.
-    hours = cut_lineage(
-        distinct_lines(lines.select("client_id", hour_bucket(F.col("ts")).alias("bucket"), "log_file", "line_no"))
-        .groupBy("client_id", "bucket").agg(F.count(F.lit(1)).alias("y"))
-    )
+    hours = cut_lineage(client_hours(lines))
     span = hours.agg(F.min("bucket").alias("b0"), F.max("bucket").alias("b1"))
     bounds = span.select(F.struct("b0", (F.col("b1") - F.col("b0") + 1).alias("nb"))).scalar()
     b0, n_buckets = bounds.getField("b0"), bounds.getField("nb")

@@ -37,7 +37,7 @@ def _arrival_day():
     return F.coalesce(utc_day(F.col("shipped_at")), utc_day(F.col("ts")))
 
 
-def _on_time():
+def on_time():
     """Line time known, shipped and shipped at most an hour after it (the
     time is referenced once; a NULL on either side is not on time)."""
     delay = F.unix_micros(F.col("shipped_at")) - F.unix_micros(F.col("ts"))
@@ -124,7 +124,7 @@ def stream_level_windows(
     """Ten-minute event-time counts per level; lines shipped over an hour late dropped."""
 
     def select_facts(batch: DataFrame) -> DataFrame:
-        return parse_log_lines(batch).filter(_on_time()).select("log_file", "line_no", "ts", "shipped_at", "level")
+        return parse_log_lines(batch).filter(on_time()).select("log_file", "line_no", "ts", "shipped_at", "level")
 
     out = _windowed_stream(spark, source, root, 10, ["level"], select_facts, files_per_batch)
     return out.select("window_start", "window_end", "level", "n")
@@ -137,7 +137,7 @@ def stream_failure_alerts(
 
     def select_facts(batch: DataFrame) -> DataFrame:
         facts = request_facts(parse_log_lines(batch), ("ts", "client_id", "outcome", "shipped_at"))
-        return facts.filter((F.col("outcome") == "failure") & _on_time()).select(
+        return facts.filter((F.col("outcome") == "failure") & on_time()).select(
             "log_file", "line_no", "ts", "shipped_at", "client_id"
         )
 

@@ -35,6 +35,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return ("f", float(f"{v:.9g}"))
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, int):
         return ("f", float(f"{float(v):.9g}"))
     return v
