@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
 from loglens.plans import (
-    archives, fields, lineage, messages, models, pauses, recrawl, release, reports, requests, shifts, summaries,
-    survival, tables, timeline, traces, watchlist,
+    archives, fields, lineage, messages, models, pauses, precursors, recrawl, release, reports, requests, shifts,
+    summaries, survival, tables, timeline, traces, watchlist,
 )
 from loglens.sources.archives import decode_archives
 from loglens.sources.tables import read_crawl_log, read_log_archive, read_watchlist_csv, table_path
@@ -554,3 +554,8 @@ def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and types of the values in log messages; the values go to table `message_values`."""
     return fields.message_fields(fields.save_message_values(_lines(spark, data_dir)))
+
+
+def crash_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message sequences that come before stack traces, and how much more often than elsewhere."""
+    return precursors.crash_precursors(_lines(spark, data_dir))

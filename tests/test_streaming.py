@@ -18,7 +18,7 @@ from loglens.plans import sql
 from loglens.operators.parse import parse_log_lines
 from loglens.plans import questions as q
 from loglens.sources.watchlist import parse_watchlist
-from loglens.streaming import incremental
+from loglens.streaming import incremental, recovery
 from loglens.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows, normalized
 
@@ -179,3 +179,21 @@ def test_final_windows_are_emitted_once(spark, split_log):
     ).agg(F.max(F.unix_micros("shipped_at"))).first()[0]
     closed = final.filter(F.unix_micros("window_end") <= latest - 3_600_000_000).select("window_start", "level", "n")
     assert sorted(emitted) == sorted(tuple(r) for r in closed.collect()) != []
+
+
+def test_failure_recovery_across_restarts(spark, split_log, sf0001):
+    """Two runs give the batch answer; settled failures are emitted once, lasting ones apart."""
+    base, folder, _ = split_log
+    root = tempfile.mkdtemp(prefix="loglens-state-")
+    live = os.path.join(base, "recovery")
+    os.makedirs(live)
+    for parts in ((0,), (1, 2), ()):
+        for p in parts:
+            for name in os.listdir(os.path.join(folder, f"b{p}")):
+                if name.endswith(".parquet"):
+                    shutil.copy(os.path.join(folder, f"b{p}", name), os.path.join(live, f"b{p}-{name}"))
+        got = recovery.stream_failure_recovery(spark, live, root, files_per_batch=1)
+    assert_same_rows(got, sf0001, sql.statement("stream_failure_recovery"))
+    emitted = spark.read.parquet(f"{root}/outcomes")
+    assert 0 < emitted.count() == emitted.select("log_file", "line_no").distinct().count() <= got.count()
+    assert emitted.filter("lasting <> (recovered_at IS NULL)").count() == 0
