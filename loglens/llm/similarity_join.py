@@ -172,9 +172,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group all documents that are linked by a similarity of at least 0.8.
 
     One row per input row: doc_id, text_key, class_id (smallest doc_id of its
-    group), n_links (other documents it is linked to, copies included) and
-    n_linked_texts (different shingle sets it is linked to).  A group is a
-    connected component of links.  Texts without words are copies of each other,
+    group, null if none has one), n_links (other documents it is linked to, copies
+    included), n_linked_texts (different shingle sets it is linked to) and kept, true
+    for the document that stands for its group.  A group is a connected component of
+    links.  Texts without words are copies of each other,
     and a null text counts as empty.
     """
     text = text_or_empty()
@@ -184,7 +185,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     described = staged(
         rows.mapInPandas(_describe, "doc_id long, text_key long, set_id binary, bands array<long>"), "minhashes"
     )
-    first = F.min(F.struct("doc_id", "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
     classes = staged(
         described.groupBy("set_id").agg(F.count("*").alias("copies"), first.alias("first"), F.first("bands").alias("bands")),
         "classes",
@@ -237,26 +238,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(totals, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
-    smallest = labelled.groupBy("component").agg(F.min("first.doc_id").alias("class_id"))
+    smallest = labelled.groupBy("component").agg(F.min("first").alias("leader"))
     result = staged(
         labelled.join(smallest, "component").select(
-            "set_id", "copies", "class_id",
+            "set_id", "copies", "leader",
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("texts", F.lit(0)).cast("long").alias("n_linked_texts"),
         ),
         "groups",
     )
+    stands = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (F.col("text_key") == F.col("leader.text_key"))
     return join_groups(described.drop("bands"), result, ["set_id"], "copies", ["doc_id", "text_key"]).select(
-        "doc_id", "text_key", "class_id", "n_links", "n_linked_texts"
+        "doc_id", "text_key", F.col("leader.doc_id").alias("class_id"), "n_links", "n_linked_texts", stands.alias("kept")
     )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of ``docs`` for each group of near duplicates, the one with the
     smallest doc_id, with all its columns."""
-    grouped = near_duplicates(docs)
-    chosen = grouped.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id", "text_key")
-    return pick_rows(docs, chosen)
+    return pick_rows(docs, near_duplicates(docs).filter("kept").select("doc_id", "text_key"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,6 +135,15 @@ def test_similarity_join_finds_every_link(docs, rows, empty):
     assert similarity_join.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_a_group_is_named_by_its_smallest_id_whatever_ids_are_missing(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(4, text), (None, text), (9, text), (None, "alone"), (7, "two words"), (7, "two  words")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.class_id, r.kept) for r in similarity_join.near_duplicates(table).collect())
+    assert found[4, 4, True] == found[None, 4, False] == found[9, 4, False] == found[None, None, True] == 1
+    assert sorted(r.doc_id or 0 for r in similarity_join.drop_near_duplicates(table).collect()) == [0, 4, 7]
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     tokenizer = Tokenizer.from_file(bpe.default_tokenizer())
     for row in bpe.encode_documents(docs).join(docs.select("doc_id", "text"), "doc_id").filter("doc_id <> 7").collect():
@@ -235,7 +244,7 @@ def test_replies_are_linked_and_quotes_removed(spark):
 def test_conversations_of_unequal_length_reach_their_start(spark):
     replies = [(1, 100 + n, 99 + n) for n in range(1, 38)] + [(2, 1001, 1000), (2, 1002, 1001), (None, 2001, 2000)]
     got = reply_threads.conversation_starts(spark.createDataFrame(replies, "thread long, message_id long, reply_to long"))
-    assert sorted(map(tuple, got.collect())) == [(100 + n, 100, n) for n in range(1, 38)] + [
+    assert sorted(map(tuple, got.drop("thread").collect())) == [(100 + n, 100, n) for n in range(1, 38)] + [
         (1001, 1000, 1), (1002, 1000, 2), (2001, 2000, 1)
     ]
 
