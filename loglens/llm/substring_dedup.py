@@ -10,25 +10,30 @@ words holds such a run, whatever stands around it.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loglens.llm.staging import join_groups, read_documents, staged, text_key, text_or_empty
+from loglens.llm.staging import join_groups, read_documents, staged, text_or_empty
 
 MIN_PIECES = 2
 MIN_WORDS = 15
 # Of so many consecutive words within a sentence, a piece ends after one at least.
 CUT_WINDOW = 16
 
+# Stands for a missing doc_id, after all others.
+NO_ID = (1 << 63) - 1
+
 # A sentence ends with its punctuation before white space, or with its line.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?]+(?!\s|$|[.!?]))*(?:[.!?]+|$)?", re.MULTILINE)
 _WORD = re.compile(r"\w+")
+_HASH = struct.Struct("<qi")
 
 
 def _cuts(words: list[str]) -> list[int]:
@@ -67,7 +72,7 @@ def _pieces(text: str) -> Iterator[tuple[int, int, list[str]]]:
 
 
 def passage_runs(text: str) -> list[tuple[int, int, int]]:
-    """Runs of pieces as (hash, start, end), the places in code points.
+    """Runs of pieces as (hash, start, end): 12 bytes, and the places in code points.
 
     From every piece a run leads forward, and to every piece one leads from before,
     each as short as ``MIN_PIECES`` and ``MIN_WORDS`` allow; so the runs inside a
@@ -92,10 +97,7 @@ def passage_runs(text: str) -> list[tuple[int, int, int]]:
             first += 1
         if upto[end] - upto[first] >= MIN_WORDS:
             runs.add((first, end))
-    return [
-        (xxhash.xxh3_64_intdigest(b"".join(digests[a:b])) - (1 << 63), places[a][0], places[b - 1][1])
-        for a, b in sorted(runs)
-    ]
+    return [(xxhash.xxh3_128_digest(b"".join(digests[a:b]))[:12], places[a][0], places[b - 1][1]) for a, b in sorted(runs)]
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,11 +105,11 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), 500):
             rows = []
             for doc_id, key, text in batch.iloc[at : at + 500][["doc_id", "text_key", "text"]].itertuples(index=False):
-                seen: set[int] = set()
+                seen: set[bytes] = set()
                 for run, start, end in passage_runs(text):
-                    rows.append((doc_id, key, run, start, end, run in seen))
+                    rows.append((doc_id, key, *_HASH.unpack(run), start, end, run in seen))
                     seen.add(run)
-            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "run", "start", "end", "again"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_key", "run", "run_rest", "start", "end", "again"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -115,29 +117,38 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists (start, end, first_doc_id) in code points.  The first place of a
     passage is in the smallest doc_id, and there the first one in the text; rows
-    without doc_id count as one document after all others.
+    without doc_id come after all others.  Of different texts with one doc_id a single one
+    comes first.  ``text_key`` is a 32-bit hash that tells these apart; a missing doc_id
+    is given as ``NO_ID``.
     """
     text = text_or_empty()
-    last = (1 << 63) - 1
     rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), text_key(text).alias("text_key"), text.alias("text")
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.hash(text).alias("text_key"), text.alias("text")
     )
     runs = staged(
-        rows.mapInPandas(_runs, "doc_id long, text_key long, run long, start int, end int, again boolean"), "runs"
+        rows.mapInPandas(_runs, "doc_id long, text_key int, run long, run_rest int, start int, end int, again boolean"), "runs"
     )
+    # doc_id and text_key as one number, which hash aggregation can update in place
+    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("text_key").cast("decimal(10,0)")
     repeated = staged(
-        runs.groupBy("run").agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc_id")).filter("places > 1"),
+        runs.groupBy("run", "run_rest")
+        .agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc_id"), F.min(place).alias("first_place"))
+        .filter("places > 1"),
         "repeated",
     )
-    covered = join_groups(runs, repeated, ["run"], "places", ["doc_id", "start"]).filter("again or doc_id <> first_doc_id")
+    covered = join_groups(runs, repeated, ["run", "run_rest"], "places", ["doc_id", "start"]).filter(
+        F.col("again") | (place != F.col("first_place"))
+    )
     return covered.groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", "first_doc_id"))).alias("spans")
-    ).withColumn("doc_id", F.nullif("doc_id", F.lit(last)))
+        F.array_sort(F.collect_set(F.struct("start", "end", F.nullif("first_doc_id", F.lit(NO_ID)).alias("first_doc_id")))).alias("spans")
+    )
 
 
 @F.pandas_udf(StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(text: str, places) -> str:
+def _without(texts: pd.Series, spans: pd.Series, copies: pd.Series) -> pd.Series:
+    def cut(text: str, places, copy: bool) -> str:
+        if copy:  # the first copy of the row holds all its passages
+            places = [{"start": start, "end": end} for start, end in sorted(run[1:] for run in passage_runs(text))]
         if places is None:
             return text
         kept, at = [], 0
@@ -147,22 +158,33 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
             at = max(at, place["end"])
         return "".join([*kept, text[at:]])
 
-    return pd.Series([cut(text, places) for text, places in zip(texts, spans)], dtype=object)
+    return pd.Series([cut(*row) for row in zip(texts, spans, copies)], dtype=object)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Every document without its repeated passages: doc_id, text, n_removed (code
-    points), first_doc_ids (documents that keep the removed passages)."""
+    points), first_doc_ids (documents that keep the removed passages).
+
+    Of rows repeated with one doc_id and text the first keeps its passages.  A null text
+    counts as empty; other columns are ignored.
+    """
     text = text_or_empty()
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key(text).alias("text_key"), text.alias("full"))
-    passages = repeated_passages(docs).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "spans")
-    joined = rows.join(passages, rows.doc_id.eqNullSafe(passages.id) & (rows.text_key == passages.key), "left")
-    kept = joined.select("doc_id", "full", "spans", _without(F.col("full"), F.col("spans")).alias("text"))
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.hash(text).alias("text_key"), text.alias("full")
+    )
+    # The join brings copies of a row together, so the window moves no text.
+    copies = Window.partitionBy("doc_id", "text_key").orderBy("doc_id")
+    joined = rows.join(repeated_passages(docs), ["doc_id", "text_key"], "left").withColumn("copy", F.row_number().over(copies) > 1)
+    own_id = F.nullif("doc_id", F.lit(NO_ID))
+    kept = joined.select(
+        own_id.alias("doc_id"), "full", F.when(F.col("copy"), F.array(own_id)).otherwise(F.col("spans.first_doc_id")).alias("firsts"),
+        _without(F.col("full"), F.col("spans"), F.col("copy")).alias("text"),
+    )
     return kept.select(
         "doc_id",
         "text",
         (F.length("full") - F.length("text")).cast("long").alias("n_removed"),
-        F.coalesce(F.array_distinct(F.col("spans.first_doc_id")), F.array().cast("array<bigint>")).alias("first_doc_ids"),
+        F.when(F.length("full") > F.length("text"), F.array_distinct("firsts")).otherwise(F.array().cast("array<bigint>")).alias("first_doc_ids"),
     )
 
 

@@ -29,3 +29,18 @@ def test_a_repeated_part_of_a_long_sentence_is_removed(spark):
     assert kept[0] == texts[0]
     assert len(set(kept[1].split()) & set(shared.split())) <= 2 * substring_dedup.CUT_WINDOW
     assert set(texts[1].split()) - set(shared.split()) <= set(kept[1].split())
+
+
+def test_rows_with_one_doc_id_keep_a_passage_only_once(spark):
+    """Different texts and equal rows with one id, rows without id, and another column named like an inner one."""
+    rng = random.Random(11)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(4, 7))) for _ in range(n)) + ". "
+    shared = "".join(words(12) for _ in range(5))
+    other = "".join(words(12) for _ in range(5))
+    rows = [(3, words(9) + shared + words(9), 1) for _ in range(3)] + [(5, other, 2)] * 3 + [(None, words(9) + other, 3), (None, None, 4)]
+    found = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, run int")).collect()
+    assert len(found) == len(rows)
+    assert sum(shared.strip() in r.text for r in found if r.doc_id == 3) == 1
+    assert sum(len(r.text) < 150 for r in found if r.doc_id == 3) == 2
+    assert sorted(r.text.strip() for r in found if r.doc_id == 5) == ["", "", other.strip()]
+    assert all(other.strip() not in r.text for r in found if r.doc_id is None)
