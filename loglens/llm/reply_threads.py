@@ -93,7 +93,7 @@ def reply_links(found: DataFrame) -> DataFrame:
 
 
 def conversation_starts(replies: DataFrame) -> DataFrame:
-    """Follow replies to their first message: message_id, start, depth.
+    """Follow replies to their first message: thread, message_id, start, depth.
 
     ``replies(thread, message_id, reply_to)`` leads from larger to smaller ids within
     a thread.  Every round doubles the distance covered, so a conversation of n replies
@@ -106,9 +106,11 @@ def conversation_starts(replies: DataFrame) -> DataFrame:
     known, arrived = under_way, []
     settled = under_way.limit(0)
     while True:
-        further = known.select(F.col("message_id").alias("m"), F.col("start").alias("s"), F.col("depth").alias("d"))
+        further = known.select(
+            F.col("thread").alias("t"), F.col("message_id").alias("m"), F.col("start").alias("s"), F.col("depth").alias("d")
+        )
         moved = cut_lineage(
-            under_way.join(further, under_way.start == further.m, "left").select(
+            under_way.join(further, under_way.thread.eqNullSafe(further.t) & (under_way.start == further.m), "left").select(
                 "thread", "message_id", F.coalesce("s", "start").alias("start"),
                 (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"), F.col("m").isNull().alias("at_start"),
             )
@@ -117,7 +119,7 @@ def conversation_starts(replies: DataFrame) -> DataFrame:
         arrived.append(at_start)
         under_way = moved.filter("not at_start").drop("at_start")
         if under_way.isEmpty():
-            return reduce(DataFrame.unionByName, arrived).select("message_id", "start", "depth")
+            return reduce(DataFrame.unionByName, arrived).select("thread", "message_id", "start", "depth")
         open_threads = under_way.select(F.col("thread").alias("t")).distinct()
         settled = settled.unionByName(at_start)
         settled = cut_lineage(settled.join(open_threads, settled.thread.eqNullSafe(open_threads.t), "left_semi"))
@@ -127,10 +129,11 @@ def conversation_starts(replies: DataFrame) -> DataFrame:
 def reply_ordered_conversations(messages: DataFrame) -> DataFrame:
     """Every message in its conversation, without quotes.
 
-    ``messages(thread, message_id, role, text)``: ids are unique and ascend with time.
-    Returns conversation (message_id that starts it), depth (replies since then),
-    message_id, reply_to, role, text and chat, the text between role markers.  Ordering
-    by conversation, depth and message_id puts replies after what they answer.
+    ``messages(thread, message_id, role, text)``: ids ascend with time and are unique in
+    their thread; messages without a thread share one.  Returns thread, conversation
+    (message_id that starts it), depth (replies since then), message_id, reply_to, role,
+    text and chat, the text between role markers.  Ordering by thread, conversation,
+    depth and message_id puts replies after what they answer.  Other columns are ignored.
     Messages that quote nothing known start a conversation; a null role reads as
     ``user``, and rows without message_id are conversations of their own.
     """
@@ -138,15 +141,16 @@ def reply_ordered_conversations(messages: DataFrame) -> DataFrame:
         "thread", F.col("message_id").cast("long").alias("message_id"), "role", text_or_empty().alias("text")
     )
     links = staged(reply_links(staged(passages(messages), "passages")), "replies")
-    starts = conversation_starts(links).withColumnRenamed("message_id", "id")
-    parents = links.select(F.col("message_id").alias("own"), "reply_to")
-    placed = messages.join(starts, messages.message_id == starts.id, "left").join(
-        parents, messages.message_id == parents.own, "left"
+    starts = conversation_starts(links).withColumnsRenamed({"thread": "t", "message_id": "id"})
+    parents = links.select(F.col("thread").alias("of"), F.col("message_id").alias("own"), "reply_to")
+    placed = messages.join(starts, messages.thread.eqNullSafe(starts.t) & (messages.message_id == starts.id), "left").join(
+        parents, messages.thread.eqNullSafe(parents.of) & (messages.message_id == parents.own), "left"
     )
     own = F.filter(F.split("text", "\n", -1), lambda line: ~line.rlike(_QUOTE))
     text = F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
     role = F.coalesce("role", F.lit("user"))
     return placed.select(
+        "thread",
         F.coalesce("start", "message_id").alias("conversation"),
         F.coalesce("depth", F.lit(0).cast("long")).alias("depth"),
         "message_id",

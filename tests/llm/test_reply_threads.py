@@ -25,3 +25,15 @@ def test_shortened_quotes_follow_the_lines_of_one_message_only(spark):
     first, second = "Hi all\nfoo\nBest regards\nAnn", "Hi all\nbar\nand more\nBest regards\nAnn"
     quote = "> Hi all\n> bar\n> Best regards\n> Ann\nFine"
     assert replies(spark, [first, second, quote]) == {1: None, 2: None, 3: 2}
+
+
+def test_messages_are_numbered_within_their_thread(spark):
+    """Equal numbers in threads with the largest ids and without id, and a column that is not needed."""
+    far = 2**63 - 1
+    rows = [(t, n, "user", text, 0) for t in (far, -far, None) for n, text in ((1, f"In {t}"), (2, f"> In {t}\nYes"), (3, "> Yes\nNo"))]
+    table = spark.createDataFrame(rows, "thread long, message_id long, role string, text string, depth int")
+    found = reply_threads.reply_ordered_conversations(table)
+    assert sorted((str(r.thread), r.message_id, r.conversation, r.depth, r.reply_to or 0) for r in found.collect()) == sorted(
+        (str(t), n, 1, n - 1, n - 1) for t in (far, -far, None) for n in (1, 2, 3)
+    )
+    assert reply_threads.reply_ordered_conversations(table.limit(0)).count() == 0
