@@ -25,7 +25,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and read it back.
 
     Cuts the lineage: whatever reads the result survives the loss of any
@@ -33,7 +33,7 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_root(spark)}/loglens/staged/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", codec).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table

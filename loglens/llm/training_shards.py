@@ -56,34 +56,36 @@ def training_slots(index: np.ndarray, count: int, key: int, rounds: int = 6) ->
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Sequences of ``length`` token ids: sequence (0, 1, ..), tokens, doc_ids.
+    """Sequences of ``length`` token ids: sequence (0, 1, ..), n_tokens, tokens, doc_ids.
 
     Every task packs its own documents one after the other; only the last sequence
     of a task is filled up with end tokens.  ``tokens`` holds little-endian unsigned
-    16-bit ids and ``doc_ids`` the documents with tokens in the sequence.
+    16-bit ids and ``doc_ids`` the documents with tokens in the sequence.  A null text has
+    only its end token, a null doc_id stays null; other columns are ignored.  Vocabularies
+    of more than 65,536 tokens stop the job.
     """
 
     shared = share_tokenizer(docs.sparkSession, tokenizer)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, task, made = encoder_for(shared.value), TaskContext.get().partitionId(), 0
-        left, left_ids = np.empty(0, dtype="<u2"), []
+        if len(encoder.token_bytes) > 1 << 8 * ID_BYTES:
+            raise ValueError(f"{len(encoder.token_bytes)} token ids do not fit in {ID_BYTES} bytes")
+        end, left, left_ids = END_TOKEN.to_bytes(4, "little"), np.empty(0, dtype="<u2"), []
 
         def rows(sequences: list, ids: list) -> pd.DataFrame:
             return pd.DataFrame({"task": task, "nth": range(made, made + len(ids)), "tokens": sequences, "doc_ids": ids})
 
         for batch in (b.iloc[at : at + 500] for b in batches for at in range(0, len(b), 500)):
             # The stream begins with what the last batch left over.
-            parts, ends, owners = [left], [len(left)], [None]
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                parts.append(np.append(np.frombuffer(encoder.encode(text), dtype="<u4"), END_TOKEN).astype("<u2"))
-                ends.append(ends[-1] + len(parts[-1]))
-                owners.append(None if pd.isna(doc_id) else int(doc_id))
-            stream, found = np.concatenate(parts), []
-            cuts = range(0, len(stream), length)
+            encoded = [encoder.encode(text) + end for text in batch["text"]]
+            ends = len(left) + np.cumsum([0, *map(len, encoded)]) // 4
+            owners = [None, *[None if pd.isna(doc_id) else int(doc_id) for doc_id in batch["doc_id"]]]
+            stream, found = np.concatenate([left, np.frombuffer(b"".join(encoded), dtype="<u4").astype("<u2")]), []
+            cuts = np.arange(0, len(stream), length)
             # Part i covers the tokens from ends[i - 1] up to ends[i].
             firsts = np.searchsorted(ends, cuts, side="right")
-            lasts = np.searchsorted(ends, [min(at + length, len(stream)) for at in cuts], side="left")
+            lasts = np.searchsorted(ends, np.minimum(cuts + length, len(stream)), side="left")
             for first, last in zip(firsts, lasts):
                 found.append((left_ids if first == 0 else []) + owners[max(first, 1) : last + 1])
             full = len(stream) // length
@@ -96,19 +98,19 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
             yield rows([filled.tobytes()], [left_ids])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    packed = staged(texts.mapInPandas(pack, "task int, nth long, tokens binary, doc_ids array<long>"), "sequences")
+    packed = staged(texts.mapInPandas(pack, "task int, nth long, tokens binary, doc_ids array<long>"), "sequences", "zstd")
     # One row for each task that packed.
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = packed.groupBy("task").agg(F.count("*").alias("n")).select(
         "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
     return packed.join(F.broadcast(offsets), "task").select(
-        (F.col("offset") + F.col("nth")).alias("sequence"), "tokens", "doc_ids"
+        (F.col("offset") + F.col("nth")).alias("sequence"), F.lit(length).alias("n_tokens"), "tokens", "doc_ids"
     )
 
 
 def with_places(sequences: DataFrame, key: int = 1, shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
-    """Sequences with their place: shard, slot, byte_offset, tokens, doc_ids."""
+    """Sequences with their place: shard, slot, byte_offset, n_tokens, tokens, doc_ids."""
     count = sequences.count()
 
     def place(index: pd.Series) -> pd.Series:
@@ -119,8 +121,8 @@ def with_places(sequences: DataFrame, key: int = 1, shard_sequences: int = SHARD
         sequences.withColumn("slot", slot)
         .withColumn("shard", F.expr(f"slot div {shard_sequences}"))
         .select(
-            "shard", "slot", (F.col("slot") % shard_sequences * (F.octet_length("tokens") + ID_BYTES)).alias("byte_offset"),
-            "tokens", "doc_ids",
+            "shard", "slot", (F.col("slot") % shard_sequences * (F.col("n_tokens") + 1) * ID_BYTES).alias("byte_offset"),
+            "n_tokens", "tokens", "doc_ids",
         )
     )
 
@@ -152,10 +154,11 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shards and list their sequences in training order.
 
     The shards go to a new folder below the shared checkpoint folder; ``folder`` names
-    the one that holds a sequence's shard file.
+    the one that holds a sequence's shard file and ``byte_offset`` its place there.  The
+    tokens travel once, into the files, and are not repeated in the list.
     """
     placed = with_places(pack_sequences(read_documents(spark, data_dir)))
     path = f"{shared_root(spark)}/loglens/shards/{uuid.uuid4().hex}"
     write_shards(placed, path)
-    ordered = placed.repartitionByRange("slot").sortWithinPartitions("slot")
+    ordered = placed.drop("tokens").repartitionByRange("slot").sortWithinPartitions("slot")
     return ordered.withColumn("folder", F.concat(F.lit(f"{path}/shard="), "shard"))
