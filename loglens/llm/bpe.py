@@ -103,6 +103,20 @@ class Remembered(dict):
         return ids
 
 
+class _Fitting(dict):
+    """Whether the tokens of a pair stay side by side; a missing pair is worked out."""
+
+    def __init__(self, side_by_side):
+        super().__init__()
+        self.side_by_side = side_by_side
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        fits = self[pair] = self.side_by_side(*pair)
+        return fits
+
+
 class Encoder:
     """Encoder and decoder for one vocabulary, with a memory of recent pieces."""
 
@@ -129,7 +143,7 @@ class Encoder:
             self.parts.setdefault(vocab[left + right], (*pair, n))
         self._right: dict[int, list] = {}
         self._left: dict[int, list] = {}
-        self._fit: dict[tuple[int, int], bool] = {}
+        self._fits = _Fitting(self._side_by_side)
         self._pieces = Remembered(self._encode_piece)
 
         self.automaton = ahocorasick.Automaton()
@@ -172,22 +186,11 @@ class Encoder:
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
         last: list[int] = [-1] * (len(data) + 1)
-        fit = self._fit
+        fits = self._fits
         for end, (token, length) in self.automaton.iter(data):
             end += 1
-            if last[end] >= 0:
-                continue
-            start = end - length
-            if start:
-                pair = last[start], token
-                fits = fit.get(pair)
-                if fits is None:
-                    if len(fit) >= MAX_REMEMBERED:
-                        fit.clear()
-                    fits = fit[pair] = self._side_by_side(*pair)
-                if not fits:
-                    continue
-            last[end] = token
+            if last[end] < 0 and (length == end or fits[last[end - length], token]):
+                last[end] = token
         ids, at = [], len(data)
         while at:
             ids.append(last[at])
