@@ -136,12 +136,13 @@ def write_shards(placed: DataFrame, path: str) -> None:
     """Write each shard as one binary file below ``path/shard=N``.
 
     A record is a sequence's tokens followed by one id 0, so records start at
-    multiples of ``(length + 1) * 2`` bytes.  Spark's own writer commits the files,
+    multiples of ``(length + 1) * 2`` bytes.  A shard is a range of slots known by
+    arithmetic, so the ranges need no sample of the rows.  Spark's own writer commits the files,
     so a lost executor's shards are written again and never half.
     """
     (
         placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-        .repartitionByRange("shard")
+        .repartition("shard")
         .sortWithinPartitions("shard", "slot")
         .select("shard", "value")
         .write.partitionBy("shard")
