@@ -33,7 +33,7 @@ NO_ID = (1 << 63) - 1
 # A sentence ends with its punctuation before white space, or with its line.
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?]+(?!\s|$|[.!?]))*(?:[.!?]+|$)?", re.MULTILINE)
 _WORD = re.compile(r"\w+")
-_HASH = struct.Struct("<qi")
+_HASH = struct.Struct("<qh")
 
 
 def _cuts(words: list[str]) -> list[int]:
@@ -72,7 +72,7 @@ def _pieces(text: str) -> Iterator[tuple[int, int, list[str]]]:
 
 
 def passage_runs(text: str) -> list[tuple[int, int, int]]:
-    """Runs of pieces as (hash, start, end): 12 bytes, and the places in code points.
+    """Runs of pieces as (hash, start, end): 10 bytes, and the places in code points.
 
     From every piece a run leads forward, and to every piece one leads from before,
     each as short as ``MIN_PIECES`` and ``MIN_WORDS`` allow; so the runs inside a
@@ -97,7 +97,7 @@ def passage_runs(text: str) -> list[tuple[int, int, int]]:
             first += 1
         if upto[end] - upto[first] >= MIN_WORDS:
             runs.add((first, end))
-    return [(xxhash.xxh3_128_digest(b"".join(digests[a:b]))[:12], places[a][0], places[b - 1][1]) for a, b in sorted(runs)]
+    return [(xxhash.xxh3_128_digest(b"".join(digests[a:b]))[: _HASH.size], places[a][0], places[b - 1][1]) for a, b in sorted(runs)]
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,16 +129,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         rows.mapInPandas(_runs, "doc_id long, text_key int, run long, run_rest int, start int, end int, again boolean"), "runs"
     )
     # doc_id and text_key as one number, which hash aggregation can update in place
-    place = F.col("doc_id").cast("decimal(19,0)") * F.lit(1 << 32).cast("decimal(10,0)") + F.col("text_key").cast("decimal(10,0)")
+    span = F.lit(1 << 32).cast("decimal(10,0)")
+    place = F.col("doc_id").cast("decimal(19,0)") * span + (F.col("text_key").cast("long") + (1 << 31)).cast("decimal(10,0)")
     repeated = staged(
         runs.groupBy("run", "run_rest")
-        .agg(F.count("*").alias("places"), F.min("doc_id").alias("first_doc_id"), F.min(place).alias("first_place"))
+        .agg(F.count("*").alias("places"), F.min(place).alias("first_place"))
         .filter("places > 1"),
         "repeated",
     )
     covered = join_groups(runs, repeated, ["run", "run_rest"], "places", ["doc_id", "start"]).filter(
         F.col("again") | (place != F.col("first_place"))
-    )
+    ).withColumn("first_doc_id", F.expr("(first_place - pmod(first_place, 4294967296)) div 4294967296"))
     return covered.groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", F.nullif("first_doc_id", F.lit(NO_ID)).alias("first_doc_id")))).alias("spans")
     )
