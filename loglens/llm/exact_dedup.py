@@ -8,7 +8,8 @@ three steps, each grouping by the full content and not only by its digest:
    copies everywhere is spread over many tasks,
 3. the winners of the salted groups are combined into one per text.
 
-A task therefore never holds more than one row per earlier task and text.
+A task therefore never holds more than one row per earlier task and text.  The rows
+of a text with very many copies learn in many tasks which of them stays.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.staging import SPACE, read_documents, text_or_empty
+from loglens.llm.staging import SPACE, join_groups, read_documents, staged, text_or_empty
 
 # Rank of a row among its copies: more code points first, then the smaller id.
 # Kept as one decimal, which hash aggregation can update in place.
@@ -80,7 +81,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     kept.  An empty table gives an empty result.
     """
     rows = _described(docs).groupBy("doc_id", "n_chars", "text_sha256").agg(F.count("*").alias("repeats"))
-    joined = rows.join(text_groups(docs), "text_sha256")
+    joined = join_groups(rows, staged(text_groups(docs), "texts"), ["text_sha256"], "group_size", ["doc_id"])
     chosen = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))
     return (
         joined.withColumn("nth", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats"))))

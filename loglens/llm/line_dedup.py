@@ -1,21 +1,28 @@
 """Lines repeated across documents, reported as compressed keep bitmaps.
 
 A line's key is the line without surrounding white space and with A-Z in lower
-case.  Keys are hashed to 128 bits; the documents holding a key are counted by hash,
-and repeated keys are joined back to their lines.  The result says which lines of a
-document stay as runs ``(start, length)``, which is the run-length form of a bitmap;
-no text is moved until a caller applies it.
+case.  Keys are hashed to 128 bits and partitioned by ranges of the hash.  Within a
+range the lines are sorted by hash, document and position, so that one pass over them
+meets the document that keeps a line first and its repeats right after.  A key so
+frequent that it would fill a range is cut into slices; a summary of these few keys
+tells every slice what the others hold.
+
+The result says which lines of a document go as runs ``(start, length)``, which is the
+run-length form of a bitmap; no text is moved until a caller applies it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.staging import read_documents, staged, text_key, text_or_empty
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SPACES = " \t\n\x0b\f\r"
+# A key is frequent when it has at least one in so many lines.
+_FREQUENT = 1000
+_SLICES = 256
 
 
 def _lines(text: Column) -> Column:
@@ -38,6 +45,33 @@ def line_occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
+def _frequent_keys(lines: DataFrame) -> DataFrame:
+    """h1, h2, n_docs, keeper of the keys that hold a large part of all lines.
+
+    A sketch finds them; their documents are then counted exactly.  There are about
+    as many as ``_FREQUENT`` at most, whatever the size of ``lines``.
+    """
+    sketch = lines.agg(F.expr(f"approx_top_k(h1, {_FREQUENT}, {32 * _FREQUENT})").alias("top"), F.count("*").alias("n"))
+    frequent = sketch.select("n", F.inline("top")).filter(F.col("count") * _FREQUENT >= F.col("n")).select(F.col("item").alias("h1"))
+    held = lines.join(F.broadcast(frequent), "h1").select("h1", "h2", "doc_id").distinct()
+    return held.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+
+
+def repeated_occurrences(lines: DataFrame, min_docs: int) -> DataFrame:
+    """The rows of ``lines`` that repeat a line which a larger doc_id keeps."""
+    sliced = lines.join(F.broadcast(_frequent_keys(lines)), ["h1", "h2"], "left").withColumn(
+        "slice", F.when(F.col("n_docs").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(_SLICES))).cast("int")
+    )
+    key = ["h1", "h2", "slice"]
+    latest_first = F.desc_nulls_last("doc_id")
+    # The windows use these partitions and this order as they are.
+    ordered = sliced.repartitionByRange(*key).sortWithinPartitions(*key, latest_first, "pos")
+    nth = F.dense_rank().over(Window.partitionBy(*key).orderBy(latest_first))
+    counted = ordered.withColumn("nth", nth).withColumn("in_slice", F.max("nth").over(Window.partitionBy(*key)))
+    keeps = F.when(F.col("n_docs").isNull(), F.col("nth") == 1).otherwise(F.col("doc_id").eqNullSafe(F.col("keeper")))
+    return counted.filter((F.coalesce("n_docs", "in_slice") >= min_docs) & ~keeps).select(*lines.columns)
+
+
 def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Documents that lose lines: doc_id, text_key, n_lines_dropped, dropped.
 
@@ -47,13 +81,7 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     ascending.  Rows without doc_id count as one document, smaller than others.
     """
     lines = staged(line_occurrences(docs, min_chars), "lines")
-    per_document = lines.select("h1", "h2", "doc_id").distinct()
-    repeated = (
-        per_document.groupBy("h1", "h2")
-        .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        .filter(F.col("n_docs") >= min_docs)
-    )
-    lost = lines.join(repeated, ["h1", "h2"]).filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    lost = repeated_occurrences(lines, min_docs)
     positions = lost.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set("pos")).alias("at"))
     # A run starts where the previous position is not dropped; pos - rank is constant along a run.
     starts = F.filter("at", lambda p, i: (i == 0) | (F.get("at", i - 1) != p - 1))

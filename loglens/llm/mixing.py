@@ -126,25 +126,29 @@ def draw_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int
         .withColumn("all", F.sum("slots").over(Window.partitionBy()))
         .withColumn("shards", F.ceil(F.col("all") / shard_slots))
     )
-    dealt = shares.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), "shards")))
-    # The shard's slots stand evenly spaced over the sources' shares, shifted
-    # together by a random offset: a multinomial draw of low variance.
+    # Few rows stand for very many slots: a fixed number of tasks, which adaptive
+    # execution does not merge for the size of their input.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shares.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), "shards"))).repartition(
+        tasks, "source", "shard"
+    )
+    # Every slot of a shard draws a point of the sources' joint share on its own; a
+    # source counts the points that fall into its part.
     held = F.least(F.lit(shard_slots), F.col("all") - F.col("shard") * shard_slots)
-    offset = F.pmod(F.xxhash64(F.lit(seed), "shard"), F.lit(1 << 30)) / float(1 << 30)
 
-    def points_below(edge: str) -> Column:
-        return F.ceil(F.col(edge) / F.col("all") * held - offset)
+    def falls_here(slot: Column) -> Column:
+        point = F.pmod(F.xxhash64(F.lit(seed), F.col("shard"), slot), F.col("all"))
+        return (point >= F.col("lower")) & (point < F.col("upper"))
 
+    drawn = F.size(F.filter(F.sequence(F.lit(1).cast("long"), held), falls_here))
     so_far = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     counted = dealt.withColumn(
-        "n", F.when(F.col("shard") < F.col("shards"), points_below("upper") - points_below("lower")).otherwise(F.col("slots"))
+        "n", F.when(F.col("shard") < F.col("shards"), drawn).otherwise(F.col("slots")).cast("long")
     ).withColumn("start", F.coalesce(F.sum("n").over(so_far), F.lit(0).cast("long")))
     numbered = (
         counted.withColumn("stop", F.least(F.col("start") + F.col("n"), "slots"))
         .filter("stop > start")
-        # A few rows make very many slots: a fixed number of tasks, which adaptive
-        # execution does not merge for the size of their input.
-        .repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "shard")
+        .repartition(tasks, "source", "shard")
         .withColumn("slot", F.explode(F.sequence("start", F.col("stop") - 1)))
         .withColumn("pass", F.expr("slot div blocks"))
         .withColumn("index", F.expr("slot % blocks"))
