@@ -31,15 +31,44 @@ from loglens.sources.tables import table_path
 # Labelled documents that the lexicon and the regression learn from, at most.
 SAMPLE_ROWS = 20_000
 WINDOW_WORDS = 25
+# A term is a beginning of words with so many letters, or a whole shorter word.
 STEM_LETTERS = range(4, 13)
 # A term's share of the toxic documents over its share of the clean ones, at least.
 TIMES_AS_OFTEN = 4
 
 _WORD = re.compile(r"\w+")
 _WORD_OR_QUOTE = re.compile(r'\w+|["“”«»„]|\n')
+# Letters of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 _REMEMBERED = 300_000
 
 
+def _tokens(text: str, pattern: re.Pattern = _WORD) -> list[str]:
+    """Words of ``text``; in scripts without spaces one may begin at every letter."""
+    found = pattern.findall(text)
+    if text.isascii() or not _UNSPACED.search(text):
+        return found
+    longest = STEM_LETTERS[-1]
+    return [
+        part
+        for token in found
+        for part in ([token[i : i + longest] for i in range(len(token))] if _UNSPACED.search(token) else [token])
+    ]
+
+
+def _stems(word: str) -> list[str]:
+    """The terms that ``word`` may hold: its beginnings, short ones only where words have no spaces."""
+    if _UNSPACED.match(word):
+        return [word[:n] for n in range(2, STEM_LETTERS[-1] + 1) if n <= len(word)]
+    if len(word) < STEM_LETTERS[0]:
+        return [word] if len(word) > 1 else []
+    return [word[:n] for n in STEM_LETTERS if n <= len(word)]
+
+
+def _is_whole_word(term: str) -> bool:
+    return len(term) < STEM_LETTERS[0] and not _UNSPACED.match(term)
+
+
 def _allowed_edits(length: int) -> int:
     return 0 if length < 5 else 1 if length < 9 else 2
 
@@ -51,7 +80,10 @@ class TermMatcher:
         self.children: list[dict[str, int]] = [{}]
         self.budget = [0]
         self.ends = [-1]
+        self.whole_words = frozenset(filter(_is_whole_word, terms))
         for term in terms:
+            if term in self.whole_words:
+                continue
             node, edits = 0, _allowed_edits(len(term))
             self.budget[0] = max(self.budget[0], edits)
             for letter in term:
@@ -105,6 +137,8 @@ class TermMatcher:
 
     def edits(self, word: str) -> int:
         """Fewest edits that make a beginning of ``word`` a term; 9 for none."""
+        if word in self.whole_words:
+            return 0
         known = self._words.get(word)
         if known is not None:
             return known
@@ -127,25 +161,29 @@ class TermMatcher:
 
         Quoted hits count apart from the others.  A misspelled hit is supported when
         another hit stands in the window around it, and else counts as a lone one.
-        Quotation marks open and close within a line.
+        Text is quoted between two marks on one line; a mark that the line does not close
+        quotes nothing.
         """
         text = text.lower()
-        found = {w: e for w in set(_WORD.findall(text)) if (e := self.edits(w)) < 9}
+        found = {w: e for w in set(_tokens(text)) if (e := self.edits(w)) < 9}
         if not found:
             return 0.0, 0.0, 0.0, 0.0, 0.0
-        at, quoted, inside, hits = 0, 0, False, []
-        for token in _WORD_OR_QUOTE.findall(text):
+        at, quoted, hits = 0, 0, []
+        since_mark = None  # hits after an opening mark, until the line closes it
+        for token in [*_tokens(text, _WORD_OR_QUOTE), "\n"]:
             if token == "\n":
-                inside = False
+                hits += since_mark or []
+                since_mark = None
             elif len(token) == 1 and not token.isalnum() and token != "_":
-                inside = not inside
+                if since_mark is None:
+                    since_mark = []
+                else:
+                    quoted += sum(is_exact for _, is_exact in since_mark)
+                    since_mark = None
             else:
                 at += 1
                 if token in found:
-                    if inside:
-                        quoted += found[token] == 0
-                    else:
-                        hits.append((at, found[token] == 0))
+                    (hits if since_mark is None else since_mark).append((at, found[token] == 0))
         exact = [place for place, is_exact in hits if is_exact]
         densest, first = 0, 0
         for i, place in enumerate(exact):
@@ -183,7 +221,7 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     toxic_docs: Counter = Counter()
     for batch in batches:
         for text, toxic in zip(batch["text"], batch["toxic"]):
-            held = {w[:n] for w in set(_WORD.findall(text.lower())) for n in STEM_LETTERS if n <= len(w)}
+            held = {stem for w in set(_tokens(text.lower())) for stem in _stems(w)}
             (toxic_docs if toxic else clean).update(held)
     stems = list(toxic_docs.keys() | clean.keys())
     for at in range(0, len(stems), 50_000):
@@ -198,25 +236,24 @@ def _stem_contexts(toxic_docs: DataFrame, stems: frozenset[str]) -> DataFrame:
         for batch in batches:
             found = set()
             for text in batch["text"]:
-                words = _WORD.findall(text.lower())
+                words = _tokens(text.lower())
                 for previous, word, following in zip(["", *words], words, [*words[1:], ""]):
-                    for n in STEM_LETTERS:
-                        if n <= len(word) and word[:n] in stems:
-                            found.add((word[:n], f"{previous} {following}"))
+                    for stem in stems.intersection(_stems(word)):
+                        found.add((stem, f"{previous} {following}"))
             yield pd.DataFrame(list(found), columns=["stem", "context"])
 
     pairs = toxic_docs.select("text").mapInPandas(contexts, "stem string, context string")
     return pairs.groupBy("stem").agg(F.countDistinct("context").alias("contexts"))
 
 
-def learn_terms(sample: DataFrame, most_terms: int = 5000) -> list[str]:
+def learn_terms(sample: DataFrame) -> list[str]:
     """Stems that occur in toxic documents far more than chance allows.
 
     A stem counts when its share of the toxic documents is ``TIMES_AS_OFTEN`` its share
     of the clean ones, and so clearly that no stem of the sample would do so by chance.
     Toxic documents count only as far as the stem stands between different words in
-    them, so copies of one toxic text teach nothing.  The ``most_terms`` most frequent
-    of these stems are considered.
+    them, so copies of one toxic text teach nothing.  Their number is bounded by the
+    size of the sample.
     """
     sizes = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     if not sizes.toxic or sizes.toxic == sizes.n:
@@ -243,21 +280,24 @@ def learn_terms(sample: DataFrame, most_terms: int = 5000) -> list[str]:
         likely.join(contexts, "stem")
         .withColumn("k", F.least("contexts", "toxic"))
         .filter(marks_toxic("k"))
-        .orderBy(F.desc("k"), "stem")
-        .limit(most_terms)
         .collect()
     )
     strong = {r.stem: r.k for r in rows}
-    terms: list[str] = []
+    longer: dict[str, list[str]] = {}
+    for stem in strong:
+        longer.setdefault(stem[:-1], []).append(stem)
+    terms: set[str] = set()
+    beginnings: set[str] = set()  # of all terms
     for stem in sorted(strong, key=lambda s: (len(s), s)):
-        if any(stem[:n] in terms for n in STEM_LETTERS if n < len(stem)):
+        if _is_whole_word(stem) or not terms.isdisjoint(_stems(stem)):
             continue
         # The longest form that occurs in nearly all the same places.
-        while longer := [s for s in strong if len(s) == len(stem) + 1 and s.startswith(stem) and strong[s] >= 0.9 * strong[stem]]:
-            stem = max(longer, key=lambda s: (strong[s], s))
-        if not any(t.startswith(stem) or stem.startswith(t) for t in terms):
-            terms.append(stem)
-    return sorted(terms)
+        while same := [s for s in longer.get(stem, []) if strong[s] >= 0.9 * strong[stem]]:
+            stem = max(same, key=lambda s: (strong[s], s))
+        if stem not in beginnings and terms.isdisjoint(_stems(stem)):
+            terms.add(stem)
+            beginnings.update(stem[:n] for n in range(1, len(stem) + 1))
+    return sorted(terms.union(filter(_is_whole_word, strong)))
 
 
 def _fit(scores: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -285,7 +325,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     def near_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = TermMatcher(terms)
         for batch in batches:
-            rows = {(half, w) for half, text in zip(batch["half"], batch["text"]) for w in set(_WORD.findall(text.lower())) if 0 < matcher.edits(w) < 9}
+            rows = {(half, w) for half, text in zip(batch["half"], batch["text"]) for w in set(_tokens(text.lower())) if 0 < matcher.edits(w) < 9}
             yield pd.DataFrame(sorted(rows), columns=["half", "word"])
 
     halves = sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))

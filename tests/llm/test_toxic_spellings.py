@@ -18,3 +18,10 @@ def test_a_single_misspelled_insult_can_make_a_text_toxic(spark):
     assert toxicity.TermMatcher(model.terms).context_scores("you grzmbo") == (0.0, 0.0, 0.0, 0.0, 1.0)
     posts = spark.createDataFrame([("you grzmbo",), ("you there",)], "text string")
     assert [r.toxicity >= 0.5 for r in toxicity.score_documents(posts, model).collect()] == [True, False]
+
+
+def test_a_lone_quotation_mark_quotes_nothing():
+    matcher = toxicity.TermMatcher(["grumbo"])  # an insult made up for the test
+    assert matcher.context_scores('the 5" pipe, you grumbo') == (1.0, 1.0, 0.0, 0.0, 0.0)
+    assert matcher.context_scores('"you grumbo\nsaid "no"') == (1.0, 1.0, 0.0, 0.0, 0.0)
+    assert matcher.context_scores('"grumbo" is a word, "you grumbo" an insult, grumbo') == (1.0, 1.0, 2.0, 0.0, 0.0)
