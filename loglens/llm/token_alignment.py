@@ -76,7 +76,8 @@ class Pieces:
 
     def _exact(self, spaced: str) -> bytes:
         """Ids of a text given with the space before it."""
-        ids = self._model.encode(spaced[1:])
+        # the model has no ids for an empty text, but a space may end a longer one
+        ids = self._model.encode(spaced[1:]) if len(spaced) > 1 else [self._model.piece_to_id("▁")]
         if b"".join(map(self.token_bytes.__getitem__, ids)) != spaced.encode("utf-8", "surrogatepass"):
             raise Changed(spaced)
         return struct.pack(f"<{len(ids)}I", *ids)

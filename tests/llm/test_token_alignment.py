@@ -92,3 +92,12 @@ def test_gallop_finds_first_end_that_reaches():
 
 def test_no_documents(spark):
     assert token_alignment.align_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_single_space_may_end_a_text(spark):
+    texts = ["one word ", "one word", "ends in a line \n ", "x  y "]
+    rows = list(enumerate(texts))
+    found = token_alignment.align_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    fields = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    assert all(row.n_b > 0 for row in found)
+    assert sorted(tuple(row[f] for f in fields) for row in found) == brute_force(rows)
