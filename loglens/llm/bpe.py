@@ -185,12 +185,11 @@ class Encoder:
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode("utf-8", "surrogatepass").decode("latin-1")
-        last: list[int] = [-1] * (len(data) + 1)
-        fits = self._fits
+        last, fits, found = [-1], self._fits, -1  # one token ends at each place
         for end, (token, length) in self.automaton.iter(data):
-            end += 1
-            if last[end] < 0 and (length == end or fits[last[end - length], token]):
-                last[end] = token
+            if end != found and (length > end or fits[last[end + 1 - length], token]):
+                last.append(token)
+                found = end
         ids, at = [], len(data)
         while at:
             ids.append(last[at])

@@ -19,7 +19,6 @@ import hashlib
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.bpe import Remembered, default_tokenizer, encoder_for
+from loglens.llm.bpe import MAX_REMEMBERED, default_tokenizer, encoder_for
 from loglens.llm.staging import read_documents, staged, text_or_empty
 
 PIECE_FILE = "piece_bpe_32k.model"
@@ -70,24 +69,42 @@ class Pieces:
             bytes([int(name[3:5], 16)]) if self._model.is_byte(i) else name.replace("▁", " ").encode()
             for i, name in enumerate(names)
         ]
-        # No piece goes on after a word, so words are encoded alone and remembered.
+        self._lengths = np.array([len(t) for t in self.token_bytes])
+        # No piece goes on after a word, so the ids of a word are remembered.
         self._by_word = not any(re.search("[^▁]▁", name) for name in names)
-        self._words = Remembered(self._exact)
+        self._words: dict[str, bytes] = {}
 
-    def _exact(self, spaced: str) -> bytes:
+    def _exact(self, spaced: str) -> np.ndarray:
         """Ids of a text given with the space before it."""
         # the model has no ids for an empty text, but a space may end a longer one
         ids = self._model.encode(spaced[1:]) if len(spaced) > 1 else [self._model.piece_to_id("▁")]
         if b"".join(map(self.token_bytes.__getitem__, ids)) != spaced.encode("utf-8", "surrogatepass"):
             raise Changed(spaced)
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return np.array(ids, dtype="<u4")
+
+    def _remember(self, words: list[str]) -> None:
+        """Encode new words in one piece, in the order of their text: only its last word
+        can be all spaces, which would run into a word after it."""
+        ids = self._exact("".join(words))
+        word_ends = np.cumsum([len(word.encode("utf-8", "surrogatepass")) for word in words])
+        cuts = (4 * np.searchsorted(np.cumsum(self._lengths[ids]), word_ends, "right")).tolist()
+        packed = ids.tobytes()
+        self._words.update(zip(words, map(packed.__getitem__, map(slice, [0, *cuts], cuts))))
 
     def encode(self, text: str) -> np.ndarray:
         # the model reads its own mark for a space as a space
-        if self._by_word and "▁" not in text:
-            ids = b"".join(map(self._words.__getitem__, re.findall(" +[^ ]*", " " + text)))
-        else:
-            ids = self._exact(" " + text)
+        if not self._by_word or "▁" in text:
+            return self._exact(" " + text).astype(np.int64)
+        if len(self._words) >= MAX_REMEMBERED:
+            self._words.clear()
+        words = re.findall(" +[^ ]*", " " + text)
+        new = [word for word in dict.fromkeys(words) if word not in self._words]
+        if new:
+            self._remember(new)
+        ids = b"".join(map(self._words.__getitem__, words))
+        for word in new:
+            if len(word) >= 64:
+                del self._words[word]
         return np.frombuffer(ids, dtype="<u4").astype(np.int64)
 
 

@@ -101,3 +101,10 @@ def test_a_single_space_may_end_a_text(spark):
     fields = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert all(row.n_b > 0 for row in found)
     assert sorted(tuple(row[f] for f in fields) for row in found) == brute_force(rows)
+
+
+def test_words_longer_than_the_memory_keeps():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.PIECE_FILE), "rb") as file:
+        pieces = token_alignment.Pieces(file.read())
+    for text in ["é" * 90 + " new " + "中文" * 50 + " new ", " ", "new ", "中文" * 50]:
+        assert pieces.encode(text).tolist() == [i for i, *_ in tokens(text)[1]]
