@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions import requests as rq
 from loglens.operators.lines import distinct_lines
 from loglens.plans.messages import EVENT_PATTERN
+from loglens.storage import cut_lineage
 
 RETRIEVER_FAILURE = "Failed to fetch "
 
@@ -42,16 +43,17 @@ def recrawl_queue(live_lines: DataFrame, archive_lines: DataFrame) -> DataFrame:
 
     ``archive_lines`` name their file in ``path``.  Outcomes are counted per item and
     instant first, so an item asked for all the time has one row per instant when its
-    failures meet its last success.
+    failures meet its last success.  These rows are stored, so that the lines are parsed
+    and the archives decoded once for both sides.
     """
     archived = archive_lines.withColumn("log_file", F.col("path"))
     outcomes = distinct_lines(fetch_outcomes(live_lines)).unionByName(fetch_outcomes(archived))
     failed = F.col("failed")
-    instants = outcomes.groupBy("kind", "item", "ts").agg(
+    instants = cut_lineage(outcomes.groupBy("kind", "item", "ts").agg(
         F.count(F.when(failed, F.lit(1))).alias("failures"),
         F.count(F.when(~failed, F.lit(1))).alias("successes"),
         F.max(F.when(failed, F.col("status_code"))).alias("status_code"),
-    )
+    ))
     obtained = instants.filter(F.col("successes") > 0).groupBy("kind", "item").agg(F.max("ts").alias("obtained"))
     open_failures = instants.filter(F.col("failures") > 0).join(obtained, ["kind", "item"], "left").filter(
         F.col("obtained").isNull() | (F.col("ts") > F.col("obtained"))

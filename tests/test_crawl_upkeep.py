@@ -9,7 +9,7 @@ import hashlib
 import pytest
 
 from loglens import jobs
-from loglens.operators.parse import parse_log_lines
+from loglens.operators.parse import parse_log_lines, parse_raw
 from loglens.plans import models, recrawl, release, reports, requests, traces, watchlist
 from loglens.sources.watchlist import WATCHLIST_HEADER, parse_watchlist
 
@@ -50,6 +50,21 @@ def test_queue_holds_what_failed_after_its_last_success(spark):
     assert got == {("url", f"{HOST}/repos/a/b"): (3, 3, 5, None), ("event", "7"): (1, 6, 6, None)}
 
 
+def test_queue_reads_archives_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    texts = [_failed(1, "/repos/a/b"), _succeeded(2, "/repos/a/b"), _failed(3, "/repos/a/b")]
+    rows = spark.createDataFrame([("a.gz", i, text) for i, text in enumerate(texts)], "path string, line_no bigint, raw string")
+    archived = parse_raw(rows.mapInPandas(counted, rows.schema))
+    assert [r.failures for r in recrawl.recrawl_queue(_parsed(spark, texts[:2]), archived).collect()] == [1]
+    assert read.value == len(texts)
+
+
 def test_release_masks_keys_and_addresses(spark, tmp_path):
     texts = [_failed(1, "/x"), "Access: , IP: ", "Access: k1 Access: k2,IP: 1.2.3.4 \tend", ""] + [str(i) for i in range(50)]
     path = str(tmp_path / "out")
