@@ -87,9 +87,14 @@ def read_or_none(spark: SparkSession, path: str, schema: StructType | None = Non
         return None
 
 
-def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col: str) -> DataFrame:
+def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col: str,
+                     complete: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rows of ``batch`` whose line was not stored by an earlier batch, one per line.
 
+    ``complete`` may add columns to the new rows before they are stored; columns that
+    follow from the others need not be compared to find copies.  Rows are brought
+    together by day in partitions of bounded size, which writing sorts.
+
     The rows are stored as this batch's folder of the facts store (replacing it
     if the batch is replayed) and returned as read back from that folder.  The
     anti-join reads only the ``day_col`` partitions present in the batch (a
@@ -108,6 +113,9 @@ def append_new_facts(batch: DataFrame, batch_id: int, facts_root: str, day_col:
             if None in days:
                 cond = cond | F.col(day_col).isNull()
             new = rows.join(prior.filter(cond).select(*LINE_KEY), list(LINE_KEY), "left_anti")
+        new = new.hint("rebalance", day_col)
+        if complete is not None:
+            new = complete(new)
         target = f"{facts_root}/batch={batch_id}"
         new.write.mode("overwrite").partitionBy(day_col).parquet(target)
         schema = new.schema

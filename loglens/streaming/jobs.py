@@ -15,10 +15,11 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.envelope import repo_name_part
+from loglens.functions.envelope import parse_timestamp, repo_name_part
+from loglens.functions.text import field, strip_one_cr, tokenize
 from loglens.functions.timeparts import hour_start, utc_day
 from loglens.operators.joins import join_checked
-from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines
+from loglens.operators.parse import LOG_TABLE_COLUMNS, parse_log_lines, parse_raw
 from loglens.plans.log_store import LOG_TABLE, SHIPPED, own_load, publish, write_part
 from loglens.plans.requests import request_facts
 from loglens.storage import cut_lineage
@@ -33,8 +34,13 @@ INGEST_COLUMNS = (
 LATE_LIMIT_S = 3600
 
 
-def _arrival_day():
-    return F.coalesce(utc_day(F.col("shipped_at")), utc_day(F.col("ts")))
+def _arrival_day(ts: Column | None = None) -> Column:
+    """Day of shipping, or else of the line time."""
+    return F.coalesce(utc_day(F.col("shipped_at")), utc_day(F.col("ts") if ts is None else ts))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    return parse_raw(lines).select(*LOG_TABLE_COLUMNS, "day")
 
 
 def on_time():
@@ -52,14 +58,17 @@ def stream_log_ingest(
     """Append each shipped line once to the log table, one part for every batch.
 
     The stream begins a load of its own, which takes the place of the shipped lines
-    loaded before.  Late lines and lines without a shipping time are kept.
+    loaded before.  Late lines and lines without a shipping time are kept.  Lines travel
+    as plain text until their copies are removed and are parsed then.
     """
     taken = f"{root}/table"
     load = own_load(spark, hashlib.sha1(root.encode()).hexdigest()[:16], table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = parse_log_lines(batch).select(*LOG_TABLE_COLUMNS, "shipped_at").withColumn("day", _arrival_day())
-        new = append_new_facts(rows.drop("shipped_at"), batch_id, taken, "day")
+        lines = batch.select("log_file", "line_no", "shipped_at", strip_one_cr(F.col("line")).alias("raw"))
+        ts = parse_timestamp(field(tokenize(F.col("raw")), 1))
+        rows = lines.select("log_file", "line_no", "raw", _arrival_day(ts).alias("day"))
+        new = append_new_facts(rows, batch_id, taken, "day", _typed)
         write_part(new, SHIPPED, load, str(batch_id), table)
         publish(batch.sparkSession, table)
 

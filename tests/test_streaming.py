@@ -89,6 +89,26 @@ def test_replayed_batch_counts_once(spark, split_log):
     assert facts.count() == batch.dropDuplicates(["log_file", "line_no"]).count()
 
 
+def test_only_new_lines_are_completed(spark):
+    from loglens.streaming.common import append_new_facts
+
+    root = tempfile.mkdtemp(prefix="loglens-complete-")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def upper(raw):
+        seen.add(1)
+        return raw.upper()
+
+    rows = [("a.log", i % 5, f"line {i % 5}", "d") for i in range(20)]
+    batch = spark.createDataFrame(rows, "log_file string, line_no bigint, raw string, day string")
+    complete = lambda new: new.withColumn("upper", upper("raw"))
+    append_new_facts(batch.filter("line_no < 3"), 0, root, "day", complete)
+    added = append_new_facts(batch, 1, root, "day", complete)
+    assert sorted(r.upper for r in added.collect()) == ["LINE 3", "LINE 4"]
+    assert seen.value == 5
+
+
 def test_incremental_report_equals_batch_report(spark, split_log, sf0001):
     base, folder, src = split_log
     staged = _stage(base, folder, 3)
