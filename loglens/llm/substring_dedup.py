@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from loglens.llm.staging import join_groups, read_documents, staged, text_or_empty
+from loglens.llm.staging import discard, read_documents, staged, text_or_empty
 
 MIN_PIECES = 2
 MIN_WORDS = 15
@@ -34,6 +34,12 @@ NO_ID = (1 << 63) - 1
 _SENTENCE = re.compile(r"\S(?:[^.!?\n]|[.!?]+(?!\s|$|[.!?]))*(?:[.!?]+|$)?", re.MULTILINE)
 _WORD = re.compile(r"\w+")
 _HASH = struct.Struct("<qh")
+# The columns that hold the hash of a run, and those that name its text.
+_RUN = ["run", "run_rest"]
+_PLACE = ["doc_id", "text_key"]
+# A run is frequent when it has at least one in so many places.
+_FREQUENT = 1000
+_SLICES = 256
 
 
 def _cuts(words: list[str]) -> list[int]:
@@ -112,6 +118,16 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["doc_id", "text_key", "run", "run_rest", "start", "end", "again"])
 
 
+def _frequent_runs(runs: DataFrame) -> DataFrame:
+    """The first place of each run that holds a large part of all rows: run, run_rest, known.
+
+    There are about as many as ``_FREQUENT`` at most, whatever the size of ``runs``.
+    """
+    sketch = runs.agg(F.expr(f"approx_top_k(run, {_FREQUENT}, {8 * _FREQUENT})").alias("top"), F.count("*").alias("rows")).first()
+    frequent = [found["item"] for found in sketch["top"] or [] if found["count"] * _FREQUENT >= sketch["rows"]]
+    return runs.filter(F.col("run").isin(frequent)).groupBy(*_RUN).agg(F.min(F.struct(*_PLACE)).alias("known"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages to remove: doc_id, text_key, spans.
 
@@ -128,21 +144,18 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     runs = staged(
         rows.mapInPandas(_runs, "doc_id long, text_key int, run long, run_rest int, start int, end int, again boolean"), "runs"
     )
-    # doc_id and text_key as one number, which hash aggregation can update in place
-    span = F.lit(1 << 32).cast("decimal(10,0)")
-    place = F.col("doc_id").cast("decimal(19,0)") * span + (F.col("text_key").cast("long") + (1 << 31)).cast("decimal(10,0)")
-    repeated = staged(
-        runs.groupBy("run", "run_rest")
-        .agg(F.count("*").alias("places"), F.min(place).alias("first_place"))
-        .filter("places > 1"),
-        "repeated",
-    )
-    covered = join_groups(runs, repeated, ["run", "run_rest"], "places", ["doc_id", "start"]).filter(
-        F.col("again") | (place != F.col("first_place"))
-    ).withColumn("first_doc_id", F.expr("(first_place - pmod(first_place, 4294967296)) div 4294967296"))
-    return covered.groupBy("doc_id", "text_key").agg(
-        F.array_sort(F.collect_set(F.struct("start", "end", F.nullif("first_doc_id", F.lit(NO_ID)).alias("first_doc_id")))).alias("spans")
+    # Places of a frequent run are told the first one and spread over slices; those of others are sorted, the first one leading.
+    place, in_slice = F.struct(*_PLACE), F.pmod(F.xxhash64("doc_id", "start"), F.lit(_SLICES)).cast("int")
+    sliced = runs.join(F.broadcast(_frequent_runs(runs)), _RUN, "left").withColumn("slice", F.when(F.col("known").isNotNull(), in_slice))
+    in_order = Window.partitionBy(*_RUN, "slice").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = sliced.withColumn("first", F.coalesce("known", F.first(place).over(in_order)))
+    covered = placed.filter(F.col("again") | (place != F.col("first")))
+    first_doc_id = F.nullif("first.doc_id", F.lit(NO_ID)).alias("first_doc_id")
+    spans = staged(
+        covered.groupBy(*_PLACE).agg(F.array_sort(F.collect_set(F.struct("start", "end", first_doc_id))).alias("spans")), "spans"
     )
+    discard(runs)
+    return spans
 
 
 @F.pandas_udf(StringType())

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from loglens.llm import substring_dedup
+from loglens.storage import shared_root
 
 
 def test_fifty_words_are_found_inside_any_sentences():
@@ -44,3 +46,28 @@ def test_rows_with_one_doc_id_keep_a_passage_only_once(spark):
     assert sum(len(r.text) < 150 for r in found if r.doc_id == 3) == 2
     assert sorted(r.text.strip() for r in found if r.doc_id == 5) == ["", "", other.strip()]
     assert all(other.strip() not in r.text for r in found if r.doc_id is None)
+
+
+def test_frequent_and_rare_passages_stay_in_their_first_place_only(spark):
+    """One passage in every text, many in two texts, and one twice in a text."""
+    rng = random.Random(12)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(5, 8))) for _ in range(n)) + ". "
+    passage = lambda: "".join(words(12) for _ in range(5))
+    everywhere, twice, pairs = passage(), passage(), [passage() for _ in range(200)]
+    texts = [words(9) + everywhere + words(9) + pairs[i % 200] + words(9) for i in range(400)]
+    texts[7] += twice + words(9) + twice
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    found = {r.doc_id: r for r in substring_dedup.drop_repeated_passages(table).collect()}
+    assert [i for i in found if everywhere.strip() in found[i].text] == [0]
+    assert all((pairs[i % 200].strip() in found[i].text) == (i < 200) for i in found)
+    assert found[7].text.count(twice.strip()) == 1
+    assert all(set(found[i].first_doc_ids) == {0, i - 200} for i in range(201, 400))
+
+
+def test_hashes_of_runs_are_not_kept_on_disk(spark):
+    """They take most of the space of the corpus again and are of no use once the passages are known."""
+    folder = Path(shared_root(spark).removeprefix("file:")) / "loglens/staged"
+    before = set(folder.glob("runs-*"))
+    table = spark.createDataFrame([(1, "A made-up text. " * 20), (2, "A made-up text. " * 20)], "doc_id long, text string")
+    assert substring_dedup.drop_repeated_passages(table).count() == 2
+    assert set(folder.glob("runs-*")) == before
