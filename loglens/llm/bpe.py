@@ -88,18 +88,29 @@ def _highest(text: str) -> int:
 
 
 class Remembered(dict):
-    """Ids of pieces seen lately; a missing piece is encoded."""
+    """Ids of pieces seen again lately; a missing piece is encoded.
+
+    Pieces seen once wait apart for their return, so that the many rare ones do not
+    push out those that come back.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.once: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        if len(piece) < 64:
-            if len(self) >= MAX_REMEMBERED:
+        ids = self.once.pop(piece, None)
+        if ids is not None:
+            if len(self) >= MAX_REMEMBERED * 3 // 4:
                 self.clear()
             self[piece] = ids
+            return ids
+        ids = self.encode(piece)
+        if len(piece) < 64:
+            if len(self.once) >= MAX_REMEMBERED // 4:
+                self.once.clear()
+            self.once[piece] = ids
         return ids
 
 
