@@ -7,6 +7,9 @@ token of the prefix before it, that is, the two stay side by side when their byt
 are encoded together.  Following these back from the end gives the ids, in time
 that grows with the length of the piece and not with the number of merges.
 
+Of many texts at once, the short pieces not met before are encoded side by side: numpy
+arrays hold the tokens of all of them and every step does the next merge of each piece.
+
 The vocabulary file is the JSON of a byte-level BPE tokenizer.  It is read once by
 the driver and broadcast, a few megabytes whatever the corpus.
 """
@@ -35,6 +38,11 @@ from loglens.llm.staging import read_documents, text_or_empty
 ENCODER_FILE = "byte_bpe_50k.json"
 # Pieces and token pairs remembered by a worker; beyond that it starts afresh.
 MAX_REMEMBERED = 400_000
+# Shorter pieces are remembered, and encoded side by side, so many at a time.
+SHORT_PIECE = 64
+TOGETHER = 10_000
+# Characters of the texts whose pieces are held at once.
+RUN_CHARACTERS = 2_000_000
 
 _NEVER = 1 << 60
 
@@ -107,7 +115,7 @@ class Remembered(dict):
             self[piece] = ids
             return ids
         ids = self.encode(piece)
-        if len(piece) < 64:
+        if len(piece) < SHORT_PIECE:
             if len(self.once) >= MAX_REMEMBERED // 4:
                 self.once.clear()
             self.once[piece] = ids
@@ -145,6 +153,7 @@ class Encoder:
         self._special_split = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")") if self.specials else None
 
         # rank of each merge by its pair; the parts of each merged token
+        by_bytes = {self.token_bytes[i]: i for i in vocab.values()}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for n, merge in enumerate(spec["model"]["merges"]):
@@ -155,8 +164,23 @@ class Encoder:
         self._right: dict[int, list] = {}
         self._left: dict[int, list] = {}
         self._fits = _Fitting(self._side_by_side)
+        self._short: dict[str, bytes] = {}  # the pieces that were encoded together
         self._pieces = Remembered(self._encode_piece)
 
+        # The merges sorted by pair, for ``_encode_together``.  No UTF-8 text holds byte 255,
+        # which stands for the end of a piece there.
+        self._end = size
+        self._byte_tokens = np.full(256, size, dtype=np.int64)
+        for i in vocab.values():
+            if len(self.token_bytes[i]) == 1 and self.token_bytes[i] != b"\xff":
+                self._byte_tokens[self.token_bytes[i][0]] = i
+        merges = sorted((left * (size + 1) + right, n) for (left, right), n in self.rank.items())
+        self._pairs, self._pair_ranks = np.array([*merges, (_NEVER, _NEVER)], dtype=np.int64).T.copy()
+        self._byte_ranks = self._ranks(np.repeat(self._byte_tokens, 256), np.tile(self._byte_tokens, 256))
+        self._merged = np.zeros(len(spec["model"]["merges"]), dtype=np.int64)
+        for (left, right), n in self.rank.items():
+            self._merged[n] = by_bytes[self.token_bytes[left] + self.token_bytes[right]]
+
         self.automaton = ahocorasick.Automaton()
         stable: set[int] = set()
         for i in sorted(vocab.values(), key=lambda i: len(self.token_bytes[i])):
@@ -208,6 +232,80 @@ class Encoder:
         ids.reverse()
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of the merges of tokens with their right neighbours."""
+        pairs = left * (self._end + 1) + right
+        nearest = np.searchsorted(self._pairs, pairs)
+        return np.where(self._pairs[nearest] == pairs, self._pair_ranks[nearest], _NEVER)
+
+    def _encode_together(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece.  A step does one merge in every piece that has any left:
+        the one of lowest rank, of equal ones the leftmost."""
+        data = b"".join(piece.encode("utf-8", "surrogatepass") + b"\xff" for piece in pieces)
+        octets = np.frombuffer(data, dtype=np.uint8).astype(np.int64)
+        tokens = self._byte_tokens[octets]
+        ends = tokens == self._end
+        owner = np.cumsum(ends) - ends
+        ranks = np.append(self._byte_ranks[octets[:-1] * 256 + octets[1:]], _NEVER)
+        done = []
+        while len(tokens):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(tokens)))
+            going = lowest < _NEVER
+            done.append((owner[~going], tokens[~going]))
+            owner, tokens, ranks, lowest = owner[going], tokens[going], ranks[going], lowest[going]
+            at = np.flatnonzero(ranks == lowest)
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            tokens[at] = self._merged[ranks[at]]
+            stay = np.ones(len(tokens), dtype=bool)
+            stay[at + 1] = False
+            owner, tokens, ranks = owner[stay], tokens[stay], ranks[stay]
+            at -= np.arange(len(at))  # every merge before took one place away
+            changed = np.concatenate([at, at[at > 0] - 1])
+            ranks[changed] = self._ranks(tokens[changed], tokens[changed + 1])
+        owner, tokens = map(np.concatenate, zip(*done))
+        tokens = tokens[np.argsort(owner, kind="stable")]
+        ids, ends = tokens.astype("<u4").tobytes(), (np.flatnonzero(tokens == self._end) * 4).tolist()
+        return [ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+
+    def _encode_run(self, texts: list[str]) -> list[bytes]:
+        pieces, ends = [], [0]
+        for text in texts:
+            if not (self._special_split and self._special_split.search(text)):
+                pieces += _splitter(_highest(text)).findall(text)
+            ends.append(len(pieces))
+        numbers, distinct = pd.factorize(np.array(pieces, dtype=object))
+        distinct = distinct.tolist()
+        known, new = self._short, [piece for piece in distinct if piece not in self._short]
+        if len(known) + len(new) > MAX_REMEMBERED:
+            known.clear()
+            new = distinct
+        new = [piece for piece in new if len(piece) < SHORT_PIECE]
+        for at in range(0, len(new), TOGETHER):
+            known.update(zip(new[at : at + TOGETHER], self._encode_together(new[at : at + TOGETHER])))
+        found = [known[piece] if piece in known else self._encode_piece(piece) for piece in distinct]
+
+        # Put the ids of the distinct pieces where the pieces stand in the texts.
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        firsts, lengths = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+        places = np.concatenate([[0], np.cumsum(lengths)])
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(firsts - places[:-1], lengths) + np.arange(places[-1])]
+        cuts = places[ends]
+        return [
+            ids[start:end].tobytes() if end > start else self.encode(text)
+            for text, start, end in zip(texts, cuts[:-1], cuts[1:])
+        ]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """What ``encode`` gives for each text, faster where many pieces are new."""
+        found, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= RUN_CHARACTERS or end == len(texts):
+                found += self._encode_run(texts[start:end])
+                start, size = end, 0
+        return found
+
     def _encode_ordinary(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, _splitter(_highest(text)).findall(text)))
 

@@ -27,6 +27,7 @@ from loglens.storage import shared_root
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 END_TOKEN = 50256
+WRITE_PASSES = 3
 ID_BYTES = 2  # unsigned 16-bit ids hold vocabularies of up to 65,536 tokens
 
 
@@ -78,7 +79,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str | None = None, length: int =
 
         for batch in (b.iloc[at : at + 500] for b in batches for at in range(0, len(b), 500)):
             # The stream begins with what the last batch left over.
-            encoded = [encoder.encode(text) + end for text in batch["text"]]
+            encoded = [ids + end for ids in encoder.encode_all(batch["text"].tolist())]
             ends = len(left) + np.cumsum([0, *map(len, encoded)]) // 4
             owners = [None, *[None if pd.isna(doc_id) else int(doc_id) for doc_id in batch["doc_id"]]]
             stream, found = np.concatenate([left, np.frombuffer(b"".join(encoded), dtype="<u4").astype("<u2")]), []
@@ -139,16 +140,28 @@ def write_shards(placed: DataFrame, path: str) -> None:
     multiples of ``(length + 1) * 2`` bytes.  A shard is a range of slots known by
     arithmetic, so the ranges need no sample of the rows.  Spark's own writer commits the files,
     so a lost executor's shards are written again and never half.
+
+    Every pass over ``placed`` writes a third of the shards and then lets Spark delete what it
+    shuffled for them, so the disks hold shuffled copies of a third of the tokens at most.
     """
-    (
-        placed.select("shard", "slot", F.col("tokens").cast("string").alias("value"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", "slot")
-        .select("shard", "value")
-        .write.partitionBy("shard")
-        .option("lineSep", "\0\0")
-        .text(path)
-    )
+    conf, clean_up = placed.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(clean_up)
+    conf.set(clean_up, "true")
+    try:
+        for n in range(WRITE_PASSES):
+            (
+                placed.filter(F.col("shard") % WRITE_PASSES == n)
+                .select("shard", "slot", F.col("tokens").cast("string").alias("value"))
+                .repartition("shard")
+                .sortWithinPartitions("shard", "slot")
+                .select("shard", "value")
+                .write.mode("append" if n else "error")
+                .partitionBy("shard")
+                .option("lineSep", "\0\0")
+                .text(path)
+            )
+    finally:
+        conf.set(clean_up, before)
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
