@@ -23,8 +23,10 @@ import re
 import struct
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import ahocorasick
 import numpy as np
@@ -38,13 +40,13 @@ from loglens.llm.staging import read_documents, text_or_empty
 ENCODER_FILE = "byte_bpe_50k.json"
 # Pieces and token pairs remembered by a worker; beyond that it starts afresh.
 MAX_REMEMBERED = 400_000
-# Shorter pieces are remembered, and encoded side by side, so many at a time.
+# Shorter pieces are encoded side by side, so many at a time.
 SHORT_PIECE = 64
 TOGETHER = 10_000
 # Characters of the texts whose pieces are held at once.
 RUN_CHARACTERS = 2_000_000
 
-_NEVER = 1 << 60
+_NEVER = (1 << 31) - 1
 
 
 def default_tokenizer() -> str:
@@ -164,8 +166,8 @@ class Encoder:
         self._right: dict[int, list] = {}
         self._left: dict[int, list] = {}
         self._fits = _Fitting(self._side_by_side)
-        self._short: dict[str, bytes] = {}  # the pieces that were encoded together
         self._pieces = Remembered(self._encode_piece)
+        self._forget_numbered()
 
         # The merges sorted by pair, for ``_encode_together``.  No UTF-8 text holds byte 255,
         # which stands for the end of a piece there.
@@ -175,7 +177,8 @@ class Encoder:
             if len(self.token_bytes[i]) == 1 and self.token_bytes[i] != b"\xff":
                 self._byte_tokens[self.token_bytes[i][0]] = i
         merges = sorted((left * (size + 1) + right, n) for (left, right), n in self.rank.items())
-        self._pairs, self._pair_ranks = np.array([*merges, (_NEVER, _NEVER)], dtype=np.int64).T.copy()
+        self._pairs = np.array([*(pair for pair, _ in merges), np.iinfo(np.int64).max], dtype=np.int64)
+        self._pair_ranks = np.array([*(n for _, n in merges), _NEVER], dtype=np.int32)
         self._byte_ranks = self._ranks(np.repeat(self._byte_tokens, 256), np.tile(self._byte_tokens, 256))
         self._merged = np.zeros(len(spec["model"]["merges"]), dtype=np.int64)
         for (left, right), n in self.rank.items():
@@ -236,17 +239,19 @@ class Encoder:
         """Ranks of the merges of tokens with their right neighbours."""
         pairs = left * (self._end + 1) + right
         nearest = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[nearest] == pairs, self._pair_ranks[nearest], _NEVER)
-
-    def _encode_together(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece.  A step does one merge in every piece that has any left:
-        the one of lowest rank, of equal ones the leftmost."""
-        data = b"".join(piece.encode("utf-8", "surrogatepass") + b"\xff" for piece in pieces)
-        octets = np.frombuffer(data, dtype=np.uint8).astype(np.int64)
+        return np.where(self._pairs[nearest] == pairs, self._pair_ranks[nearest], np.int32(_NEVER))
+
+    def _encode_together(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces one after the other, and how many each piece has.  A step does
+        one merge in every piece that has any left: the one of lowest rank, of equal ones
+        the leftmost."""
+        octets = np.frombuffer("".join(pieces).encode("utf-8", "surrogatepass"), dtype=np.uint8)
+        characters = np.append(np.flatnonzero(octets & 0xC0 != 0x80), len(octets))
+        octets = np.insert(octets, characters[np.cumsum([*map(len, pieces)])], 0xFF).astype(np.int64)
         tokens = self._byte_tokens[octets]
         ends = tokens == self._end
-        owner = np.cumsum(ends) - ends
-        ranks = np.append(self._byte_ranks[octets[:-1] * 256 + octets[1:]], _NEVER)
+        owner = (np.cumsum(ends) - ends).astype(np.int32)
+        ranks = np.append(self._byte_ranks[octets[:-1] * 256 + octets[1:]], np.int32(_NEVER))
         done = []
         while len(tokens):
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -265,31 +270,47 @@ class Encoder:
             ranks[changed] = self._ranks(tokens[changed], tokens[changed + 1])
         owner, tokens = map(np.concatenate, zip(*done))
         tokens = tokens[np.argsort(owner, kind="stable")]
-        ids, ends = tokens.astype("<u4").tobytes(), (np.flatnonzero(tokens == self._end) * 4).tolist()
-        return [ids[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+        ends = tokens == self._end
+        return tokens[~ends].astype("<u4"), np.diff(np.flatnonzero(ends), prepend=-1) - 1
+
+    def _forget_numbered(self) -> None:
+        """Start afresh with the pieces of ``encode_all``: each has a number, under which
+        ``_firsts`` and ``_sizes`` tell where its ids stand in ``_ids``."""
+        self._numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self._ids = np.empty(0, dtype="<u4")
+        self._firsts = self._sizes = np.empty(0, dtype=np.int64)
+
+    def _encode_numbered(self, pieces: list[str]) -> None:
+        """Keep the ids of ``pieces``, which have the next numbers."""
+        long = np.array([len(piece) >= SHORT_PIECE for piece in pieces], dtype=bool)
+        short = [piece for piece in pieces if len(piece) < SHORT_PIECE]
+        found = [self._encode_together(short[at : at + TOGETHER]) for at in range(0, len(short), TOGETHER)]
+        for n in np.flatnonzero(long):
+            ids = np.frombuffer(self._encode_piece(pieces[n]), dtype="<u4")
+            found.append((ids, np.array([len(ids)])))
+        if found:
+            ids, sizes = map(np.concatenate, zip(*found))
+            numbers = np.argsort(np.argsort(long, kind="stable"))  # the short ones came first
+            self._firsts = np.append(self._firsts, (len(self._ids) + np.cumsum(sizes) - sizes)[numbers])
+            self._sizes = np.append(self._sizes, sizes[numbers])
+            self._ids = np.append(self._ids, ids)
 
     def _encode_run(self, texts: list[str]) -> list[bytes]:
-        pieces, ends = [], [0]
+        if max(len(self._numbers), len(self._ids) // 8) > MAX_REMEMBERED:
+            self._forget_numbered()
+        known, numbers = len(self._numbers), []
         for text in texts:
-            if not (self._special_split and self._special_split.search(text)):
-                pieces += _splitter(_highest(text)).findall(text)
-            ends.append(len(pieces))
-        numbers, distinct = pd.factorize(np.array(pieces, dtype=object))
-        distinct = distinct.tolist()
-        known, new = self._short, [piece for piece in distinct if piece not in self._short]
-        if len(known) + len(new) > MAX_REMEMBERED:
-            known.clear()
-            new = distinct
-        new = [piece for piece in new if len(piece) < SHORT_PIECE]
-        for at in range(0, len(new), TOGETHER):
-            known.update(zip(new[at : at + TOGETHER], self._encode_together(new[at : at + TOGETHER])))
-        found = [known[piece] if piece in known else self._encode_piece(piece) for piece in distinct]
-
-        # Put the ids of the distinct pieces where the pieces stand in the texts.
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
-        firsts, lengths = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
-        places = np.concatenate([[0], np.cumsum(lengths)])
-        ids = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(firsts - places[:-1], lengths) + np.arange(places[-1])]
+            special = self._special_split and self._special_split.search(text)
+            pieces = [] if special else _splitter(_highest(text)).findall(text)
+            numbers.append(np.fromiter(map(self._numbers.__getitem__, pieces), dtype=np.int64, count=len(pieces)))
+        new = [*islice(reversed(self._numbers), len(self._numbers) - known)]
+        self._encode_numbered(new[::-1])
+
+        # Put the ids of the pieces where the pieces stand in the texts.
+        ends, numbers = np.cumsum([0, *map(len, numbers)]), np.concatenate(numbers)
+        sizes = self._sizes[numbers]
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._ids[np.repeat(self._firsts[numbers] - places[:-1], sizes) + np.arange(places[-1])]
         cuts = places[ends]
         return [
             ids[start:end].tobytes() if end > start else self.encode(text)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -43,6 +45,30 @@ def test_shard_files_hold_every_text_where_the_list_says(spark, sf0001):
             assert " ".join(map(str, ["", *expected[i], ""])) in tokens
 
 
+def test_writing_shards_leaves_no_shuffled_copy_of_the_tokens(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = [(n, 1000, rng.bytes(2000), [n]) for n in range(600)]
+    sequences = spark.createDataFrame(rows, "sequence long, n_tokens int, tokens binary, doc_ids array<long>")
+    placed = training_shards.with_places(sequences, shard_sequences=50)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffled() -> dict[Path, int]:
+        return {file: file.stat().st_size for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    training_shards.write_shards(placed, str(tmp_path / "shards"))
+    files = sorted((tmp_path / "shards").glob("shard=*/part-*"))
+    assert [file.stat().st_size for file in files] == [50 * 2002] * 12
+
+    def left() -> int:
+        return sum(size for file, size in shuffled().items() if file not in before)
+
+    until = time.monotonic() + 20  # Spark deletes the files in the background
+    while left() > 100_000 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert left() <= 100_000
+
+
 def test_ids_too_large_for_two_bytes_stop_the_job(spark, tmp_path):
     """A made-up vocabulary with one token number beyond 65,535."""
     with open(default_tokenizer(), encoding="utf-8") as file:
